@@ -5,7 +5,8 @@ one task. Here rows are split into time blocks: each (key, block) is scanned
 by its own window, a one-row-per-block summary carries the state across
 blocks with a second, tiny window, and a join on (key, block) applies that
 carry to every block. Only associative carries are supported: the previous
-row's value (``lag``) and a running sum over earlier rows (``sum_before``).
+row's value (``lag``), a running sum over earlier rows (``sum_before``) and a
+running maximum over earlier rows (``max_before``).
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 @dataclass(frozen=True)
 class Carry:
     name: str
-    kind: str  # "lag" or "sum_before"
+    kind: str  # "lag", "sum_before" or "max_before"
     expr: Column
 
 
@@ -39,6 +40,10 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], block: Column
         if c.kind == "lag":
             inside = inside.withColumn(f"_in_{c.name}", F.lag(c.expr).over(w))
             summary_aggs.append(F.max_by(c.expr, ordering).alias(f"_tail_{c.name}"))
+        elif c.kind == "max_before":
+            inside = inside.withColumn(f"_in_{c.name}",
+                                       F.max(c.expr).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+            summary_aggs.append(F.max(c.expr).alias(f"_tail_{c.name}"))
         elif c.kind == "sum_before":
             inside = inside.withColumn(
                 f"_in_{c.name}",
@@ -53,6 +58,9 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], block: Column
     for c in carries:
         if c.kind == "lag":
             carry_cols.append(F.lag(f"_tail_{c.name}").over(wb).alias(f"_cin_{c.name}"))
+        elif c.kind == "max_before":
+            carry_cols.append(F.max(f"_tail_{c.name}").over(
+                wb.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_cin_{c.name}"))
         else:
             carry_cols.append(F.coalesce(F.sum(f"_tail_{c.name}").over(
                 wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(f"_cin_{c.name}"))
@@ -62,6 +70,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], block: Column
     for c in carries:
         if c.kind == "lag":
             value = F.when(F.col("_pos") == 1, F.col(f"_cin_{c.name}")).otherwise(F.col(f"_in_{c.name}"))
+        elif c.kind == "max_before":
+            value = F.greatest(F.col(f"_in_{c.name}"), F.col(f"_cin_{c.name}"))
         else:
             value = F.col(f"_in_{c.name}") + F.col(f"_cin_{c.name}")
         joined = joined.withColumn(c.name, value)
