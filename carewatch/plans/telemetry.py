@@ -60,7 +60,7 @@ def ingest(raw: DataFrame, readings_path: str, quarantine_path: str, write_id: s
     rejected = split.where(F.col("reason").isNotNull()).select("seq", "value", "reason", "ingest_time")
     sinks.write_keyed(rejected, quarantine_path, "seq", write_id)
     sinks.write_keyed(accepted, readings_path, "seq", write_id)
-    return storage.read_insert_only(spark, readings_path, READING_COLUMNS)
+    return storage.read_insert_only(spark, readings_path, accepted.schema).select(*READING_COLUMNS)
 
 
 def telemetry_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

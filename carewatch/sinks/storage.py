@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WRITE_ID = "write_id"
 VERSION = "version"
@@ -53,9 +54,18 @@ def batch_write_id(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
 
-def read_insert_only(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df.drop(WRITE_ID)
+def with_write_id(schema: T.StructType) -> T.StructType:
+    fields = [f for f in schema.fields if f.name != WRITE_ID]
+    return T.StructType(fields + [T.StructField(WRITE_ID, T.StringType())])
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of an insert-only table (empty when nothing was written yet)."""
+    return spark.read.schema(with_write_id(schema)).parquet(path)
+
+
+def read_insert_only(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return read_table(spark, path, schema).drop(WRITE_ID)
 
 
 def append_unseen(df: DataFrame, path: str, keys: list[str], write_id: str,
@@ -67,14 +77,15 @@ def append_unseen(df: DataFrame, path: str, keys: list[str], write_id: str,
     Rows of ``df`` must already be unique on ``keys``.
     """
     spark = df.sparkSession
-    if path_exists(spark, path) and subfolder_values(spark, path, partition_by[0] if partition_by else WRITE_ID):
-        stored = spark.read.parquet(path).where(F.col(WRITE_ID) != F.lit(write_id)).select(*keys)
+    schema = df.schema
+    if path_exists(spark, path):
+        stored = read_table(spark, path, schema).where(F.col(WRITE_ID) != F.lit(write_id)).select(*keys)
         seen = stored.join(df.select(*keys).distinct(), keys, "left_semi")
         df = df.join(seen, keys, "left_anti")
     (df.withColumn(WRITE_ID, F.lit(write_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*(partition_by or []), WRITE_ID).parquet(path))
-    return spark.read.parquet(path).where(F.col(WRITE_ID) == F.lit(write_id)).drop(WRITE_ID)
+    return read_table(spark, path, schema).where(F.col(WRITE_ID) == F.lit(write_id)).drop(WRITE_ID)
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carewatch.operators.archive import as_stored, dedup_archive, new_archive_rows
 from carewatch.operators.status import CHANGE_COLUMNS, merge_status, status_versions, visible_status
-from carewatch.schemas import ARCHIVE_COLUMNS, ROUTED_COLUMNS
+from carewatch.schemas import ARCHIVE, ARCHIVE_COLUMNS, ROUTED_COLUMNS
 from carewatch.sinks import storage
 
 
@@ -22,8 +23,15 @@ def write_channels(routed: DataFrame, path: str, write_id: str) -> DataFrame:
                                  write_id, partition_by=["channel"])
 
 
+CHANNEL_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("rule", T.StringType()), T.StructField("kind", T.StringType()),
+    T.StructField("priority", T.StringType()), T.StructField("payload", T.StringType()),
+    T.StructField("alert_id", T.StringType()), T.StructField("channel", T.StringType()),
+])
+
+
 def read_channels(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*ROUTED_COLUMNS)
+    return storage.read_table(spark, path, CHANNEL_SCHEMA).select(*ROUTED_COLUMNS)
 
 
 def write_keyed(df: DataFrame, path: str, key: str, write_id: str) -> DataFrame:
@@ -35,18 +43,13 @@ def ensure_archive(spark: SparkSession, path: str, initial: DataFrame | None = N
     """Create the archive table if missing, from ``initial`` rows when given."""
     if storage.subfolder_values(spark, path, storage.WRITE_ID):
         return
-    rows = initial if initial is not None else spark.createDataFrame([], _archive_schema())
-    rows = rows.select(*ARCHIVE_COLUMNS).withColumn("patient_id", F.col("patient_id").cast("int"))
+    rows = initial if initial is not None else spark.createDataFrame([], ARCHIVE)
+    rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ARCHIVE.fields])
     storage.append_unseen(rows, path, ["alert_id"], "base")
 
 
-def _archive_schema():
-    from carewatch.schemas import ARCHIVE
-    return ARCHIVE
-
-
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*ARCHIVE_COLUMNS)
+    return storage.read_insert_only(spark, path, ARCHIVE).select(*ARCHIVE_COLUMNS)
 
 
 def insert_archive(records: DataFrame, path: str, write_id: str) -> DataFrame:
@@ -55,11 +58,12 @@ def insert_archive(records: DataFrame, path: str, write_id: str) -> DataFrame:
     Returns the rows added. Stored rows are never changed.
     """
     spark = records.sparkSession
-    stored = spark.read.parquet(path).where(F.col(storage.WRITE_ID) != F.lit(write_id))
+    stored = storage.read_table(spark, path, ARCHIVE).where(F.col(storage.WRITE_ID) != F.lit(write_id))
     fresh = as_stored(new_archive_rows(dedup_archive(records), stored))
     fresh.withColumn(storage.WRITE_ID, F.lit(write_id)).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy(storage.WRITE_ID).parquet(path)
-    return spark.read.parquet(path).where(F.col(storage.WRITE_ID) == F.lit(write_id)).select(*ARCHIVE_COLUMNS)
+    return (storage.read_table(spark, path, ARCHIVE).where(F.col(storage.WRITE_ID) == F.lit(write_id))
+            .select(*ARCHIVE_COLUMNS))
 
 
 def apply_status_changes(changes: DataFrame, path: str, version: int | None = None) -> DataFrame:
