@@ -39,7 +39,9 @@ def zone_key(zone: Column) -> Column:
     return F.coalesce(F.replace(F.upper(trimmed), F.lit(" "), F.lit("_")), F.lit("UNKNOWN"))
 
 
-def _rule_flags(readings: DataFrame) -> DataFrame:
+def rule_flags(readings: DataFrame) -> DataFrame:
+    """Per reading: arrival micros, each rule's active flag (after recovery),
+    severity and condition text, and the reading's incident-key zone."""
     rec = R.recovered()
     return readings.select(
         "seq", "patient_id", "ingest_time", F.unix_micros("ingest_time").alias("t_us"), *_READING_FIELDS,
@@ -48,13 +50,14 @@ def _rule_flags(readings: DataFrame) -> DataFrame:
         (R.geofence_condition() & ~rec).alias("c_g"), R.geofence_severity().alias("sev_g"),
         (R.fall_condition() & ~rec).alias("c_f"), R.fall_severity().alias("sev_f"),
         R.oxygen_message().alias("msg_o"), R.geofence_message().alias("msg_g"), R.fall_message().alias("msg_f"),
+        zone_key(F.col("location_zone")).alias("zone_key"),
     )
 
 
 def rule_states(readings: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """Per reading: each rule's state before (``p_*``) and after (``c_*``) it,
     and ``run_*``, the number of earlier readings where the rule was inactive."""
-    flags = _rule_flags(readings)
+    flags = rule_flags(readings)
     carries = []
     for _, _, r in RULES:
         carries.append(Carry(f"p_{r}", "lag", F.col(f"c_{r}")))
@@ -140,37 +143,54 @@ def incident_events_detailed(readings: DataFrame, heartbeat_seconds: int = HEART
 
     before = _rank_name(F.col("rule"), _highest(pos, inclusive=False))
     after = _rank_name(F.col("rule"), _highest(pos, inclusive=True))
-    recovery_text = F.concat(F.lit("Patient recovered. "),
-                             F.when(F.col("rule") == S.OXYGEN, F.lit("Oxygen"))
-                             .when(F.col("rule") == S.GEOFENCE, F.lit("Geofence")).otherwise(F.lit("Fall")),
-                             F.lit(" incident resolved."))
     events = F.array(
         F.struct(F.lit(0).alias("event_order"), F.lit(S.OPEN).alias("type"), is_open.alias("hit"),
-                 F.col("severity").alias("sev"), F.col("condition").alias("msg")),
+                 F.col("severity").alias("sev")),
         F.struct(F.lit(1).alias("event_order"), F.lit(S.ESCALATED).alias("type"), escalated.alias("hit"),
-                 F.col("severity").alias("sev"),
-                 F.format_string("Severity escalated from %s to %s. %s", before, F.col("severity"),
-                                 F.col("condition")).alias("msg")),
+                 F.col("severity").alias("sev")),
         F.struct(F.lit(2).alias("event_order"), F.lit(S.HEARTBEAT).alias("type"), beat.alias("hit"),
-                 after.alias("sev"), F.concat(F.lit("Incident still active. "), F.col("condition")).alias("msg")),
+                 after.alias("sev")),
         F.struct(F.lit(3).alias("event_order"), F.lit(S.RESOLVED).alias("type"), resolved.alias("hit"),
-                 F.lit("NORMAL").alias("sev"),
-                 F.when(F.col("recovered"), recovery_text)
-                 .otherwise(F.lit("Patient returned to normal for this rule")).alias("msg")),
+                 F.lit("NORMAL").alias("sev")),
     )
-    out = (rows.select("*", F.explode(F.filter(events, lambda e: e["hit"])).alias("e"))
-           .withColumn("incident_id", stable_id("incident", F.col("patient_id"), F.col("rule"),
-                                                F.col("opening.opening_seq")))
-           .withColumn("incident_key", F.concat_ws("|", F.col("patient_id").cast("string"), F.col("rule"),
-                                                   F.col("opening.zone_key"))))
-    return out.select(
-        "seq", "patient_id", "rule", F.col("e.type").alias("incident_event_type"), F.col("e.sev").alias("severity"),
-        F.lit(S.URGENT).alias("priority"), F.col("ingest_time").alias("detected_at"),
+    raw_events = rows.select(
+        "seq", "patient_id", "ingest_time", "rule_order", "rule", "recovered", "condition", "active_incident_count",
+        *_READING_FIELDS, F.explode(F.filter(events, lambda e: e["hit"])).alias("e"),
         F.col("opening.opening_seq").alias("opening_seq"), F.col("opening.started_at").alias("incident_started_at"),
-        "incident_key", F.col("active_incident_count").cast("int").alias("active_incident_count"), "incident_id",
-        stable_id("incident-event", F.col("incident_id"), F.col("seq"), F.col("e.type")).alias("alert_id"),
-        F.col("e.msg").alias("message"),
-        *_READING_FIELDS, "recovered", "rule_order", F.col("e.event_order").alias("event_order"))
+        F.col("opening.zone_key").alias("opening_zone_key"), before.alias("escalated_from"))
+    return finish_events(raw_events.select("*", F.col("e.type").alias("incident_event_type"),
+                                           F.col("e.sev").alias("severity"),
+                                           F.col("e.event_order").alias("event_order")).drop("e"))
+
+
+def finish_events(raw_events: DataFrame) -> DataFrame:
+    """Messages, incident keys and deterministic ids for lifecycle transitions.
+
+    Shared by the batch plan and the streaming state function, which only
+    decide *which* transitions happen.
+    """
+    typ = F.col("incident_event_type")
+    recovery_text = F.concat(F.lit("Patient recovered. "),
+                             F.when(F.col("rule") == S.OXYGEN, F.lit("Oxygen"))
+                             .when(F.col("rule") == S.GEOFENCE, F.lit("Geofence")).otherwise(F.lit("Fall")),
+                             F.lit(" incident resolved."))
+    message = (F.when(typ == S.OPEN, F.col("condition"))
+               .when(typ == S.ESCALATED, F.format_string("Severity escalated from %s to %s. %s", F.col("escalated_from"),
+                                                         F.col("severity"), F.col("condition")))
+               .when(typ == S.HEARTBEAT, F.concat(F.lit("Incident still active. "), F.col("condition")))
+               .when(F.col("recovered"), recovery_text)
+               .otherwise(F.lit("Patient returned to normal for this rule")))
+    incident_id = stable_id("incident", F.col("patient_id"), F.col("rule"), F.col("opening_seq"))
+    return (raw_events
+            .withColumn("incident_id", incident_id)
+            .select("seq", "patient_id", "rule", "incident_event_type", "severity",
+                    F.lit(S.URGENT).alias("priority"), F.col("ingest_time").alias("detected_at"),
+                    "opening_seq", "incident_started_at",
+                    F.concat_ws("|", F.col("patient_id").cast("string"), F.col("rule"),
+                                F.col("opening_zone_key")).alias("incident_key"),
+                    F.col("active_incident_count").cast("int").alias("active_incident_count"), "incident_id",
+                    stable_id("incident-event", F.col("incident_id"), F.col("seq"), typ).alias("alert_id"),
+                    message.alias("message"), *_READING_FIELDS, "recovered", "rule_order", "event_order"))
 
 
 EVENT_COLUMNS = ["seq", "patient_id", "rule", "incident_event_type", "severity", "priority", "detected_at",
