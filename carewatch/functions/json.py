@@ -102,3 +102,27 @@ def text_or_default(doc: Column, name: str, default: Column | str,
         value = F.when(~value.rlike(r"^\s*$"), value)
     default_col = default if isinstance(default, Column) else F.lit(default)
     return F.coalesce(value, default_col)
+
+
+def coerce_int(raw_json: Column, as_text: Column, default: int = 0) -> Column:
+    """``lenient_int`` from a field's precomputed JSON text and string value."""
+    return (F.when(raw_json == "true", F.lit(1))
+            .when(raw_json == "false", F.lit(0))
+            .when(is_string(raw_json), F.coalesce(truncate_to_int(as_text), F.lit(default)))
+            .when(is_number(raw_json), F.coalesce(truncate_to_int(raw_json), F.lit(default)))
+            .otherwise(F.lit(default)))
+
+
+def coerce_bool(raw_json: Column, as_text: Column) -> Column:
+    """``lenient_bool`` from a field's precomputed JSON text and string value."""
+    return F.coalesce(
+        (raw_json == "true")
+        | (is_string(raw_json) & (F.trim(as_text) == "true"))
+        | (raw_json.rlike(JSON_INTEGER) & ~raw_json.rlike(r"^-?0+$")),
+        F.lit(False))
+
+
+def coerce_text(raw_json: Column, as_text: Column, default: Column | str) -> Column:
+    """Field text, or ``default`` when the field is absent or JSON null."""
+    default_col = default if isinstance(default, Column) else F.lit(default)
+    return F.coalesce(F.when(raw_json != "null", as_text), default_col)

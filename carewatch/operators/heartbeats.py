@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HEARTBEAT_SCHEMA = "seq long, rule_order int"
+HEARTBEAT_SCHEMA = "patient_id int, rule_order int, run long, seq long"
 
 
 def _fold(interval_us: int):
@@ -40,21 +40,23 @@ def _fold(interval_us: int):
                 elif t[i] - last >= interval_us:
                     fired[i] = True
                     last = t[i]
-            out = pdf.loc[fired, ["seq", "rule_order"]]
+            out = pdf.loc[fired, ["patient_id", "rule_order", "run", "seq"]]
             if len(out):
-                yield out.astype({"seq": "int64", "rule_order": "int32"})
+                yield out.astype({"patient_id": "int32", "rule_order": "int32", "run": "int64", "seq": "int64"})
     return fold
 
 
-def heartbeat_rows(active_rows: DataFrame, interval_seconds: int) -> DataFrame:
-    """``(seq, rule_order)`` of the active rows that fire a heartbeat.
+def heartbeat_rows(active_rows: DataFrame, interval_seconds: int, partitioned: bool = False) -> DataFrame:
+    """Incident key and ``seq`` of the active rows that fire a heartbeat.
 
     ``active_rows`` holds one row per reading inside an open incident,
     including its opening, with ``patient_id, rule_order, run, t_us, seq``.
+    Pass ``partitioned`` when the rows are already hash-partitioned by
+    ``(patient_id, rule_order, run)``, to skip the shuffle.
     """
     interval_us = max(int(interval_seconds), 1) * 1_000_000
     keys = ["patient_id", "rule_order", "run"]
-    return (active_rows.select(*keys, "t_us", "seq")
-            .repartition(*[F.col(k) for k in keys])
-            .sortWithinPartitions(*keys, "t_us", "seq")
-            .mapInPandas(_fold(interval_us), HEARTBEAT_SCHEMA))
+    rows = active_rows.select(*keys, "t_us", "seq")
+    if not partitioned:
+        rows = rows.repartition(*[F.col(k) for k in keys])
+    return rows.sortWithinPartitions(*keys, "t_us", "seq").mapInPandas(_fold(interval_us), HEARTBEAT_SCHEMA)

@@ -23,6 +23,7 @@ from carewatch.functions.ids import stable_id
 from carewatch.operators import rules as R
 from carewatch.operators.heartbeats import heartbeat_rows
 from carewatch.operators.scan import Carry, ordered_scan
+from carewatch.session import materialize
 
 HEARTBEAT_SECONDS = 60
 BLOCK_SECONDS = 3600
@@ -121,12 +122,16 @@ def incident_events_detailed(readings: DataFrame, heartbeat_seconds: int = HEART
                              block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """``incident_events`` plus the reading's vitals, zone, movement, dementia
     flag and device timestamp (for alert payloads), and ordering helpers."""
-    rows = _rule_rows(rule_states(readings, block_seconds))
+    incident = ["patient_id", "rule_order", "run"]
+    # The rule rows (readings inside or just after an incident) feed the
+    # summary aggregation, the join back and the heartbeat fold: write them
+    # once so the readings are parsed and scanned once.
+    rows = materialize(_rule_rows(rule_states(readings, block_seconds)), "incident_rows")
     summaries = _incident_summaries(rows)
-    rows = rows.join(summaries, ["patient_id", "rule_order", "run"], "left")
+    rows = rows.join(summaries, incident, "left")
 
     hb = heartbeat_rows(rows.where("c"), heartbeat_seconds).withColumn("heartbeat", F.lit(True))
-    rows = rows.join(hb, ["seq", "rule_order"], "left")
+    rows = rows.join(hb, [*incident, "seq"], "left")
 
     pos = F.struct("t_us", "seq")
     is_open = F.col("c") & ~F.col("p")

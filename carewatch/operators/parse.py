@@ -14,41 +14,73 @@ from pyspark.sql import functions as F
 
 from carewatch.functions import json as J
 from carewatch.functions.time import iso_instant, parse_iso, seconds_between
+from carewatch.schemas import READING_COLUMNS
 
 REQUIRED_KEYS = ("patient_id", "heart_rate", "oxygen_level")
 UNKNOWN = "Unknown"
 MALFORMED = "malformed"
+REJECT_COLUMNS = ["seq", "value", "reason", "ingest_time"]
 MISSING_FIELD = "missing_field"
 
 
+FIELDS = ("patient_id", "heart_rate", "oxygen_level", "location_zone", "movement_status", "dementia_flag",
+          "timestamp")
+
+
 def _with_doc(raw: DataFrame) -> DataFrame:
-    doc = J.parse(F.col("value"))
+    """Parse each message once and extract every field once.
+
+    Per field ``f``: ``f__json`` is its JSON text (NULL when absent) and
+    ``f__text`` its string value. Later projections only look at these
+    columns, so the document is not walked again per coercion branch.
+    """
+    doc = raw.select("seq", "value", "ingest_time", J.parse(F.col("value")).alias("_doc"))
+    fields = doc.select(
+        "seq", "value", "ingest_time", F.col("_doc").isNull().alias("_malformed"),
+        *[F.to_json(J.field(F.col("_doc"), f)).alias(f"{f}__json") for f in FIELDS],
+        *[F.variant_get(F.col("_doc"), f"$.{f}", "string").alias(f"{f}__text") for f in FIELDS])
     has_required = F.lit(True)
     for key in REQUIRED_KEYS:
-        has_required = has_required & J.present(doc, key)
-    return (raw.select("seq", "value", "ingest_time", doc.alias("_doc"))
-            .withColumn("_reason", F.when(F.col("_doc").isNull(), F.lit(MALFORMED))
-                        .when(~has_required, F.lit(MISSING_FIELD))))
+        has_required = has_required & F.col(f"{key}__json").isNotNull()
+    return fields.withColumn("_reason", F.when(F.col("_malformed"), F.lit(MALFORMED))
+                             .when(~has_required, F.lit(MISSING_FIELD)))
+
+
+def _reading_columns() -> list[Column]:
+    def js(f):
+        return F.col(f"{f}__json")
 
+    def tx(f):
+        return F.col(f"{f}__text")
 
-def _reading_columns(doc: Column) -> list[Column]:
     return [
         F.col("seq"),
-        J.lenient_int(doc, "patient_id").alias("patient_id"),
-        J.lenient_int(doc, "heart_rate").alias("heart_rate"),
-        J.lenient_int(doc, "oxygen_level").alias("oxygen_level"),
-        J.text_or_default(doc, "location_zone", UNKNOWN).alias("location_zone"),
-        J.text_or_default(doc, "movement_status", UNKNOWN).alias("movement_status"),
-        J.lenient_bool(doc, "dementia_flag").alias("dementia_flag"),
-        J.text_or_default(doc, "timestamp", iso_instant(F.col("ingest_time"))).alias("telemetry_timestamp"),
+        J.coerce_int(js("patient_id"), tx("patient_id")).alias("patient_id"),
+        J.coerce_int(js("heart_rate"), tx("heart_rate")).alias("heart_rate"),
+        J.coerce_int(js("oxygen_level"), tx("oxygen_level")).alias("oxygen_level"),
+        J.coerce_text(js("location_zone"), tx("location_zone"), UNKNOWN).alias("location_zone"),
+        J.coerce_text(js("movement_status"), tx("movement_status"), UNKNOWN).alias("movement_status"),
+        J.coerce_bool(js("dementia_flag"), tx("dementia_flag")).alias("dementia_flag"),
+        J.coerce_text(js("timestamp"), tx("timestamp"), iso_instant(F.col("ingest_time"))).alias("telemetry_timestamp"),
         F.col("ingest_time"),
     ]
 
 
+def _keep(checked: DataFrame, accepted: bool, names: list[str], columns: list[Column]) -> DataFrame:
+    """Rows whose reason matches ``accepted``, as the given columns.
+
+    Written as a generator over a zero-or-one element array rather than a
+    filter: a filter would be pushed below the field extraction and parse
+    every message a second time.
+    """
+    test = F.col("_reason").isNull() if accepted else F.col("_reason").isNotNull()
+    one = F.when(test, F.array(F.struct(*columns))).otherwise(F.array())
+    return checked.select(F.inline(one)).toDF(*names)
+
+
 def parse_telemetry(raw: DataFrame) -> DataFrame:
     """Typed readings, one per accepted raw message (``seq`` is kept)."""
-    checked = _with_doc(raw)
-    return checked.where(F.col("_reason").isNull()).select(*_reading_columns(F.col("_doc")))
+    return _keep(_with_doc(raw), True, READING_COLUMNS, _reading_columns())
 
 
 def telemetry_rejects(raw: DataFrame) -> DataFrame:
@@ -57,9 +89,8 @@ def telemetry_rejects(raw: DataFrame) -> DataFrame:
     ``malformed`` for null, blank or non-JSON text; ``missing_field`` for valid
     JSON that is not an object or lacks a required key.
     """
-    checked = _with_doc(raw)
-    return (checked.where(F.col("_reason").isNotNull())
-            .select("seq", "value", F.col("_reason").alias("reason"), "ingest_time"))
+    return _keep(_with_doc(raw), False, REJECT_COLUMNS,
+                 [F.col("seq"), F.col("value"), F.col("_reason"), F.col("ingest_time")])
 
 
 def split_telemetry(raw: DataFrame) -> DataFrame:
@@ -69,8 +100,7 @@ def split_telemetry(raw: DataFrame) -> DataFrame:
     cached or checkpointed result.
     """
     checked = _with_doc(raw)
-    doc = F.col("_doc")
-    return checked.select(*_reading_columns(doc), F.col("value"), F.col("_reason").alias("reason"))
+    return checked.select(*_reading_columns(), F.col("value"), F.col("_reason").alias("reason"))
 
 
 def device_time(readings: DataFrame) -> Column:

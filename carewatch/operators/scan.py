@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carewatch.session import materialize
+
 
 @dataclass(frozen=True)
 class Carry:
@@ -32,7 +34,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], block: Column
     bucket of the ordering timestamp).
     """
     ordering = F.struct(*[F.col(c) for c in order])
-    blocked = df.withColumn("_blk", block)
+    # The rows feed both the per-block windows and the block summary.
+    blocked = materialize(df.withColumn("_blk", block), "scan_input")
     w = Window.partitionBy(*keys, "_blk").orderBy(*order)
     inside = blocked.withColumn("_pos", F.row_number().over(w))
     summary_aggs = []

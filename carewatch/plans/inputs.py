@@ -9,9 +9,22 @@ from carewatch.operators.parse import parse_telemetry, telemetry_clock
 from carewatch.sources.dimensions import load_registry, pins_from_members, status_from_keys
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores.
+
+    Parsing JSON is the costliest per-row step and runs before any shuffle,
+    so a table stored as one large row group would be parsed by one task.
+    Many-file inputs already have enough splits and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def raw_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     session.configure(spark)
-    return tables.load(spark, data_dir, tables.TELEMETRY_RAW)
+    return spread(tables.load(spark, data_dir, tables.TELEMETRY_RAW))
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +37,7 @@ def clocked_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     session.configure(spark)
-    return tables.load(spark, data_dir, tables.ALERT_MESSAGES)
+    return spread(tables.load(spark, data_dir, tables.ALERT_MESSAGES))
 
 
 def stored_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,3 +67,17 @@ def job_folder(spark: SparkSession, job_name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df, name: str = "intermediate"):
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and
+    continue from the written table.
+
+    Used where one intermediate result feeds several branches of a plan, so
+    its lineage (JSON parsing above all) is computed once, in one job. The
+    lineage is cut: a lost executor re-reads the files instead of recomputing.
+    """
+    spark = df.sparkSession
+    path = f"{job_folder(spark, 'materialized')}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
