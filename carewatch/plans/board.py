@@ -68,10 +68,14 @@ def pin_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.write_pin_set(new_set, path)
 
 
-def _parts(spark: SparkSession, data_dir: str):
+def board_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Registry, status rows and pinned ids of a dataset folder, typed for the board."""
     return inputs.registry(spark, data_dir), inputs.status_rows(spark, data_dir), inputs.pins(spark, data_dir)
 
 
+_parts = board_inputs
+
+
 def alerting_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     registry, status, pins = _parts(spark, data_dir)
     return B.enrich_status(status, registry, pins)
