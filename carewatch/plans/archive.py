@@ -76,3 +76,23 @@ def copy_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publication_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.delivery_delays(inputs.alert_messages(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) for the queries that read stored tables directly.
+ARCHIVE_SCAN_SQL = """
+SELECT alert_id, rule, severity, patient_id, location_zone, movement_status, message, telemetry_timestamp,
+       detected_at, source_queue, archived_at, raw_payload, parse_error, avg_heart_rate, window_start, window_end
+FROM alert_archive"""
+DAILY_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', archived_at) AS DATE) AS day, rule, severity, count(*) AS alerts,
+       count(DISTINCT CASE WHEN patient_id <> -1 THEN patient_id END) AS patients,
+       count_if(parse_error) AS parse_errors
+FROM alert_archive GROUP BY ALL"""
+PATIENT_HISTORY_SQL = """
+SELECT patient_id, count(*) AS alerts, count_if(rule = 'HEART_RATE_TREND_10S') AS trend_alerts,
+       min(archived_at) AS first_archived, max(archived_at) AS last_archived,
+       arg_max(rule, struct_pack(t := archived_at, id := alert_id)) AS last_rule,
+       list_sort(list_distinct(list(rule))) AS rules
+FROM alert_archive WHERE patient_id <> -1 GROUP BY patient_id"""
+URGENT_FEED_SQL = """
+SELECT message_seq, channel, payload, published_at FROM alert_messages WHERE channel = 'nurse-urgent-alerts'"""

@@ -127,3 +127,95 @@ def board_view(registry: DataFrame, status: DataFrame, pins: DataFrame) -> tuple
 def board_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, _counts = board_view(*_parts(spark, data_dir))
     return rows
+
+
+# Reference SQL (DuckDB dialect) for the board queries, over the source tables.
+_BOARD_INPUTS_SQL = """
+registry AS (
+  SELECT CAST(patient_id AS INTEGER) AS patient_id, patient_name, home_zone, dementia_flag,
+         CAST(baseline_heart_rate AS INTEGER) AS baseline_heart_rate,
+         CAST(baseline_oxygen_level AS INTEGER) AS baseline_oxygen_level
+  FROM patient_registry WHERE patient_id BETWEEN -2147483648 AND 2147483647),
+keyed AS (
+  SELECT TRY_CAST(regexp_extract(store_key, '^patient_([0-9]+)_status$', 1) AS INTEGER) AS patient_id, store_key,
+         status, last_rule, last_message, location_zone, updated_at
+  FROM status_entries WHERE regexp_matches(store_key, '^patient_[0-9]+_status$')),
+status AS (
+  SELECT patient_id, status, last_rule, last_message, location_zone, updated_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY store_key) AS rn
+    FROM keyed WHERE patient_id IS NOT NULL) WHERE rn = 1),
+pins AS (
+  SELECT DISTINCT TRY_CAST(member AS INTEGER) AS patient_id FROM pin_members
+  WHERE regexp_matches(member, '^[+-]?[0-9]+$') AND TRY_CAST(member AS INTEGER) IS NOT NULL)"""
+
+_BOARD_PARTS_SQL = _BOARD_INPUTS_SQL + """,
+enriched AS (
+  SELECT s.patient_id,
+         CASE WHEN r.patient_id IS NOT NULL THEN r.patient_name ELSE 'Patient ' || s.patient_id END AS patient_name,
+         coalesce(s.status, 'UNKNOWN') AS status, coalesce(s.last_rule, 'UNKNOWN_RULE') AS last_rule,
+         coalesce(s.last_message, 'No message') AS last_message, coalesce(s.location_zone, 'Unknown') AS location_zone,
+         CASE WHEN r.patient_id IS NOT NULL THEN r.home_zone ELSE 'Unknown' END AS home_zone,
+         CASE WHEN r.patient_id IS NOT NULL THEN r.dementia_flag ELSE false END AS dementia_flag,
+         CASE WHEN r.patient_id IS NOT NULL THEN r.baseline_heart_rate ELSE 70 END AS baseline_heart_rate,
+         CASE WHEN r.patient_id IS NOT NULL THEN r.baseline_oxygen_level ELSE 96 END AS baseline_oxygen_level,
+         coalesce(s.updated_at, 'Unknown') AS updated_at, p.patient_id IS NOT NULL AS pinned, true AS active_alert
+  FROM status s LEFT JOIN registry r ON r.patient_id = s.patient_id LEFT JOIN pins p ON p.patient_id = s.patient_id),
+monitored AS (
+  SELECT r.patient_id, r.patient_name, 'NORMAL' AS status, 'NO_ACTIVE_ALERT' AS last_rule,
+         'Monitored patient, no active alerts' AS last_message, r.home_zone AS location_zone, r.home_zone,
+         r.dementia_flag, r.baseline_heart_rate, r.baseline_oxygen_level, 'N/A' AS updated_at,
+         p.patient_id IS NOT NULL AS pinned, false AS active_alert
+  FROM registry r LEFT JOIN pins p ON p.patient_id = r.patient_id
+  WHERE r.patient_id NOT IN (SELECT patient_id FROM status)),
+pinned_alone AS (
+  SELECT p.patient_id, 'Patient ' || p.patient_id AS patient_name, 'NORMAL' AS status, 'NO_ACTIVE_ALERT' AS last_rule,
+         'Monitored patient, no active alerts' AS last_message, 'Unknown' AS location_zone, 'Unknown' AS home_zone,
+         false AS dementia_flag, 70 AS baseline_heart_rate, 96 AS baseline_oxygen_level, 'N/A' AS updated_at,
+         true AS pinned, false AS active_alert
+  FROM pins p WHERE p.patient_id NOT IN (SELECT patient_id FROM registry)
+    AND p.patient_id NOT IN (SELECT patient_id FROM status)),
+board AS (SELECT * FROM enriched UNION ALL SELECT * FROM monitored UNION ALL SELECT * FROM pinned_alone),
+ordered AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY pinned DESC,
+           (upper(status) LIKE '%CRITICAL%' OR upper(status) LIKE '%URGENT%') DESC, patient_id) AS INTEGER) AS rank
+  FROM board),
+sectioned AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY section ORDER BY rank) AS INTEGER) AS position FROM (
+    SELECT *, CASE WHEN upper(status) LIKE '%CRITICAL%' OR upper(status) LIKE '%URGENT%' THEN 'critical'
+                   ELSE 'normal' END AS section FROM ordered))"""
+
+REGISTRY_DIMENSION_SQL = "WITH" + _BOARD_INPUTS_SQL + "\nSELECT * FROM registry"
+STATUS_SCAN_SQL = "WITH" + _BOARD_INPUTS_SQL + "\nSELECT * FROM status"
+PINNED_MEMBERS_SQL = "WITH" + _BOARD_INPUTS_SQL + "\nSELECT * FROM pins"
+ALERTING_ROWS_SQL = "WITH" + _BOARD_PARTS_SQL + "\nSELECT * FROM enriched"
+MONITORED_ROWS_SQL = "WITH" + _BOARD_PARTS_SQL + "\nSELECT * FROM monitored"
+PINNED_ONLY_ROWS_SQL = "WITH" + _BOARD_PARTS_SQL + "\nSELECT * FROM pinned_alone"
+PINNED_FLAGS_SQL = "WITH" + _BOARD_PARTS_SQL + """
+SELECT i.patient_id, p.patient_id IS NOT NULL AS pinned
+FROM (SELECT patient_id FROM registry UNION SELECT patient_id FROM status) i
+LEFT JOIN pins p ON p.patient_id = i.patient_id"""
+BOARD_SQL = "WITH" + _BOARD_PARTS_SQL + "\nSELECT * FROM board"
+ORDERED_BOARD_SQL = "WITH" + _BOARD_PARTS_SQL + "\nSELECT * FROM ordered"
+SECTIONS_SQL = "WITH" + _BOARD_PARTS_SQL + "\nSELECT patient_id, section, position, pinned, status FROM sectioned"
+BOARD_JOB_SQL = "WITH" + _BOARD_PARTS_SQL + "\nSELECT * FROM sectioned"
+SUMMARY_SQL = "WITH" + _BOARD_PARTS_SQL + """
+SELECT count(*) AS total, count_if(pinned) AS pinned,
+       count_if(upper(status) LIKE '%CRITICAL%' OR upper(status) LIKE '%URGENT%') AS critical,
+       count(*) - count_if(upper(status) LIKE '%CRITICAL%' OR upper(status) LIKE '%URGENT%') AS normal
+FROM board"""
+TRIAGE_SQL = "WITH" + _BOARD_PARTS_SQL + """
+SELECT patient_id, status,
+       CASE WHEN upper(status) LIKE '%CRITICAL%' OR upper(status) LIKE '%URGENT%' THEN 'critical'
+            WHEN upper(status) LIKE '%WARNING%' THEN 'warning' ELSE 'neutral' END AS triage
+FROM board"""
+PINNED_BY_REQUESTS_SQL = """
+SELECT patient_id FROM (
+  SELECT patient_id, arg_max(action, cmd_seq) AS last_action FROM pin_commands GROUP BY patient_id)
+WHERE last_action = 'PIN'"""
+PIN_SET_SQL = """
+WITH last AS (
+  SELECT CAST(patient_id AS VARCHAR) AS member, arg_max(action, cmd_seq) AS last_action
+  FROM pin_commands GROUP BY 1)
+SELECT member FROM pin_members WHERE member NOT IN (SELECT member FROM last)
+UNION
+SELECT member FROM last WHERE last_action = 'PIN'"""

@@ -68,3 +68,12 @@ def telemetry_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = session.job_folder(spark, "telemetry-ingest")
     return ingest(inputs.raw_telemetry(spark, data_dir), f"{out}/readings", f"{out}/quarantine",
                   storage.new_write_id())
+
+
+# Reference SQL (DuckDB dialect) for the queries over the raw log alone.
+RAW_LOG_SQL = "SELECT seq, value, ingest_time FROM telemetry_raw"
+PRODUCER_RETRIES_SQL = """
+SELECT value, count(*) AS copies, min(seq) AS first_seq, max(seq) AS last_seq,
+       min(ingest_time) AS first_ingest, max(ingest_time) AS last_ingest,
+       arg_min_null(msg_key, seq) AS patient_key
+FROM telemetry_raw WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2"""
