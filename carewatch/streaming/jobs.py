@@ -30,7 +30,8 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str):
     return w.trigger(**trigger) if trigger else w
 
 
-ACCEPTED = F.col("reason").isNull()
+def _accepted() -> F.Column:
+    return F.col("reason").isNull()
 
 
 def heart_rate_stream(raw: DataFrame, delay: str = ARRIVAL_DELAY, keep_reading: bool = False) -> DataFrame:
@@ -40,7 +41,7 @@ def heart_rate_stream(raw: DataFrame, delay: str = ARRIVAL_DELAY, keep_reading:
     uncounted rows), so the arrival clock advances with the log itself.
     """
     rows = split_telemetry(raw).withWatermark("ingest_time", delay)
-    return T.heart_rate_alerts(T.heart_rate_windows(rows, accepted=ACCEPTED), keep_reading=keep_reading)
+    return T.heart_rate_alerts(T.heart_rate_windows(rows, accepted=_accepted()), keep_reading=keep_reading)
 
 
 def heart_rate_stream_device_time(raw: DataFrame, lateness: str = "2 minutes") -> DataFrame:
@@ -50,7 +51,7 @@ def heart_rate_stream_device_time(raw: DataFrame, lateness: str = "2 minutes") -
     rows = split_telemetry(raw)
     clocked = rows.withColumn("event_time", F.coalesce(device_time(rows), F.col("ingest_time")))
     windows = T.heart_rate_windows(clocked.withWatermark("event_time", lateness), clock="event_time",
-                                   accepted=ACCEPTED)
+                                   accepted=_accepted())
     return (T.abnormal(windows).withColumn("detected_at", F.col("window_end"))
             .select("patient_id", "window_start", "window_end", "readings", "avg_heart_rate", "priority",
                     "detected_at", "last_seq"))
