@@ -67,7 +67,7 @@ def hourly_alerted_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def urgent_channel_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.channel_feed(inputs.alert_messages(spark, data_dir))
+    return D.channel_feed(inputs.alert_messages(spark, data_dir, spread=False))
 
 
 def copy_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from carewatch.operators.parse import parse_telemetry, telemetry_clock
 from carewatch.sources.dimensions import load_registry, pins_from_members, status_from_keys
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread_scan(df: DataFrame) -> DataFrame:
     """Spread a scan with fewer splits than the cluster has cores.
 
     Parsing JSON is the costliest per-row step and runs before any shuffle,
@@ -24,7 +24,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def raw_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     session.configure(spark)
-    return spread(tables.load(spark, data_dir, tables.TELEMETRY_RAW))
+    return spread_scan(tables.load(spark, data_dir, tables.TELEMETRY_RAW))
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +35,11 @@ def clocked_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry_clock(readings(spark, data_dir))
 
 
-def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_messages(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    """Queue deliveries; spread over the cores when payloads will be parsed."""
     session.configure(spark)
-    return spread(tables.load(spark, data_dir, tables.ALERT_MESSAGES))
+    df = tables.load(spark, data_dir, tables.ALERT_MESSAGES)
+    return spread_scan(df) if spread else df
 
 
 def stored_archive(spark: SparkSession, data_dir: str) -> DataFrame:
