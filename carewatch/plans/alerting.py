@@ -30,23 +30,23 @@ def routed_alerts(readings: DataFrame) -> DataFrame:
 
 
 def alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts_from_readings(inputs.readings(spark, data_dir))
+    return alerts_from_readings(inputs.shared_readings(spark, data_dir))
 
 
 def encoded_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.encode_alerts(alerts_from_readings(inputs.readings(spark, data_dir), keep_reading=True)) \
+    return A.encode_alerts(alerts_from_readings(inputs.shared_readings(spark, data_dir), keep_reading=True)) \
         .select("seq", "rule", "kind", "priority", "payload")
 
 
 def routed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routed_alerts(inputs.readings(spark, data_dir)).select(*ROUTED_COLUMNS)
+    return routed_alerts(inputs.shared_readings(spark, data_dir)).select(*ROUTED_COLUMNS)
 
 
 def published_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the routed alerts to channel folders twice (the second write adds
     nothing) and return the published messages read back."""
     out = session.job_folder(spark, "channels")
-    messages = routed_alerts(inputs.readings(spark, data_dir))
+    messages = session.materialize(routed_alerts(inputs.shared_readings(spark, data_dir)), "routed")
     sinks.write_channels(messages, out, storage.new_write_id())
     sinks.write_channels(messages, out, storage.new_write_id())
     return sinks.read_channels(spark, out)
@@ -64,7 +64,7 @@ def run_alerting(raw: DataFrame, channels_path: str, quarantine_path: str, write
     """
     spark = raw.sparkSession
     session.checkpoint_root(spark)
-    split = parse.split_telemetry(raw).checkpoint(eager=True)
+    split = session.materialize(parse.split_telemetry(raw), "split_telemetry")
     readings = split.where(F.col("reason").isNull()).select(*READING_COLUMNS)
     rejected = split.where(F.col("reason").isNotNull()).select("seq", "value", "reason", "ingest_time")
     sinks.write_keyed(rejected, quarantine_path, "seq", write_id)
@@ -76,3 +76,25 @@ def alerting_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run_alerting(inputs.raw_telemetry(spark, data_dir), f"{out}/channels", f"{out}/quarantine",
                  storage.new_write_id())
     return sinks.read_channels(spark, f"{out}/channels")
+
+
+def zone_alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts per location zone and hour, per 1,000 readings from that zone.
+
+    Finds areas of the home with unusual alert rates. Both sides are reduced
+    to one row per (zone, hour) before they are joined, so the join is small
+    however many readings there are.
+    """
+    readings = inputs.shared_readings(spark, data_dir)
+    hour = F.date_trunc("hour", F.col("ingest_time"))
+    volume = readings.groupBy(F.col("location_zone"), hour.alias("hour")).agg(F.count(F.lit(1)).alias("readings"))
+    alerts = (alerts_from_readings(readings, keep_reading=True)
+              .groupBy("location_zone", F.date_trunc("hour", F.col("detected_at")).alias("hour"))
+              .agg(F.count(F.lit(1)).alias("alerts"),
+                   F.count_if(F.col("kind") == "INCIDENT_OPEN").alias("incidents"),
+                   F.count_if(F.col("kind") == A.TREND_KIND).alias("trend_alerts")))
+    return (volume.join(alerts, ["location_zone", "hour"], "left")
+            .select("location_zone", "hour", "readings", F.coalesce("alerts", F.lit(0)).alias("alerts"),
+                    F.coalesce("incidents", F.lit(0)).alias("incidents"),
+                    F.coalesce("trend_alerts", F.lit(0)).alias("trend_alerts"),
+                    (F.coalesce("alerts", F.lit(0)) * 1000.0 / F.col("readings")).alias("alerts_per_1000")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carewatch import session
 from carewatch.operators import board as B
@@ -219,3 +220,21 @@ WITH last AS (
 SELECT member FROM pin_members WHERE member NOT IN (SELECT member FROM last)
 UNION
 SELECT member FROM last WHERE last_action = 'PIN'"""
+
+
+def live_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered board driven end to end by the queues and pin requests.
+
+    Status rows come from the nurse-queue deliveries (latest status per
+    patient, tombstones applied) instead of a stored key-value scan, and the
+    pin set from the pin request log; patients whose key is not a 32-bit id
+    are left out, as the board keys rows by integer id.
+    """
+    status = (current_status(spark, data_dir)
+              .withColumn("patient_id", F.when(F.col("patient_key").rlike(r"^[+-]?[0-9]+$"),
+                                               F.col("patient_key").try_cast("int")))
+              .where(F.col("patient_id").isNotNull())
+              .select("patient_id", "status", "last_rule", "last_message", "location_zone", "updated_at"))
+    pins = (P.pinned_patients(inputs.pin_commands(spark, data_dir))
+            .select(F.col("patient_id").try_cast("int").alias("patient_id")).where(F.col("patient_id").isNotNull()))
+    return B.order_board(B.status_board(inputs.registry(spark, data_dir), status, pins))

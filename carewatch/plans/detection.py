@@ -88,7 +88,7 @@ def open_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def still_open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = inputs.readings(spark, data_dir)
+    readings = inputs.shared_readings(spark, data_dir)
     return I.open_incidents(I.incidents(I.incident_events(readings)), readings)
 
 

@@ -31,6 +31,11 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_telemetry(raw_telemetry(spark, data_dir))
 
 
+def shared_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed readings written once, for plans that read them in several branches."""
+    return session.materialize(readings(spark, data_dir), "readings")
+
+
 def clocked_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry_clock(readings(spark, data_dir))
 

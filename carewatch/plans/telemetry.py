@@ -50,12 +50,11 @@ def unregistered_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest(raw: DataFrame, readings_path: str, quarantine_path: str, write_id: str) -> DataFrame:
     """Ingestion job: parse once, write readings and quarantine insert-only by ``seq``.
 
-    The parse result is checkpointed to the shared checkpoint folder so both
+    The parse result is written once to the shared checkpoint folder so both
     outputs come from one pass over the log. Returns the readings written.
     """
     spark = raw.sparkSession
-    session.checkpoint_root(spark)
-    split = parse.split_telemetry(raw).checkpoint(eager=True)
+    split = session.materialize(parse.split_telemetry(raw), "split_telemetry")
     accepted = split.where(F.col("reason").isNull()).select(*READING_COLUMNS)
     rejected = split.where(F.col("reason").isNotNull()).select("seq", "value", "reason", "ingest_time")
     sinks.write_keyed(rejected, quarantine_path, "seq", write_id)
