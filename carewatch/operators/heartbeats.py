@@ -1,15 +1,29 @@
-"""Greedy incident reminders (heartbeats).
+"""Greedy incident reminders (heartbeats), split into parallel time blocks.
 
 While an incident stays open, a reading fires a heartbeat when it arrives at
 least the interval after the opening or the previous heartbeat; the clock then
-restarts at that reading. Each heartbeat depends on the previous one, so no
-window frame expresses it. Rows are hash-partitioned by incident and sorted
-inside each partition; an Arrow-batched fold then walks them with constant
-memory, carrying one incident's clock across batches.
+restarts at that reading. Each heartbeat depends on the previous one, so a
+long incident cannot simply be cut in pieces. It can be cut with one more
+observation: the first heartbeat inside a time block is either one of the
+block's readings within the first interval after the block start, or the
+first reading after that. So:
+
+1. Every (incident, block) is walked once, in parallel, following all those
+   candidate chains at the same time (chains that fire on the same reading
+   merge). The result is each candidate's exit: the block's last heartbeat
+   if the block is entered at that candidate.
+2. Per incident, a fold over its blocks (one row per candidate, a small
+   fraction of the readings) picks the candidate each block is entered at.
+3. Every (incident, block) is walked again, in parallel, along the chosen
+   chain, and emits its heartbeats.
+
+All walks read rows sorted inside hash partitions in Arrow batches and keep
+constant memory per partition.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,45 +32,139 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HEARTBEAT_SCHEMA = "patient_id int, rule_order int, run long, seq long"
+CANDIDATE_SCHEMA = "patient_id int, rule_order int, run long, blk long, t_us long, seq long, exit_us long"
+CHOSEN_SCHEMA = "patient_id int, rule_order int, run long, blk long, chosen_seq long, opening boolean"
+INCIDENT = ["patient_id", "rule_order", "run"]
+
+
+def _walk_candidates(interval_us: int, block_us: int):
+    """Phase 1: the exit of every candidate entry of every block."""
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out = []
+        state = {"key": None}
+
+        def finish():
+            if state["key"] is None:
+                return
+            parent, exits = state["parent"], {}
+            for chain in state["chains"]:
+                exits[chain[1]] = chain[0]
+
+            def root(c):
+                while parent[c] != c:
+                    parent[c] = parent[parent[c]]
+                    c = parent[c]
+                return c
+            for cand, (t, seq) in state["candidates"].items():
+                out.append((*state["key"], t, seq, exits[root(cand)]))
+
+        for pdf in batches:
+            cols = [pdf[c].to_numpy() for c in ("patient_id", "rule_order", "run", "blk", "t_us", "seq")]
+            for pid, rule, run, blk, t, seq in zip(*cols):
+                key = (int(pid), int(rule), int(run), int(blk))
+                if key != state["key"]:
+                    finish()
+                    state = {"key": key, "chains": deque(), "parent": {}, "candidates": {},
+                             "after_window": False, "limit": blk * block_us + interval_us}
+                t, seq = int(t), int(seq)
+                fired = []
+                chains = state["chains"]
+                while chains and chains[0][0] + interval_us <= t:
+                    fired.append(chains.popleft()[1])
+                is_candidate = t < state["limit"] or not state["after_window"]
+                if t >= state["limit"]:
+                    state["after_window"] = True
+                if is_candidate:
+                    cand = len(state["candidates"])
+                    state["candidates"][cand] = (t, seq)
+                    state["parent"][cand] = cand
+                    fired.append(cand)
+                if fired:
+                    head = fired[0]
+                    for other in fired[1:]:
+                        state["parent"][other] = head
+                    chains.append((t, head))
+            if len(out) >= 10_000:
+                yield pd.DataFrame(out, columns=CANDIDATE_SCHEMA_COLUMNS)
+                out = []
+        finish()
+        if out:
+            yield pd.DataFrame(out, columns=CANDIDATE_SCHEMA_COLUMNS)
+    return walk
+
+
+CANDIDATE_SCHEMA_COLUMNS = [c.split()[0] for c in CANDIDATE_SCHEMA.split(", ")]
+
+
+def _choose(interval_us: int):
+    """Phase 2: per incident, the candidate each block is entered at."""
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        incident, block, last_exit, picked = None, None, None, True
+        for pdf in batches:
+            out = []
+            cols = [pdf[c].to_numpy() for c in ("patient_id", "rule_order", "run", "blk", "t_us", "seq", "exit_us")]
+            for pid, rule, run, blk, t, seq, exit_us in zip(*cols):
+                key = (int(pid), int(rule), int(run))
+                if key != incident:
+                    incident, block, picked = key, int(blk), True
+                    last_exit = int(exit_us)
+                    out.append((*key, int(blk), int(seq), True))
+                    continue
+                if int(blk) != block:
+                    block, picked = int(blk), False
+                if not picked and int(t) >= last_exit + interval_us:
+                    picked = True
+                    last_exit = int(exit_us)
+                    out.append((*key, int(blk), int(seq), False))
+            if out:
+                yield pd.DataFrame(out, columns=["patient_id", "rule_order", "run", "blk", "chosen_seq", "opening"])
+    return choose
 
 
-def _fold(interval_us: int):
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
-        last = 0
+def _walk_chosen(interval_us: int):
+    """Phase 3: the heartbeats of each block along its chosen chain."""
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, last = None, None
         for pdf in batches:
-            if pdf.empty:
-                continue
-            pid = pdf["patient_id"].to_numpy()
-            rule = pdf["rule_order"].to_numpy()
-            run = pdf["run"].to_numpy()
-            t = pdf["t_us"].to_numpy()
+            cols = [pdf[c].to_numpy() for c in ("patient_id", "rule_order", "run", "blk", "t_us", "seq",
+                                                "chosen_seq", "opening")]
             fired = np.zeros(len(pdf), dtype=bool)
-            for i in range(len(pdf)):
-                key = (pid[i], rule[i], run[i])
-                if key != current:
-                    current = key
-                    last = t[i]
-                elif t[i] - last >= interval_us:
+            for i, (pid, rule, run, blk, t, seq, chosen, opening) in enumerate(zip(*cols)):
+                k = (pid, rule, run, blk)
+                if k != key:
+                    key, last = k, None
+                if last is None:
+                    if seq == chosen:
+                        last = t
+                        fired[i] = not opening
+                elif t - last >= interval_us:
+                    last = t
                     fired[i] = True
-                    last = t[i]
             out = pdf.loc[fired, ["patient_id", "rule_order", "run", "seq"]]
             if len(out):
                 yield out.astype({"patient_id": "int32", "rule_order": "int32", "run": "int64", "seq": "int64"})
-    return fold
+    return walk
 
 
-def heartbeat_rows(active_rows: DataFrame, interval_seconds: int, partitioned: bool = False) -> DataFrame:
+def heartbeat_rows(active_rows: DataFrame, interval_seconds: int, block_seconds: int = 3600) -> DataFrame:
     """Incident key and ``seq`` of the active rows that fire a heartbeat.
 
     ``active_rows`` holds one row per reading inside an open incident,
-    including its opening, with ``patient_id, rule_order, run, t_us, seq``.
-    Pass ``partitioned`` when the rows are already hash-partitioned by
-    ``(patient_id, rule_order, run)``, to skip the shuffle.
+    including its opening (its first row), with
+    ``patient_id, rule_order, run, t_us, seq``.
     """
     interval_us = max(int(interval_seconds), 1) * 1_000_000
-    keys = ["patient_id", "rule_order", "run"]
-    rows = active_rows.select(*keys, "t_us", "seq")
-    if not partitioned:
-        rows = rows.repartition(*[F.col(k) for k in keys])
-    return rows.sortWithinPartitions(*keys, "t_us", "seq").mapInPandas(_fold(interval_us), HEARTBEAT_SCHEMA)
+    block_us = max(int(block_seconds), 1) * 1_000_000
+    chunk = [*INCIDENT, "blk"]
+    rows = active_rows.select(*INCIDENT, "t_us", "seq",
+                              F.floor(F.col("t_us") / F.lit(block_us)).cast("long").alias("blk"))
+    candidates = (rows.repartition(*[F.col(c) for c in chunk])
+                  .sortWithinPartitions(*chunk, "t_us", "seq")
+                  .mapInPandas(_walk_candidates(interval_us, block_us), CANDIDATE_SCHEMA))
+    chosen = (candidates.repartition(*[F.col(c) for c in INCIDENT])
+              .sortWithinPartitions(*chunk, "t_us", "seq")
+              .mapInPandas(_choose(interval_us), CHOSEN_SCHEMA))
+    return (rows.join(chosen, chunk)
+            .repartition(*[F.col(c) for c in chunk])
+            .sortWithinPartitions(*chunk, "t_us", "seq")
+            .mapInPandas(_walk_chosen(interval_us), HEARTBEAT_SCHEMA))

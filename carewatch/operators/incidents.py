@@ -130,7 +130,7 @@ def incident_events_detailed(readings: DataFrame, heartbeat_seconds: int = HEART
     summaries = _incident_summaries(rows)
     rows = rows.join(summaries, incident, "left")
 
-    hb = heartbeat_rows(rows.where("c"), heartbeat_seconds).withColumn("heartbeat", F.lit(True))
+    hb = heartbeat_rows(rows.where("c"), heartbeat_seconds, block_seconds).withColumn("heartbeat", F.lit(True))
     rows = rows.join(hb, [*incident, "seq"], "left")
 
     pos = F.struct("t_us", "seq")

@@ -92,5 +92,7 @@ def test_matches_sequential_model(spark, sf001, data_root):
     _compare_with_model(spark, f"{data_root}/odd", 3600)
 
 
-def test_small_blocks_do_not_change_results(spark, small):
+def test_small_blocks_do_not_change_results(spark, small, sf001):
     _compare_with_model(spark, small, 5)
+    _compare_with_model(spark, sf001, 45)
+    _compare_with_model(spark, sf001, 300)
