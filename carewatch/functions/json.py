@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_TEXT = r"^[+-]?[0-9]+$"
 JSON_INTEGER = r"^-?[0-9]+$"
 JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
@@ -23,9 +22,6 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def is_object(doc: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
-
 
 def field(doc: Column, name: str) -> Column:
     """The field as VARIANT; SQL NULL when absent, a variant null when JSON null."""
@@ -67,31 +63,6 @@ def truncate_to_int(number_text: Column) -> Column:
     return F.trim(number_text).try_cast("double").try_cast("int")
 
 
-def lenient_int(doc: Column, name: str, default: int = 0) -> Column:
-    """Integer coercion of a field in the manner of a lenient JSON reader.
-
-    A JSON integer is kept, a decimal is truncated toward zero, text holding a
-    number is read the same way, true gives 1 and false 0; null, other text,
-    arrays and objects give ``default``.
-    """
-    r = raw(doc, name)
-    as_text = F.variant_get(doc, f"$.{name}", "string")
-    return (F.when(r == "true", F.lit(1))
-            .when(r == "false", F.lit(0))
-            .when(is_string(r), F.coalesce(truncate_to_int(as_text), F.lit(default)))
-            .when(is_number(r), F.coalesce(truncate_to_int(r), F.lit(default)))
-            .otherwise(F.lit(default)))
-
-
-def lenient_bool(doc: Column, name: str) -> Column:
-    """Boolean coercion: JSON true, the text ``true``, or a nonzero JSON integer."""
-    r = raw(doc, name)
-    as_text = F.variant_get(doc, f"$.{name}", "string")
-    return F.coalesce(
-        (r == "true")
-        | (is_string(r) & (F.trim(as_text) == "true"))
-        | (r.rlike(JSON_INTEGER) & ~r.rlike(r"^-?0+$")),
-        F.lit(False))
 
 
 def text_or_default(doc: Column, name: str, default: Column | str,
@@ -105,7 +76,13 @@ def text_or_default(doc: Column, name: str, default: Column | str,
 
 
 def coerce_int(raw_json: Column, as_text: Column, default: int = 0) -> Column:
-    """``lenient_int`` from a field's precomputed JSON text and string value."""
+    """Integer coercion in the manner of a lenient JSON reader.
+
+    Takes a field's JSON text and string value. A JSON integer is kept, a
+    decimal is truncated toward zero, text holding a number is read the same
+    way, true gives 1 and false 0; null, other text, arrays and objects give
+    ``default``.
+    """
     return (F.when(raw_json == "true", F.lit(1))
             .when(raw_json == "false", F.lit(0))
             .when(is_string(raw_json), F.coalesce(truncate_to_int(as_text), F.lit(default)))
@@ -114,7 +91,7 @@ def coerce_int(raw_json: Column, as_text: Column, default: int = 0) -> Column:
 
 
 def coerce_bool(raw_json: Column, as_text: Column) -> Column:
-    """``lenient_bool`` from a field's precomputed JSON text and string value."""
+    """Boolean coercion: JSON true, the text ``true``, or a nonzero JSON integer."""
     return F.coalesce(
         (raw_json == "true")
         | (is_string(raw_json) & (F.trim(as_text) == "true"))

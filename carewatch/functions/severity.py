@@ -44,12 +44,6 @@ def severity_rank(severity: Column) -> Column:
     return expr.otherwise(F.lit(1))
 
 
-def severity_of_rank(rank: Column) -> Column:
-    """Inverse of ``severity_rank`` for the incident severities."""
-    return (F.when(rank == 4, F.lit("SEVERE_CRITICAL"))
-            .when(rank == 3, F.lit("CRITICAL"))
-            .when(rank == 2, F.lit("ELEVATED_RISK")))
-
 
 def is_critical_status(status: Column) -> Column:
     """Board notion of critical: the upper-cased status mentions CRITICAL or URGENT."""

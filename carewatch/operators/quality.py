@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carewatch.functions.time import seconds_between
 from carewatch.operators.scan import Carry, ordered_scan
 
 BLOCK_SECONDS = 3600

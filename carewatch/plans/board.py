@@ -74,31 +74,30 @@ def board_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return inputs.registry(spark, data_dir), inputs.status_rows(spark, data_dir), inputs.pins(spark, data_dir)
 
 
-_parts = board_inputs
 
 
 def alerting_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    registry, status, pins = _parts(spark, data_dir)
+    registry, status, pins = board_inputs(spark, data_dir)
     return B.enrich_status(status, registry, pins)
 
 
 def monitored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    registry, status, pins = _parts(spark, data_dir)
+    registry, status, pins = board_inputs(spark, data_dir)
     return B.monitored_patients(registry, status, pins)
 
 
 def pinned_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    registry, status, pins = _parts(spark, data_dir)
+    registry, status, pins = board_inputs(spark, data_dir)
     return B.flag_pinned(registry, status, pins)
 
 
 def pinned_only_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    registry, status, pins = _parts(spark, data_dir)
+    registry, status, pins = board_inputs(spark, data_dir)
     return B.pinned_only(pins, registry, status)
 
 
 def board(spark: SparkSession, data_dir: str) -> DataFrame:
-    registry, status, pins = _parts(spark, data_dir)
+    registry, status, pins = board_inputs(spark, data_dir)
     return B.status_board(registry, status, pins)
 
 
@@ -126,7 +125,7 @@ def board_view(registry: DataFrame, status: DataFrame, pins: DataFrame) -> tuple
 
 
 def board_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _counts = board_view(*_parts(spark, data_dir))
+    rows, _counts = board_view(*board_inputs(spark, data_dir))
     return rows
 
 

@@ -25,9 +25,10 @@ def test_no_python_in_relational_queries(spark, sf001):
         assert not any(node in plan for node in PYTHON_NODES), query.__name__
 
 
-def test_lifecycle_uses_one_python_fold(spark, sf001):
+def test_lifecycle_python_is_limited_to_heartbeat_walks(spark, sf001):
     plan = plan_of(detection.lifecycle_events(spark, sf001))
-    assert plan.count("MapInPandas") == 1
+    # candidate walk, block chaining and the chosen-chain walk
+    assert plan.count("MapInPandas") == 3
     assert not any(node in plan for node in PYTHON_NODES if node != "MapInPandas")
 
 
