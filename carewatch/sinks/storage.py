@@ -32,6 +32,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def subfolder_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values ``v`` of the ``<column>=v`` folders directly under ``path``."""
     if not path_exists(spark, path):
@@ -61,6 +66,8 @@ def with_write_id(schema: T.StructType) -> T.StructType:
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows of an insert-only table (empty when nothing was written yet)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], with_write_id(schema))
     return spark.read.schema(with_write_id(schema)).parquet(path)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from carewatch.operators.archive import as_stored, dedup_archive, new_archive_rows
 from carewatch.operators.status import CHANGE_COLUMNS, merge_status, status_versions, visible_status
 from carewatch.schemas import ARCHIVE, ARCHIVE_COLUMNS, ROUTED_COLUMNS
+from carewatch.session import materialize
 from carewatch.sinks import storage
 
 
@@ -39,30 +40,57 @@ def write_keyed(df: DataFrame, path: str, key: str, write_id: str) -> DataFrame:
     return storage.append_unseen(df, path, [key], write_id)
 
 
+# The archive is hash-bucketed on alert_id (a partition column), so an insert
+# probes only the buckets its batch touches instead of the whole history.
+ARCHIVE_BUCKETS = 64
+ID_BUCKET = "id_bucket"
+ARCHIVE_STORED = T.StructType(ARCHIVE.fields + [T.StructField(ID_BUCKET, T.IntegerType())])
+
+
+def id_bucket(alert_id: F.Column, buckets: int = ARCHIVE_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(alert_id), F.lit(buckets)).cast("int")
+
+
+def _write_archive_rows(rows: DataFrame, path: str, write_id: str) -> None:
+    (rows.select(*ARCHIVE_COLUMNS, id_bucket(F.col("alert_id")).alias(ID_BUCKET), F.lit(write_id).alias(storage.WRITE_ID))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(ID_BUCKET, storage.WRITE_ID).parquet(path))
+
+
 def ensure_archive(spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
     """Create the archive table if missing, from ``initial`` rows when given."""
-    if storage.subfolder_values(spark, path, storage.WRITE_ID):
+    if storage.subfolder_values(spark, path, ID_BUCKET):
+        return
+    if initial is None:
+        storage.make_folder(spark, path)
         return
-    rows = initial if initial is not None else spark.createDataFrame([], ARCHIVE)
-    rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ARCHIVE.fields])
-    storage.append_unseen(rows, path, ["alert_id"], "base")
+    rows = initial.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ARCHIVE.fields])
+    _write_archive_rows(rows, path, "base")
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return storage.read_insert_only(spark, path, ARCHIVE).select(*ARCHIVE_COLUMNS)
+def read_archive(spark: SparkSession, path: str, exclude_write_id: str | None = None) -> DataFrame:
+    """Stored archive rows (optionally without the rows of one write)."""
+    table = storage.read_table(spark, path, ARCHIVE_STORED)
+    if exclude_write_id is not None:
+        table = table.where(F.col(storage.WRITE_ID) != F.lit(exclude_write_id))
+    return table.select(*ARCHIVE_COLUMNS)
 
 
 def insert_archive(records: DataFrame, path: str, write_id: str) -> DataFrame:
     """Insert archive records whose ``alert_id`` is not stored; first delivery wins.
 
-    Returns the rows added. Stored rows are never changed.
+    Only the id buckets present in the batch are read (partition pruning);
+    the bucket list is at most ``ARCHIVE_BUCKETS`` values. Returns the rows
+    added. Stored rows are never changed, and a retry of the same write id
+    replaces its own rows.
     """
     spark = records.sparkSession
-    stored = storage.read_table(spark, path, ARCHIVE).where(F.col(storage.WRITE_ID) != F.lit(write_id))
-    fresh = as_stored(new_archive_rows(dedup_archive(records), stored))
-    fresh.withColumn(storage.WRITE_ID, F.lit(write_id)).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy(storage.WRITE_ID).parquet(path)
-    return (storage.read_table(spark, path, ARCHIVE).where(F.col(storage.WRITE_ID) == F.lit(write_id))
+    first = materialize(dedup_archive(records).withColumn(ID_BUCKET, id_bucket(F.col("alert_id"))), "archive_batch")
+    buckets = [r[0] for r in first.select(ID_BUCKET).distinct().collect()]
+    stored = (storage.read_table(spark, path, ARCHIVE_STORED)
+              .where(F.col(ID_BUCKET).isin(buckets) & (F.col(storage.WRITE_ID) != F.lit(write_id))))
+    _write_archive_rows(as_stored(new_archive_rows(first, stored)), path, write_id)
+    return (storage.read_table(spark, path, ARCHIVE_STORED).where(F.col(storage.WRITE_ID) == F.lit(write_id))
             .select(*ARCHIVE_COLUMNS))
 
 
