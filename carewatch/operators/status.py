@@ -96,12 +96,3 @@ def latest_status(changes: DataFrame) -> DataFrame:
     """Current status per patient after all upserts and deletes in delivery order."""
     return visible_status(status_versions(changes))
 
-
-def merge_status(stored_versions: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply a batch of changes to a stored table of latest changes (with tombstones).
-
-    A change older than the stored one for that patient loses, so replays and
-    late deliveries cannot revive a cleared status.
-    """
-    batch = changes.where(F.col("action") != NOOP).select(*CHANGE_COLUMNS)
-    return status_versions(stored_versions.select(*CHANGE_COLUMNS).unionByName(batch))

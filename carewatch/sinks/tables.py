@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carewatch.operators.archive import as_stored, dedup_archive, new_archive_rows
-from carewatch.operators.status import CHANGE_COLUMNS, merge_status, status_versions, visible_status
+from carewatch.operators.status import CHANGE_COLUMNS, status_versions, visible_status
 from carewatch.schemas import ARCHIVE, ARCHIVE_COLUMNS, ROUTED_COLUMNS
 from carewatch.session import materialize
 from carewatch.sinks import storage
@@ -94,31 +94,66 @@ def insert_archive(records: DataFrame, path: str, write_id: str) -> DataFrame:
             .select(*ARCHIVE_COLUMNS))
 
 
+# Status table layout: full snapshots ``full=<n>`` and per-write deltas
+# ``delta=<n>``, each holding the latest change per patient (tombstones kept).
+# A write costs the size of its batch; every COMPACT_EVERY-th write folds the
+# deltas into a new snapshot so reads stay bounded.
+FULL, DELTA = "full", "delta"
+COMPACT_EVERY = 10
+
+
+def _versions(spark: SparkSession, path: str, family: str) -> list[int]:
+    return sorted(int(v) for v in storage.subfolder_values(spark, path, family) if v.isdigit())
+
+
+def _status_parts(spark: SparkSession, path: str, upto: int) -> tuple[int | None, list[DataFrame]]:
+    """The newest snapshot at or below ``upto`` and the deltas after it, as DataFrames."""
+    fulls = [v for v in _versions(spark, path, FULL) if v <= upto]
+    base = fulls[-1] if fulls else None
+    deltas = [v for v in _versions(spark, path, DELTA) if (base is None or v > base) and v <= upto]
+    parts = ([spark.read.parquet(f"{path}/{FULL}={base}")] if base is not None else [])
+    parts += [spark.read.parquet(f"{path}/{DELTA}={v}") for v in deltas]
+    return base, [p.select(*CHANGE_COLUMNS) for p in parts]
+
+
+def _reduce(parts: list[DataFrame]) -> DataFrame:
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    return status_versions(merged)
+
+
 def apply_status_changes(changes: DataFrame, path: str, version: int | None = None) -> DataFrame:
-    """Write the next status snapshot (latest change per patient, tombstones kept).
+    """Apply a batch of status changes; returns the visible status after it.
 
-    ``version`` defaults to one past the newest stored version; a stream
-    passes its batch id so that a retried batch rewrites the same version.
-    Returns the visible status after the write.
+    ``version`` defaults to one past the newest stored write; a stream passes
+    its batch id so that a retried batch rewrites the same version. Changes
+    older (by ``message_seq``) than the stored change of a patient lose, so a
+    replayed batch or a late delivery cannot revive a cleared status.
     """
     spark = changes.sparkSession
-    existing = [int(v) for v in storage.subfolder_values(spark, path, storage.VERSION) if v.isdigit()]
+    existing = _versions(spark, path, FULL) + _versions(spark, path, DELTA)
     if version is None:
         version = max(existing) + 1 if existing else 0
-    older = [v for v in existing if v < version]
-    base_version = max(older) if older else None
-    if base_version is None:
-        merged = status_versions(changes)
+    base, parts = _status_parts(spark, path, version - 1)
+    batch = status_versions(changes)
+    if base is None or version - base >= COMPACT_EVERY:
+        target = f"{path}/{FULL}={version}"
+        rows = _reduce(parts + [batch]) if parts else batch
     else:
-        merged = merge_status(storage.read_version(spark, path, base_version), changes)
-    written = storage.write_version(merged.select(*CHANGE_COLUMNS), path, version)
-    return visible_status(written)
-
-
-def read_status(spark: SparkSession, path: str) -> DataFrame:
-    """Visible rows of the newest status snapshot."""
-    newest = storage.latest_version(spark, path)
-    return visible_status(storage.read_version(spark, path, newest))
+        target = f"{path}/{DELTA}={version}"
+        rows = batch
+    rows.select(*CHANGE_COLUMNS).write.mode("overwrite").parquet(target)
+    return read_status(spark, path, upto=version)
+
+
+def read_status(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
+    """Visible status rows: the newest snapshot merged with the deltas after it."""
+    if upto is None:
+        existing = _versions(spark, path, FULL) + _versions(spark, path, DELTA)
+        upto = max(existing)
+    _, parts = _status_parts(spark, path, upto)
+    return visible_status(_reduce(parts))
 
 
 def write_pin_set(members: DataFrame, path: str) -> DataFrame:

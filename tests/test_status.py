@@ -59,3 +59,24 @@ def test_pins(spark):
     assert sorted(r.patient_id for r in pinned_patients(commands).collect()) == [-3, 6]
     members = spark.createDataFrame([("5",), ("0123",), ("123",), ("7",)], "member string")
     assert sorted(r.member for r in apply_pin_commands(members, commands).collect()) == ["-3", "0123", "6", "7"]
+
+
+def test_deltas_and_compaction_match_one_pass(spark, tmp_path, sf001):
+    from carewatch.plans import inputs
+    from carewatch.sinks.tables import COMPACT_EVERY, DELTA, FULL
+    from carewatch.sinks import storage
+    messages = inputs.alert_messages(spark, sf001)
+    changes = status_changes(station_feed(messages))
+    expected = {tuple(r) for r in latest_status(changes).collect()}
+    path = str(tmp_path / "status")
+    slices = 2 * COMPACT_EVERY + 3
+    bounds = messages.agg({"message_seq": "max"}).collect()[0][0] // slices + 1
+    for i in range(slices):
+        part = changes.where((changes.message_seq >= i * bounds) & (changes.message_seq < (i + 1) * bounds))
+        visible = sinks.apply_status_changes(part, path)
+    assert {tuple(r) for r in visible.collect()} == expected
+    assert len(storage.subfolder_values(spark, path, FULL)) == 3
+    assert len(storage.subfolder_values(spark, path, DELTA)) == slices - 3
+    # replaying an early slice as a new write changes nothing
+    again = sinks.apply_status_changes(changes.where(changes.message_seq < bounds), path)
+    assert {tuple(r) for r in again.collect()} == expected
