@@ -101,3 +101,23 @@ def top_alerting_patients(alerts: DataFrame, n: int = 10) -> DataFrame:
     return (top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("alerts"), F.asc("patient_id")))
                            .cast("int"))
             .select("rank", "patient_id", "alerts", "incidents", "trend_alerts"))
+
+
+def alert_timeline(alerts: DataFrame, block_seconds: int = 3600) -> DataFrame:
+    """Each patient's alerts in order, with the gap to the previous alert.
+
+    Ordered by ``(detected_at, seq, rule, kind)``. The previous alert is
+    carried with the time-blocked scan, so a patient with a very large share
+    of all alerts is still split over many tasks.
+    """
+    from carewatch.operators.scan import Carry, ordered_scan
+
+    rows = alerts.select("patient_id", "alert_id", "kind", "rule", "severity", "priority", "detected_at", "seq",
+                         F.unix_micros("detected_at").alias("t_us"))
+    block = F.floor(F.col("t_us") / F.lit(block_seconds * 1_000_000))
+    scanned = ordered_scan(rows, ["patient_id"], ["t_us", "seq", "rule", "kind"], block,
+                           [Carry("previous_us", "lag", F.col("t_us")), Carry("previous_rule", "lag", F.col("rule")),
+                            Carry("previous_kind", "lag", F.col("kind"))])
+    return scanned.select("patient_id", "alert_id", "kind", "rule", "severity", "priority", "detected_at", "seq",
+                          "previous_rule", "previous_kind",
+                          ((F.col("t_us") - F.col("previous_us")) / 1e6).alias("seconds_since_previous"))

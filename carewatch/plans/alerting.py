@@ -98,3 +98,9 @@ def zone_alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("incidents", F.lit(0)).alias("incidents"),
                     F.coalesce("trend_alerts", F.lit(0)).alias("trend_alerts"),
                     (F.coalesce("alerts", F.lit(0)) * 1000.0 / F.col("readings")).alias("alerts_per_1000")))
+
+
+def alert_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient, every alert in order with the time since the previous one,
+    for reviewing alert fatigue."""
+    return A.alert_timeline(alerts_from_readings(inputs.shared_readings(spark, data_dir)))

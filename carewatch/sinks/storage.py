@@ -76,16 +76,18 @@ def read_insert_only(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 
 def append_unseen(df: DataFrame, path: str, keys: list[str], write_id: str,
-                  partition_by: list[str] | None = None) -> DataFrame:
+                  partition_by: list[str] | None = None, probe_history: bool = True) -> DataFrame:
     """Append the rows of ``df`` whose ``keys`` are not stored yet; return them.
 
     Stored keys are probed only for the keys present in ``df`` (a semi-join),
     so the stored history is scanned but not shuffled for small writes.
-    Rows of ``df`` must already be unique on ``keys``.
+    Rows of ``df`` must already be unique on ``keys``. A writer whose batches
+    are disjoint by construction (a stream, where a retry reuses its write id
+    and replaces its own rows) can skip the probe with ``probe_history``.
     """
     spark = df.sparkSession
     schema = df.schema
-    if path_exists(spark, path):
+    if probe_history and path_exists(spark, path):
         stored = read_table(spark, path, schema).where(F.col(WRITE_ID) != F.lit(write_id)).select(*keys)
         seen = stored.join(df.select(*keys).distinct(), keys, "left_semi")
         df = df.join(seen, keys, "left_anti")

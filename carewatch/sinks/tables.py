@@ -14,14 +14,14 @@ from carewatch.session import materialize
 from carewatch.sinks import storage
 
 
-def write_channels(routed: DataFrame, path: str, write_id: str) -> DataFrame:
+def write_channels(routed: DataFrame, path: str, write_id: str, probe_history: bool = True) -> DataFrame:
     """Publish routed alerts, one folder per channel (``channel=<name>``).
 
     Messages are keyed by (channel, alert_id); a message already published
     is not written again. Returns the messages this write added.
     """
     return storage.append_unseen(routed.select(*ROUTED_COLUMNS, "alert_id"), path, ["channel", "alert_id"],
-                                 write_id, partition_by=["channel"])
+                                 write_id, partition_by=["channel"], probe_history=probe_history)
 
 
 CHANNEL_SCHEMA = T.StructType([
@@ -35,9 +35,9 @@ def read_channels(spark: SparkSession, path: str) -> DataFrame:
     return storage.read_table(spark, path, CHANNEL_SCHEMA).select(*ROUTED_COLUMNS)
 
 
-def write_keyed(df: DataFrame, path: str, key: str, write_id: str) -> DataFrame:
+def write_keyed(df: DataFrame, path: str, key: str, write_id: str, probe_history: bool = True) -> DataFrame:
     """Insert-only write of rows unique on ``key`` (readings, quarantine)."""
-    return storage.append_unseen(df, path, [key], write_id)
+    return storage.append_unseen(df, path, [key], write_id, probe_history=probe_history)
 
 
 # The archive is hash-bucketed on alert_id (a partition column), so an insert

@@ -68,11 +68,13 @@ def alert_stream(raw: DataFrame, heartbeat_seconds: int = 60, delay: str = ARRIV
 def start_alerting(raw: DataFrame, channels_path: str, quarantine_path: str, checkpoint: str,
                    trigger: dict | None = None, heartbeat_seconds: int = 60) -> list[StreamingQuery]:
     """Start the alerting job: channel messages plus a quarantine of rejects."""
+    # Each alert and each rejected message belongs to exactly one micro-batch,
+    # and a retried batch replaces its own write, so no history probe is needed.
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_channels(batch, channels_path, storage.batch_write_id(batch_id))
+        sinks.write_channels(batch, channels_path, storage.batch_write_id(batch_id), probe_history=False)
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_keyed(batch, quarantine_path, "seq", storage.batch_write_id(batch_id))
+        sinks.write_keyed(batch, quarantine_path, "seq", storage.batch_write_id(batch_id), probe_history=False)
 
     alerts_query = (_writer(alert_stream(raw, heartbeat_seconds), f"{checkpoint}/alerts", trigger, "alerting")
                     .foreachBatch(publish).start())

@@ -61,3 +61,23 @@ def test_route_odd_priorities(spark):
     got = sorted((r.seq, r.channel) for r in A.route_alerts(encoded).collect())
     assert got == [(1, "alert-archive"), (1, "nurse-urgent-alerts"), (2, "alert-archive"), (2, "nurse-warnings"),
                    (3, "alert-archive"), (3, "nurse-warnings")]
+
+
+def test_alert_timeline_matches_sorted_gaps(spark):
+    from collections import defaultdict
+    readings = parse_telemetry(telemetry(spark, READINGS))
+    alerts = alerts_from_readings(readings)
+    rows = alerts.collect()
+    per_patient = defaultdict(list)
+    for r in rows:
+        per_patient[r.patient_id].append(r)
+    expected = {}
+    for items in per_patient.values():
+        items.sort(key=lambda r: (r.detected_at, r.seq, r.rule, r.kind))
+        for prev, cur in zip([None] + items[:-1], items):
+            gap = None if prev is None else (cur.detected_at - prev.detected_at).total_seconds()
+            expected[cur.alert_id] = (gap, prev.rule if prev else None)
+    for block in (1, 3600):
+        got = {r.alert_id: (r.seconds_since_previous, r.previous_rule)
+               for r in A.alert_timeline(alerts, block_seconds=block).collect()}
+        assert got == expected
