@@ -78,7 +78,7 @@ def publication_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.delivery_delays(inputs.alert_messages(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) for the queries that read stored tables directly.
+# Equivalent SQL (DuckDB dialect), used as a test oracle, for the queries that read stored tables directly.
 ARCHIVE_SCAN_SQL = """
 SELECT alert_id, rule, severity, patient_id, location_zone, movement_status, message, telemetry_timestamp,
        detected_at, source_queue, archived_at, raw_payload, parse_error, avg_heart_rate, window_start, window_end

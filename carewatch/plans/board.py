@@ -129,7 +129,7 @@ def board_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-# Reference SQL (DuckDB dialect) for the board queries, over the source tables.
+# Equivalent SQL (DuckDB dialect), used as a test oracle, for the board queries, over the source tables.
 _BOARD_INPUTS_SQL = """
 registry AS (
   SELECT CAST(patient_id AS INTEGER) AS patient_id, patient_name, home_zone, dementia_flag,

@@ -69,7 +69,7 @@ def telemetry_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
                   storage.new_write_id())
 
 
-# Reference SQL (DuckDB dialect) for the queries over the raw log alone.
+# Equivalent SQL (DuckDB dialect), used as a test oracle, for the queries over the raw log alone.
 RAW_LOG_SQL = "SELECT seq, value, ingest_time FROM telemetry_raw"
 PRODUCER_RETRIES_SQL = """
 SELECT value, count(*) AS copies, min(seq) AS first_seq, max(seq) AS last_seq,

@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB over a dataset folder and compares with a DataFrame."""
+"""Runs equivalent SQL in DuckDB over a dataset folder and compares with a DataFrame."""
 
 from __future__ import annotations
 

@@ -30,7 +30,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_query_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_query_matches_equivalent_sql(spark, data_root, folder, query, sql):
     path = f"{data_root}/{folder}"
     ok, detail = same_rows(query(spark, path), path, sql)
     assert ok, detail
