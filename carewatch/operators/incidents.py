@@ -65,9 +65,8 @@ def rule_states(readings: DataFrame, block_seconds: int = BLOCK_SECONDS) -> Data
         carries.append(Carry(f"run_{r}", "sum_before", (~F.col(f"c_{r}")).cast("long")))
     block = F.floor(F.col("t_us") / F.lit(block_seconds * 1_000_000))
     scanned = ordered_scan(flags, ["patient_id"], ["t_us", "seq"], block, carries)
-    return scanned.select("*", *[F.coalesce(F.col(f"p_{r}"), F.lit(False)).alias(f"p_{r}_") for _, _, r in RULES]) \
-        .drop(*[f"p_{r}" for _, _, r in RULES]) \
-        .withColumnsRenamed({f"p_{r}_": f"p_{r}" for _, _, r in RULES})
+    # a patient's first reading has no previous state: every rule was closed
+    return scanned.withColumns({f"p_{r}": F.coalesce(F.col(f"p_{r}"), F.lit(False)) for _, _, r in RULES})
 
 
 def _rule_rows(states: DataFrame) -> DataFrame:
