@@ -132,6 +132,9 @@ def incident_events_detailed(readings: DataFrame, heartbeat_seconds: int = HEART
     hb = heartbeat_rows(rows.where("c"), heartbeat_seconds, block_seconds).withColumn("heartbeat", F.lit(True))
     rows = rows.join(hb, [*incident, "seq"], "left")
 
+    # An escalation is a reading whose rank occurs for the first time in the
+    # incident while no higher rank came before it (a new running maximum);
+    # the first occurrence of each rank comes from the per-incident summary.
     pos = F.struct("t_us", "seq")
     is_open = F.col("c") & ~F.col("p")
     higher_seen = F.lit(False)
