@@ -1,8 +1,9 @@
 """Gap-free global ranking without funnelling all rows through one task.
 
 Rows are range-partitioned on the sort key, each partition numbers its own
-rows, and a tiny per-partition count table (one row per partition) turns
-local positions into global ranks.
+rows, and a tiny per-partition count table (one row per partition, so the
+window over it is bounded by the partition count) turns local positions into
+global ranks.
 """
 
 from __future__ import annotations
@@ -10,13 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carewatch.session import materialize
+
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..n following ``order``, which must be a total order."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    # Written once: the counts and the join below must see the same partition
+    # ids, which two separate evaluations of the range shuffle need not give.
+    local = materialize(ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))),
+                        "ranked")
     counts = local.groupBy("_part").agg(F.max("_local").alias("_n"))
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
