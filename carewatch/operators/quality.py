@@ -11,8 +11,18 @@ BLOCK_SECONDS = 3600
 
 
 def repeated_readings(raw: DataFrame) -> DataFrame:
-    """Raw messages (exact text) that arrived more than once, with their span."""
-    return (raw.where(F.col("value").isNotNull())
+    """Raw messages (exact text) that arrived more than once, with their span.
+
+    Most messages are unique, so grouping by the full text would shuffle
+    nearly the whole log. Candidates are found first by a 64-bit hash and the
+    length of the text (16 bytes per message through the shuffle); only
+    messages whose fingerprint repeats are grouped by their exact text.
+    """
+    messages = raw.where(F.col("value").isNotNull()).withColumns(
+        {"_h": F.xxhash64("value"), "_n": F.length("value")})
+    repeated = (messages.groupBy("_h", "_n").agg(F.count(F.lit(1)).alias("_c"))
+                .where(F.col("_c") >= 2).select("_h", "_n"))
+    return (messages.join(repeated, ["_h", "_n"], "left_semi")
             .groupBy("value")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
                  F.min("ingest_time").alias("first_ingest"), F.max("ingest_time").alias("last_ingest"),
