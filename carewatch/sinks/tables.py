@@ -151,11 +151,18 @@ def read_status(spark: SparkSession, path: str, upto: int | None = None) -> Data
     """Visible status rows: the newest snapshot merged with the deltas after it."""
     if upto is None:
         existing = _versions(spark, path, FULL) + _versions(spark, path, DELTA)
+        if not existing:
+            return visible_status(spark.createDataFrame([], STATUS_CHANGE_SCHEMA))
         upto = max(existing)
     _, parts = _status_parts(spark, path, upto)
     return visible_status(_reduce(parts))
 
 
+STATUS_CHANGE_SCHEMA = T.StructType(
+    [T.StructField("message_seq", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in CHANGE_COLUMNS if c != "message_seq"])
+
+
 def write_pin_set(members: DataFrame, path: str) -> DataFrame:
     """Write the pin set as a new snapshot version; returns it."""
     spark = members.sparkSession
