@@ -76,16 +76,20 @@ def read_archive(spark: SparkSession, path: str, exclude_write_id: str | None =
     return table.select(*ARCHIVE_COLUMNS)
 
 
-def insert_archive(records: DataFrame, path: str, write_id: str) -> DataFrame:
+def insert_archive(records: DataFrame, path: str, write_id: str, write_batch_once: bool = True) -> DataFrame:
     """Insert archive records whose ``alert_id`` is not stored; first delivery wins.
 
     Only the id buckets present in the batch are read (partition pruning);
     the bucket list is at most ``ARCHIVE_BUCKETS`` values. Returns the rows
     added. Stored rows are never changed, and a retry of the same write id
-    replaces its own rows.
+    replaces its own rows. The deduplicated batch is used twice; by default it
+    is written once to the checkpoint folder, while a streaming micro-batch
+    that is already persisted passes ``write_batch_once=False``.
     """
     spark = records.sparkSession
-    first = materialize(dedup_archive(records).withColumn(ID_BUCKET, id_bucket(F.col("alert_id"))), "archive_batch")
+    first = dedup_archive(records).withColumn(ID_BUCKET, id_bucket(F.col("alert_id")))
+    if write_batch_once:
+        first = materialize(first, "archive_batch")
     buckets = [r[0] for r in first.select(ID_BUCKET).distinct().collect()]
     stored = (storage.read_table(spark, path, ARCHIVE_STORED)
               .where(F.col(ID_BUCKET).isin(buckets) & (F.col(storage.WRITE_ID) != F.lit(write_id))))

@@ -108,7 +108,12 @@ def start_archiving(messages: DataFrame, archive_path: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Archive the archive queue continuously; redeliveries add nothing."""
     def archive(batch: DataFrame, batch_id: int) -> None:
-        sinks.insert_archive(archive_records(batch), archive_path, storage.batch_write_id(batch_id))
+        batch.persist()
+        try:
+            sinks.insert_archive(archive_records(batch), archive_path, storage.batch_write_id(batch_id),
+                                 write_batch_once=False)
+        finally:
+            batch.unpersist()
 
     return _writer(messages, checkpoint, trigger, "archiving").foreachBatch(archive).start()
 
