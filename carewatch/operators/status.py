@@ -12,8 +12,6 @@ from carewatch.functions.time import iso_instant
 from carewatch.operators.delivery import OBJECT_TEXT
 
 UPSERT, DELETE, NOOP = "upsert", "delete", "noop"
-FEED_COLUMNS = ["message_seq", "channel", "mode", "patient_key", "rule", "severity", "message", "location_zone",
-                "incident_event_type", "active_incident_count", "detected_at", "published_at"]
 CHANGE_COLUMNS = ["message_seq", "patient_key", "action", "status", "last_rule", "last_message", "location_zone",
                   "updated_at"]
 

@@ -49,8 +49,5 @@ BOARD_COLUMNS = ["patient_id", "patient_name", "status", "last_rule", "last_mess
 STATUS_COLUMNS = ["patient_key", "status", "last_rule", "last_message", "location_zone",
                   "updated_at", "message_seq"]
 
-INCIDENT_EVENT_COLUMNS = ["seq", "patient_id", "rule", "incident_event_type", "severity", "priority",
-                          "detected_at", "opening_seq", "incident_started_at", "incident_key",
-                          "active_incident_count", "incident_id", "alert_id", "message"]
 
 ROUTED_COLUMNS = ["seq", "rule", "kind", "channel", "priority", "payload"]

@@ -102,10 +102,6 @@ def latest_version(spark: SparkSession, path: str) -> int | None:
     return max(versions) if versions else None
 
 
-def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{path.rstrip('/')}/{VERSION}={version}")
-
-
 def write_version(df: DataFrame, path: str, version: int) -> DataFrame:
     """Write a complete snapshot as ``version`` (replacing a failed attempt of it)."""
     target = f"{path.rstrip('/')}/{VERSION}={version}"
