@@ -41,8 +41,8 @@ def zone_key(zone: Column) -> Column:
 
 
 def rule_flags(readings: DataFrame) -> DataFrame:
-    """Per reading: arrival micros, each rule's active flag (after recovery),
-    severity and condition text, and the reading's incident-key zone."""
+    """Per reading: arrival micros, and each rule's active flag (after the
+    recovery override) and severity."""
     rec = R.recovered()
     return readings.select(
         "seq", "patient_id", "ingest_time", F.unix_micros("ingest_time").alias("t_us"), *_READING_FIELDS,
@@ -50,11 +50,14 @@ def rule_flags(readings: DataFrame) -> DataFrame:
         (R.oxygen_condition() & ~rec).alias("c_o"), R.oxygen_severity().alias("sev_o"),
         (R.geofence_condition() & ~rec).alias("c_g"), R.geofence_severity().alias("sev_g"),
         (R.fall_condition() & ~rec).alias("c_f"), R.fall_severity().alias("sev_f"),
-        R.oxygen_message().alias("msg_o"), R.geofence_message().alias("msg_g"), R.fall_message().alias("msg_f"),
-        zone_key(F.col("location_zone")).alias("zone_key"),
     )
 
 
+def condition_texts() -> dict[str, Column]:
+    """Each rule's condition text for a reading, keyed by rule letter."""
+    return {"o": R.oxygen_message(), "g": R.geofence_message(), "f": R.fall_message()}
+
+
 def rule_states(readings: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """Per reading: each rule's state before (``p_*``) and after (``c_*``) it,
     and ``run_*``, the number of earlier readings where the rule was inactive."""
@@ -79,14 +82,18 @@ def _rule_rows(states: DataFrame) -> DataFrame:
     per_rule = F.array(*[
         F.struct(F.lit(order).alias("rule_order"), F.lit(name).alias("rule"),
                  F.col(f"c_{r}").alias("c"), F.col(f"p_{r}").alias("p"), F.col(f"run_{r}").alias("run"),
-                 F.col(f"sev_{r}").alias("severity"), F.col(f"msg_{r}").alias("condition"),
-                 count_after[r].alias("active_incident_count"))
+                 F.col(f"sev_{r}").alias("severity"), count_after[r].alias("active_incident_count"))
         for order, name, r in RULES])
+    texts = condition_texts()
+    # condition texts are formatted here, only for the readings kept
+    condition = (F.when(F.col("rule_order") == 1, texts["o"]).when(F.col("rule_order") == 2, texts["g"])
+                 .otherwise(texts["f"]))
     return (states
             .select("seq", "patient_id", "ingest_time", "t_us", "recovered", *_READING_FIELDS,
                     F.explode(F.filter(per_rule, lambda x: x["c"] | x["p"])).alias("x"))
             .select("*", "x.*").drop("x")
-            .withColumn("rank", S.severity_rank(F.col("severity"))))
+            .withColumn("rank", S.severity_rank(F.col("severity")))
+            .withColumn("condition", condition))
 
 
 def _incident_summaries(rows: DataFrame) -> DataFrame:

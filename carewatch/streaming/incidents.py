@@ -107,7 +107,9 @@ def incident_stream(readings: DataFrame, heartbeat_seconds: int = I.HEARTBEAT_SE
     Emits the same rows as ``incident_events_detailed`` would for the same
     readings, as long as each patient's readings arrive in order.
     """
-    flags = I.rule_flags(readings)
+    texts = I.condition_texts()
+    flags = I.rule_flags(readings).withColumns(
+        {**{f"msg_{r}": texts[r] for r in texts}, "zone_key": I.zone_key(F.col("location_zone"))})
     transitions = flags.groupBy("patient_id").applyInPandasWithState(
         _lifecycle_function(heartbeat_seconds), TRANSITION_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
