@@ -289,3 +289,39 @@ def incident_durations(incident_table: DataFrame) -> DataFrame:
             .select("rule", F.coalesce("opened", F.lit(0)).alias("opened"),
                     F.coalesce("resolved", F.lit(0)).alias("resolved"),
                     F.coalesce("escalated", F.lit(0)).alias("escalated"), "mean_seconds", "max_seconds"))
+
+
+SHIFT_HOURS = 8
+
+
+def ward_shift_report(incident_table: DataFrame, readings: DataFrame, registry: DataFrame,
+                      shift_hours: int = SHIFT_HOURS) -> DataFrame:
+    """Shift handover figures per ward (the patient's registered home zone).
+
+    Shifts are ``shift_hours`` long from midnight UTC. Per ward and shift:
+    incidents open when the shift starts, opened during it, resolved during
+    it, and the longest duration among those resolved in it. An incident
+    still open at the end of input counts as open until the patient's last
+    reading. Each incident is expanded only into the shifts it spans.
+    Patients without a profile are reported under ``Unregistered``.
+    """
+    shift_us = shift_hours * 3600 * 1_000_000
+    last_seen = readings.groupBy("patient_id").agg(F.max("ingest_time").alias("_last"))
+    spans = (incident_table.join(last_seen, "patient_id", "left")
+             .select("patient_id", "started_at", "resolved_at",
+                     F.coalesce("resolved_at", "_last", "started_at").alias("_end")))
+    first_shift = F.floor(F.unix_micros("started_at") / F.lit(shift_us))
+    last_shift = F.floor(F.unix_micros("_end") / F.lit(shift_us))
+    per_shift = spans.select("*", F.explode(F.sequence(first_shift, last_shift)).alias("_shift"))
+    start_us = F.col("_shift") * F.lit(shift_us)
+    duration = (F.unix_micros("resolved_at") - F.unix_micros("started_at")) / 1e6
+    resolved_here = F.floor(F.unix_micros("resolved_at") / F.lit(shift_us)) == F.col("_shift")
+    wards = registry.select("patient_id", F.upper(F.trim(F.col("home_zone"))).alias("ward"))
+    return (per_shift.join(wards, "patient_id", "left")
+            .withColumn("ward", F.coalesce("ward", F.lit("Unregistered")))
+            .groupBy("ward", F.timestamp_micros(start_us).alias("shift_start"))
+            .agg(F.count_if(F.unix_micros("started_at") < start_us).alias("open_at_start"),
+                 F.count_if(F.floor(F.unix_micros("started_at") / F.lit(shift_us)) == F.col("_shift"))
+                 .alias("opened"),
+                 F.count_if(F.coalesce(resolved_here, F.lit(False))).alias("resolved"),
+                 F.max(F.when(resolved_here, duration)).alias("longest_resolved_seconds")))

@@ -94,3 +94,9 @@ def still_open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.incident_durations(incident_table(spark, data_dir))
+
+
+def shift_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ward and 8-hour shift: incidents open at the start, opened, resolved."""
+    readings = inputs.shared_readings(spark, data_dir)
+    return I.ward_shift_report(I.incidents(I.incident_events(readings)), readings, inputs.registry(spark, data_dir))

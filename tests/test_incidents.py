@@ -96,3 +96,29 @@ def test_small_blocks_do_not_change_results(spark, small, sf001):
     _compare_with_model(spark, small, 5)
     _compare_with_model(spark, sf001, 45)
     _compare_with_model(spark, sf001, 300)
+
+
+def test_ward_shift_report(spark):
+    import datetime as dt
+    # made-up incidents: one spanning two shifts, one resolved in its shift, one still open
+    t0 = dt.datetime(2024, 1, 1, 6, 0)
+    table = spark.createDataFrame([
+        (1, "VITALS_OXYGEN_LOW", 1, t0, t0 + dt.timedelta(hours=3)),
+        (1, "FALL_DETECTED", 2, t0 + dt.timedelta(minutes=30), t0 + dt.timedelta(minutes=45)),
+        (2, "GEOFENCE_EXIT_GATE", 3, t0 + dt.timedelta(hours=1), None),
+    ], "patient_id int, rule string, opening_seq long, started_at timestamp, resolved_at timestamp")
+    readings = spark.createDataFrame([(1, t0 + dt.timedelta(hours=3)), (2, t0 + dt.timedelta(hours=20))],
+                                     "patient_id int, ingest_time timestamp")
+    registry = spark.createDataFrame([(1, " room 4")], "patient_id int, home_zone string")
+    rows = {(r.ward, r.shift_start): r for r in I.ward_shift_report(table, readings, registry).collect()}
+    day = dt.datetime(2024, 1, 1)
+
+    def at(hours):
+        return day + dt.timedelta(hours=hours)
+    assert (rows[("ROOM 4", at(0))].opened, rows[("ROOM 4", at(0))].resolved) == (2, 1)
+    assert rows[("ROOM 4", at(0))].longest_resolved_seconds == 900.0
+    assert (rows[("ROOM 4", at(8))].open_at_start, rows[("ROOM 4", at(8))].resolved) == (1, 1)
+    assert rows[("ROOM 4", at(8))].longest_resolved_seconds == 10800.0
+    assert rows[("Unregistered", at(0))].opened == 1
+    assert [rows[("Unregistered", at(h))].open_at_start for h in (8, 16, 24)] == [1, 1, 1]
+    assert len(rows) == 6
