@@ -16,10 +16,12 @@ def spread_scan(df: DataFrame) -> DataFrame:
     so a table stored as one large row group would be parsed by one task.
     Many-file inputs already have enough splits and are left alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access: keep the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def raw_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
