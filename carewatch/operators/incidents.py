@@ -58,7 +58,7 @@ def condition_texts() -> dict[str, Column]:
     return {"o": R.oxygen_message(), "g": R.geofence_message(), "f": R.fall_message()}
 
 
-def rule_states(readings: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+def rule_states(readings: DataFrame, block_seconds: int = BLOCK_SECONDS, readings_stored: bool = False) -> DataFrame:
     """Per reading: each rule's state before (``p_*``) and after (``c_*``) it,
     and ``run_*``, the number of earlier readings where the rule was inactive."""
     flags = rule_flags(readings)
@@ -67,7 +67,7 @@ def rule_states(readings: DataFrame, block_seconds: int = BLOCK_SECONDS) -> Data
         carries.append(Carry(f"p_{r}", "lag", F.col(f"c_{r}")))
         carries.append(Carry(f"run_{r}", "sum_before", (~F.col(f"c_{r}")).cast("long")))
     block = F.floor(F.col("t_us") / F.lit(block_seconds * 1_000_000))
-    scanned = ordered_scan(flags, ["patient_id"], ["t_us", "seq"], block, carries)
+    scanned = ordered_scan(flags, ["patient_id"], ["t_us", "seq"], block, carries, input_is_stored=readings_stored)
     # a patient's first reading has no previous state: every rule was closed
     return scanned.withColumns({f"p_{r}": F.coalesce(F.col(f"p_{r}"), F.lit(False)) for _, _, r in RULES})
 
@@ -125,14 +125,17 @@ def _highest(upto: Column, inclusive: bool) -> Column:
 
 
 def incident_events_detailed(readings: DataFrame, heartbeat_seconds: int = HEARTBEAT_SECONDS,
-                             block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+                             block_seconds: int = BLOCK_SECONDS, readings_stored: bool = False) -> DataFrame:
     """``incident_events`` plus the reading's vitals, zone, movement, dementia
-    flag and device timestamp (for alert payloads), and ordering helpers."""
+    flag and device timestamp (for alert payloads), and ordering helpers.
+
+    Pass ``readings_stored`` when ``readings`` already reads a written table
+    (parsing happens once either way)."""
     incident = ["patient_id", "rule_order", "run"]
     # The rule rows (readings inside or just after an incident) feed the
     # summary aggregation, the join back and the heartbeat fold: write them
     # once so the readings are parsed and scanned once.
-    rows = materialize(_rule_rows(rule_states(readings, block_seconds)), "incident_rows")
+    rows = materialize(_rule_rows(rule_states(readings, block_seconds, readings_stored)), "incident_rows")
     summaries = _incident_summaries(rows)
     rows = rows.join(summaries, incident, "left")
 
@@ -213,7 +216,7 @@ EVENT_COLUMNS = ["seq", "patient_id", "rule", "incident_event_type", "severity",
 
 
 def incident_events(readings: DataFrame, heartbeat_seconds: int = HEARTBEAT_SECONDS,
-                    block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+                    block_seconds: int = BLOCK_SECONDS, readings_stored: bool = False) -> DataFrame:
     """Open, escalate, heartbeat and resolve events from ordered readings.
 
     All events are URGENT and detected at the reading's ``ingest_time``.
@@ -221,7 +224,7 @@ def incident_events(readings: DataFrame, heartbeat_seconds: int = HEARTBEAT_SECO
     the opening; ``active_incident_count`` is the patient's open incidents
     right after this rule's step. Ids are hashes of the defining fields.
     """
-    return incident_events_detailed(readings, heartbeat_seconds, block_seconds).select(*EVENT_COLUMNS)
+    return incident_events_detailed(readings, heartbeat_seconds, block_seconds, readings_stored).select(*EVENT_COLUMNS)
 
 
 def events_of_type(events: DataFrame, event_type: str) -> DataFrame:

@@ -27,15 +27,18 @@ class Carry:
 
 
 def ordered_scan(df: DataFrame, keys: list[str], order: list[str], block: Column,
-                 carries: list[Carry]) -> DataFrame:
+                 carries: list[Carry], input_is_stored: bool = False) -> DataFrame:
     """Add one column per carry, computed over rows of each key in ``order``.
 
     ``block`` must be monotone in ``order`` within a key (for example a time
-    bucket of the ordering timestamp).
+    bucket of the ordering timestamp). The rows feed both the per-block
+    windows and the block summary, so they are written once first, unless
+    ``input_is_stored`` says ``df`` already reads a written table cheaply.
     """
     ordering = F.struct(*[F.col(c) for c in order])
-    # The rows feed both the per-block windows and the block summary.
-    blocked = materialize(df.withColumn("_blk", block), "scan_input")
+    blocked = df.withColumn("_blk", block)
+    if not input_is_stored:
+        blocked = materialize(blocked, "scan_input")
     w = Window.partitionBy(*keys, "_blk").orderBy(*order)
     inside = blocked.withColumn("_pos", F.row_number().over(w))
     summary_aggs = []

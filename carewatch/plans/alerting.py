@@ -17,36 +17,39 @@ from carewatch.sinks import storage, tables as sinks
 
 
 def alerts_from_readings(readings: DataFrame, keep_reading: bool = False,
-                         heartbeat_seconds: int = I.HEARTBEAT_SECONDS) -> DataFrame:
+                         heartbeat_seconds: int = I.HEARTBEAT_SECONDS, readings_stored: bool = False) -> DataFrame:
     """Incident events and trend alerts of the same readings, as one table."""
-    events = I.incident_events_detailed(readings, heartbeat_seconds)
+    events = I.incident_events_detailed(readings, heartbeat_seconds, readings_stored=readings_stored)
     trends = T.heart_rate_alerts(T.heart_rate_windows(readings), keep_reading=True)
     return A.all_alerts(events, trends, keep_reading=keep_reading)
 
 
-def routed_alerts(readings: DataFrame) -> DataFrame:
+def routed_alerts(readings: DataFrame, readings_stored: bool = False) -> DataFrame:
     """Routed channel messages (with ``alert_id``) for the readings."""
-    return A.route_alerts(A.encode_alerts(alerts_from_readings(readings, keep_reading=True)))
+    return A.route_alerts(A.encode_alerts(alerts_from_readings(readings, keep_reading=True,
+                                                               readings_stored=readings_stored)))
 
 
 def alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts_from_readings(inputs.shared_readings(spark, data_dir))
+    return alerts_from_readings(inputs.shared_readings(spark, data_dir), readings_stored=True)
 
 
 def encoded_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.encode_alerts(alerts_from_readings(inputs.shared_readings(spark, data_dir), keep_reading=True)) \
+    return A.encode_alerts(alerts_from_readings(inputs.shared_readings(spark, data_dir), keep_reading=True,
+                                                readings_stored=True)) \
         .select("seq", "rule", "kind", "priority", "payload")
 
 
 def routed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routed_alerts(inputs.shared_readings(spark, data_dir)).select(*ROUTED_COLUMNS)
+    return routed_alerts(inputs.shared_readings(spark, data_dir), readings_stored=True).select(*ROUTED_COLUMNS)
 
 
 def published_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the routed alerts to channel folders twice (the second write adds
     nothing) and return the published messages read back."""
     out = session.job_folder(spark, "channels")
-    messages = session.materialize(routed_alerts(inputs.shared_readings(spark, data_dir)), "routed")
+    messages = session.materialize(routed_alerts(inputs.shared_readings(spark, data_dir), readings_stored=True),
+                                   "routed")
     sinks.write_channels(messages, out, storage.new_write_id())
     sinks.write_channels(messages, out, storage.new_write_id())
     return sinks.read_channels(spark, out)
@@ -68,7 +71,8 @@ def run_alerting(raw: DataFrame, channels_path: str, quarantine_path: str, write
     readings = split.where(F.col("reason").isNull()).select(*READING_COLUMNS)
     rejected = split.where(F.col("reason").isNotNull()).select("seq", "value", "reason", "ingest_time")
     sinks.write_keyed(rejected, quarantine_path, "seq", write_id)
-    return sinks.write_channels(routed_alerts(readings), channels_path, write_id).select(*ROUTED_COLUMNS)
+    return sinks.write_channels(routed_alerts(readings, readings_stored=True), channels_path,
+                                write_id).select(*ROUTED_COLUMNS)
 
 
 def alerting_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +92,7 @@ def zone_alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = inputs.shared_readings(spark, data_dir)
     hour = F.date_trunc("hour", F.col("ingest_time"))
     volume = readings.groupBy(F.col("location_zone"), hour.alias("hour")).agg(F.count(F.lit(1)).alias("readings"))
-    alerts = (alerts_from_readings(readings, keep_reading=True)
+    alerts = (alerts_from_readings(readings, keep_reading=True, readings_stored=True)
               .groupBy("location_zone", F.date_trunc("hour", F.col("detected_at")).alias("hour"))
               .agg(F.count(F.lit(1)).alias("alerts"),
                    F.count_if(F.col("kind") == "INCIDENT_OPEN").alias("incidents"),
@@ -103,4 +107,4 @@ def zone_alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient, every alert in order with the time since the previous one,
     for reviewing alert fatigue."""
-    return A.alert_timeline(alerts_from_readings(inputs.shared_readings(spark, data_dir)))
+    return A.alert_timeline(alerts_from_readings(inputs.shared_readings(spark, data_dir), readings_stored=True))

@@ -89,7 +89,7 @@ def open_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def still_open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = inputs.shared_readings(spark, data_dir)
-    return I.open_incidents(I.incidents(I.incident_events(readings)), readings)
+    return I.open_incidents(I.incidents(I.incident_events(readings, readings_stored=True)), readings)
 
 
 def incident_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +99,5 @@ def incident_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def shift_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ward and 8-hour shift: incidents open at the start, opened, resolved."""
     readings = inputs.shared_readings(spark, data_dir)
-    return I.ward_shift_report(I.incidents(I.incident_events(readings)), readings, inputs.registry(spark, data_dir))
+    return I.ward_shift_report(I.incidents(I.incident_events(readings, readings_stored=True)), readings,
+                               inputs.registry(spark, data_dir))
