@@ -200,15 +200,9 @@ class PairIndexEncoder:
 
         table = character_classes()
         kind = table[:256][body]
-        lead = np.flatnonzero(body >= 0xC0)
-        b = [data[lead + k].astype(np.int32) for k in range(4)]
-        point = np.where(b[0] < 0xE0, (b[0] & 31) << 6 | b[1] & 63,
-                         np.where(b[0] < 0xF0, (b[0] & 15) << 12 | (b[1] & 63) << 6 | b[2] & 63,
-                                  (b[0] & 7) << 18 | (b[1] & 63) << 12 | (b[2] & 63) << 6 | b[3] & 63))
-        kind[lead] = kind[lead + 1] = table[point]
-        for more, least in ((2, 0xE0), (3, 0xF0)):
-            some = b[0] >= least
-            kind[lead[some] + more] = table[point[some]]
+        lead, points, lengths = textblocks.wide_characters(data, len(body))
+        for k in range(4):
+            kind[lead[lengths > k] + k] = table[points[lengths > k]]
 
         first = np.ones(len(body), bool)
         first[1:] = kind[1:] != kind[:-1]

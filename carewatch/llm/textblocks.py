@@ -98,6 +98,17 @@ def word_spans(block: TextBlock, is_word: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(last) + 1 - starts, np.searchsorted(starts, block.offsets)
 
 
+def wide_characters(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Characters beyond ASCII in the first ``size`` bytes: positions, code points and lengths in bytes."""
+    lead = np.flatnonzero(data[:size] >= 0xC0)
+    b = [data[lead + k].astype(np.int32) for k in range(4)]
+    lengths = 2 + (b[0] >= 0xE0) + (b[0] >= 0xF0)
+    low = [x & 63 for x in b]
+    points = np.choose(lengths - 2, [(b[0] & 31) << 6 | low[1], (b[0] & 15) << 12 | low[1] << 6 | low[2],
+                                     (b[0] & 7) << 18 | low[1] << 12 | low[2] << 6 | low[3]])
+    return lead, points, lengths
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finalising steps of MurmurHash3)."""
     values = (values ^ (values >> _SHIFT)) * _MIX_1
