@@ -77,9 +77,9 @@ class PairIndexEncoder:
 
     def __init__(self, definition: bytes):
         parts = json.loads(definition)
-        model, steps = parts["model"], parts["normalizer"].get("normalizers", [])
-        pattern = parts["pre_tokenizer"].get("pretokenizers", [{}])[0].get("pattern", {}).get("Regex")
-        if [s["type"] for s in steps] != NORMALIZERS or pattern != SPLIT_PATTERN or model["end_of_word_suffix"] != SUFFIX:
+        model, steps = parts["model"], (parts["normalizer"] or {}).get("normalizers", [])
+        pattern = (parts["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0].get("pattern", {}).get("Regex")
+        if [s["type"] for s in steps] != NORMALIZERS or pattern != SPLIT_PATTERN or model.get("end_of_word_suffix") != SUFFIX:
             raise ValueError("the tokenizer file's normalizer, split pattern or word ends are not supported")
         vocab = model["vocab"]
         self.specials = {t["content"]: t["id"] for t in parts["added_tokens"]}

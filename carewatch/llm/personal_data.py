@@ -119,7 +119,7 @@ def word_features(block: textblocks.TextBlock) -> tuple[np.ndarray, np.ndarray,
     starts, lengths, rows = textblocks.word_spans(block, _NOT_SPACE)
     shape = _SHAPE[block.data]
     kept = np.ones(block.size, bool)
-    kept[1:] = shape[1:block.size] != shape[:block.size - 1]
+    kept[1:] = shape[1:block.size] != shape[:block.size][:-1]
     kept[starts] = True
     places = np.concatenate([[0], np.cumsum(kept)])
     short = np.concatenate([shape[:block.size][kept], np.zeros(textblocks.PADDING, np.uint8)])
