@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carewatch.llm import textblocks
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-SEGMENT_BYTES = 24 << 20
+SEGMENT_BYTES = 12 << 20
 
 # The pre-tokenizer's pattern and normalizer steps that this encoder carries out.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -214,7 +214,7 @@ class PairIndexEncoder:
         row_ends = np.flatnonzero(kind[starts] == ROW_END)
         words = (kind[starts] != SPACE) & (kind[starts] != ROW_END)
         counts = np.concatenate([[0], np.cumsum(words)[row_ends]])
-        return data, starts[words], (ends - starts)[words], counts
+        return data, starts[words].astype(np.int32), (ends - starts)[words].astype(np.int32), counts
 
     @staticmethod
     def split_contractions(body: np.ndarray, kind: np.ndarray, first: np.ndarray) -> None:
@@ -236,6 +236,7 @@ class PairIndexEncoder:
         """
         parts = [self.split(texts) for texts in blocks]
         codes, _ = pd.factorize(np.concatenate([textblocks.span_hashes(d, s, n) for d, s, n, _ in parts]))
+        codes = codes.astype(np.int32)
         # Codes are numbered by first appearance, so a new highest code marks a new word.
         highest = np.maximum.accumulate(codes)
         new = np.ones(len(codes), bool)

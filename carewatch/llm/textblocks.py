@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 PADDING = 8
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 
