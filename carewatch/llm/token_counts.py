@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +27,20 @@ TOKEN_LIMIT = 2048
 COUNTS = "digest binary, n_tokens long"
 
 
-def normalised(text, definition: bytes):
-    """The text without differences that cannot change its count under this tokenizer.
+_SAME = bytes.maketrans(bytes(range(ord("A"), ord("Z") + 1)), bytes(range(ord("a"), ord("z") + 1)))
 
-    Only a tokenizer that itself lower-cases and reduces white space lets
-    letter case and runs of white space be dropped; null counts as empty.
+
+def content_digest(text: str, folds: bool) -> bytes:
+    """A digest of the text without differences that cannot change its token count.
+
+    If the tokenizer itself ``folds`` letter case and white space, so does the
+    digest. The strings of special tokens are matched as written, so texts that
+    may have one are taken as they are.
     """
-    text = F.coalesce(text, F.lit(""))
-    if _encoded_by_pair_index(definition):
-        # The strings of special tokens are matched as written, so they keep their case.
-        plain = F.regexp_replace(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
-                                 r"[ \t\n\x0B\f\r]+", " ")
-        return F.when(text.contains("<|"), F.concat(F.lit("="), text)).otherwise(plain)
-    return text
+    content = text.encode()
+    if folds and b"<|" not in content:
+        content = b" ".join(content.translate(_SAME).split())
+    return hashlib.blake2b(content, digest_size=16).digest()
 
 
 @functools.lru_cache(maxsize=4)
@@ -48,7 +50,7 @@ def _encoded_by_pair_index(definition: bytes) -> bool:
         return False
     try:
         bpe.PairIndexEncoder(definition)
-    except (ValueError, KeyError, TypeError, AttributeError, IndexError):
+    except ValueError:
         return False
     return True
 
@@ -68,9 +70,20 @@ def _library_counter(definition: bytes) -> Callable[[list[str]], list[int]]:
     return lambda texts: [len(pieces.encode(t)) for t in texts]
 
 
-def count_texts(texts: DataFrame, definition: bytes) -> DataFrame:
-    """n_tokens of each row of (digest, text)."""
-    held = texts.sparkSession.sparkContext.broadcast(definition)
+def digests(docs: DataFrame, folds: bool) -> DataFrame:
+    """doc_id, digest and n_bytes of every text."""
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [content_digest(t or "", folds) for t in batch.column("text").to_pylist()]
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary()), sizes], ["doc_id", "digest", "n_bytes"])
+
+    return docs.mapInArrow(digested, "doc_id long, digest binary, n_bytes long")
+
+
+def count_texts(docs: DataFrame, definition: bytes) -> DataFrame:
+    """digest and n_tokens of every text."""
+    held = docs.sparkSession.sparkContext.broadcast(definition)
     indexed = _encoded_by_pair_index(definition)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,10 +92,11 @@ def count_texts(texts: DataFrame, definition: bytes) -> DataFrame:
         for segment in bpe.segments(batches, "text"):
             blocks = [block for _, block in segment]
             counts = encoder.count_texts(blocks) if indexed else map(library, blocks)
-            for (rows, _), found in zip(segment, counts, strict=True):
-                yield pa.RecordBatch.from_arrays([rows.column("digest"), pa.array(np.asarray(found, np.int64))], ["digest", "n_tokens"])
+            for block, found in zip(blocks, counts, strict=True):
+                own = pa.array([content_digest(t, indexed) for t in block], pa.binary())
+                yield pa.RecordBatch.from_arrays([own, pa.array(np.asarray(found, np.int64))], ["digest", "n_tokens"])
 
-    return texts.select("digest", "text").mapInArrow(count, COUNTS)
+    return docs.select("text").mapInArrow(count, COUNTS)
 
 
 def read_cache(spark: SparkSession, path: str) -> DataFrame:
@@ -110,19 +124,21 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str, limit: int = TOKEN
     spark = docs.sparkSession
     definition = bpe.read_definition(tokenizer)
     folder = f"{cache.rstrip('/')}/tokenizer={hashlib.sha256(definition).hexdigest()}"
-    texts = docs.select(docs[id_column].alias("doc_id"), F.coalesce(docs[text_column], F.lit("")).alias("text"))
-    texts = texts.withColumn("digest", F.unhex(F.sha2(normalised(F.col("text"), definition), 256)))
-    keyed = session.materialize(texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")), "digests")
+    texts = docs.select(docs[id_column].alias("doc_id"), docs[text_column].alias("text"))
+    keyed = session.materialize(digests(texts, _encoded_by_pair_index(definition)), "digests")
 
     # One row stands for all copies of a text, so a text copied very often never gathers in one task.
     missing = (keyed.groupBy("digest").agg(F.min("doc_id").alias("one"))
-               .join(read_cache(spark, folder), "digest", "left_anti"))
-    missing = session.materialize(missing.withColumnRenamed("digest", "wanted"), "missing")
-    found = texts.join(missing, (F.col("digest") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("one")), "left_semi")
-    count_texts(found, definition).write.mode("append").parquet(folder)
-
-    return (keyed.join(read_cache(spark, folder), "digest")
-            .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
+               .join(read_cache(spark, folder), "digest", "left_anti").select("one").distinct())
+    missing = session.materialize(missing, "missing")
+    if not missing.isEmpty():
+        # Only ids are hashed on the right, so the texts need no sorting.
+        found = texts.join(missing.hint("shuffle_hash"), texts["doc_id"].eqNullSafe(missing["one"]), "left_semi")
+        count_texts(found, definition).write.mode("append").parquet(folder)
+
+    # Stored before the join: only then can Spark split the rows of a digest that very many documents share.
+    counts = session.materialize(read_cache(spark, folder), "counts")
+    return keyed.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
