@@ -6,6 +6,9 @@ all segment values up to a radius, which proves that every code within a
 certain distance has been seen, and the radius grows until the last wanted
 neighbour of each query lies within that distance. No query is compared with
 all codes.
+
+All tables here grow with the codes and compress far below their size in
+memory, so their joins are sorted rather than broadcast.
 """
 
 from __future__ import annotations
@@ -81,10 +84,10 @@ def nearest(codes: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) -> Da
 
     done, best, radius = [], None, 0
     while wanted and not asking.isEmpty():
-        found = (probes(asking, radius).join(index, ["segment", "value"]).select("query", "code", "ids")
+        found = (probes(asking, radius).join(index.hint("merge"), ["segment", "value"]).select("query", "code", "ids")
                  .withColumn("distance", F.bit_count(F.col("query").bitwiseXOR(F.col("code")))))
         if best is not None:
-            found = found.unionByName(best.join(asking, "query", "left_semi"))
+            found = found.unionByName(best.hint("merge").join(asking.hint("merge"), "query", "left_semi"))
         found = found.distinct()
         # Codes nearer than the one that brings the wanted number of ids, and all at its distance, stay.
         nearer = Window.partitionBy("query").orderBy("distance").rangeBetween(Window.unboundedPreceding, -1)
@@ -95,8 +98,8 @@ def nearest(codes: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) -> Da
         settled = (best.groupBy("query").agg(F.sum("ids").alias("ids"), F.max("distance").alias("last"))
                    .where((F.col("ids") >= wanted) & (F.col("last") <= covered)).select("query"))
         settled = session.materialize(settled, "settled")
-        done.append(best.join(settled, "query", "left_semi"))
-        asking = session.materialize(asking.join(settled, "query", "left_anti"), "queries")
+        done.append(best.join(settled.hint("merge"), "query", "left_semi"))
+        asking = session.materialize(asking.join(settled.hint("merge"), "query", "left_anti"), "queries")
         radius += 1
 
     if not done:
@@ -105,10 +108,10 @@ def nearest(codes: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) -> Da
     for more in done[1:]:
         near = near.unionByName(more)
     ranked = Window.partitionBy("query").orderBy("distance", "vec_id")
-    near = (near.join(holders, "code").withColumn("place", F.row_number().over(ranked))
+    near = (near.join(holders.hint("merge"), "code").withColumn("place", F.row_number().over(ranked))
             .where(F.col("place") <= count + 1).select("query", "distance", "vec_id"))
     own = Window.partitionBy("query_id").orderBy("distance", "vec_id")
-    return (queries.select(F.col("vec_id").alias("query_id"), F.col("code").alias("query")).join(near, "query")
+    return (queries.select(F.col("vec_id").alias("query_id"), F.col("code").alias("query")).join(near.hint("merge"), "query")
             .where(F.col("vec_id") != F.col("query_id")).withColumn("rank", F.row_number().over(own))
             .where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "distance"))
 
