@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-JSON_INTEGER = r"^-?[0-9]+$"
-JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_INTEGER = r"^-?[0-9]+\z"
+JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def parse(text: Column) -> Column:
@@ -22,6 +22,11 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def parse_whole(text: Column) -> Column:
+    """VARIANT of ``text`` if it is one JSON value with nothing after it; else NULL."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.variant_get(listed, "$[1]", "variant").isNull(), F.variant_get(listed, "$[0]", "variant"))
+
 
 def field(doc: Column, name: str) -> Column:
     """The field as VARIANT; SQL NULL when absent, a variant null when JSON null."""
@@ -29,8 +34,17 @@ def field(doc: Column, name: str) -> Column:
 
 
 def raw(doc: Column, name: str) -> Column:
-    """The field's JSON text (``"a"``, ``12``, ``true``, ``null``...); NULL when absent."""
-    return F.to_json(field(doc, name))
+    """The field's JSON text (``"a"``, ``12``, ``true``, ``null``...); NULL when absent.
+
+    A decimal keeps a decimal point, so that ``12.0`` differs from ``12``.
+    """
+    value = F.to_json(field(doc, name))
+    return F.when(_whole_decimal(doc, name), F.concat(value, F.lit(".0"))).otherwise(value)
+
+
+def _whole_decimal(doc: Column, name: str) -> Column:
+    return (F.schema_of_variant(field(doc, name)).startswith("DECIMAL")
+            & F.to_json(field(doc, name)).rlike(JSON_INTEGER))
 
 
 def present(doc: Column, name: str) -> Column:
@@ -55,7 +69,8 @@ def text(doc: Column, name: str) -> Column:
 
     NULL when the key is absent or JSON null.
     """
-    return F.when(~is_null(doc, name), F.variant_get(doc, f"$.{name}", "string"))
+    return (F.when(is_null(doc, name), F.lit(None).cast("string")).when(_whole_decimal(doc, name), raw(doc, name))
+            .otherwise(F.variant_get(doc, f"$.{name}", "string")))
 
 
 def truncate_to_int(number_text: Column) -> Column:

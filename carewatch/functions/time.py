@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # ISO-8601 date-time with a date, 'T' or a single space, a time to whole
 # seconds, an optional fraction and an optional 'Z' or numeric offset.
 ISO_DATE_TIME = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})"
-                 r"(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$")
+                 r"(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z")
 
 
 def iso_instant(ts: Column) -> Column:

@@ -306,7 +306,8 @@ def ward_shift_report(incident_table: DataFrame, readings: DataFrame, registry:
     it, and the longest duration among those resolved in it. An incident
     still open at the end of input counts as open until the patient's last
     reading. Each incident is expanded only into the shifts it spans.
-    Patients without a profile are reported under ``Unregistered``.
+    Patients without a profile are reported under ``Unregistered``, and those
+    whose profile names no zone under ``No home zone``.
     """
     shift_us = shift_hours * 3600 * 1_000_000
     last_seen = readings.groupBy("patient_id").agg(F.max("ingest_time").alias("_last"))
@@ -319,7 +320,7 @@ def ward_shift_report(incident_table: DataFrame, readings: DataFrame, registry:
     start_us = F.col("_shift") * F.lit(shift_us)
     duration = (F.unix_micros("resolved_at") - F.unix_micros("started_at")) / 1e6
     resolved_here = F.floor(F.unix_micros("resolved_at") / F.lit(shift_us)) == F.col("_shift")
-    wards = registry.select("patient_id", F.upper(F.trim(F.col("home_zone"))).alias("ward"))
+    wards = registry.select("patient_id", F.coalesce(F.upper(F.trim("home_zone")), F.lit("No home zone")).alias("ward"))
     return (per_shift.join(wards, "patient_id", "left")
             .withColumn("ward", F.coalesce("ward", F.lit("Unregistered")))
             .groupBy("ward", F.timestamp_micros(start_us).alias("shift_start"))

@@ -108,15 +108,20 @@ def device_time(readings: DataFrame) -> Column:
     return parse_iso(F.col("telemetry_timestamp"))
 
 
-def telemetry_clock(readings: DataFrame) -> DataFrame:
-    """Device time (NULL if unusable), event time and arrival lag per reading.
+def telemetry_clock(raw: DataFrame) -> DataFrame:
+    """Device time, event time and arrival lag of each accepted raw message.
+
+    ``device_time`` is NULL if the message has no timestamp or an unusable one;
+    a reading's ``telemetry_timestamp`` cannot tell, as it then holds the arrival time.
 
     ``event_time`` is the device time, falling back to ``ingest_time``;
     ``lag_seconds`` is ``ingest_time - event_time`` (negative when the device
     clock runs ahead).
     """
-    return (readings
-            .select("seq", "patient_id", device_time(readings).alias("device_time"), "ingest_time")
+    sent = parse_iso(F.when(F.col("timestamp__json") != "null", F.col("timestamp__text")))
+    patient = J.coerce_int(F.col("patient_id__json"), F.col("patient_id__text"))
+    return (_keep(_with_doc(raw), True, ["seq", "patient_id", "device_time", "ingest_time"],
+                  [F.col("seq"), patient.alias("patient_id"), sent.alias("device_time"), F.col("ingest_time")])
             .withColumn("event_time", F.coalesce("device_time", "ingest_time"))
             .withColumn("lag_seconds", seconds_between(F.col("ingest_time"), F.col("event_time")))
             .select("seq", "patient_id", "device_time", "event_time", "ingest_time", "lag_seconds"))

@@ -26,11 +26,11 @@ def station_mode(channel: F.Column, mode: str | None = None) -> F.Column:
 def station_feed(messages: DataFrame, mode: str | None = None, archive_channel: str = S.ARCHIVE_CHANNEL) -> DataFrame:
     """Decoded nurse-queue alerts with the station's defaults.
 
-    Deliveries whose payload is not a JSON object are dropped. Absent or null
+    Deliveries whose payload is not one JSON object, with nothing after it, are dropped. Absent or null
     keys take defaults; present values are kept as text (numbers in JSON form).
     """
     rows = messages.where((F.col("channel") != archive_channel) & F.col("payload").rlike(OBJECT_TEXT))
-    with_doc = rows.select("message_seq", "channel", "published_at", J.parse(F.col("payload")).alias("_doc")) \
+    with_doc = rows.select("message_seq", "channel", "published_at", J.parse_whole(F.col("payload")).alias("_doc")) \
         .where(F.col("_doc").isNotNull())
     d = F.col("_doc")
     return with_doc.select(

@@ -45,13 +45,11 @@ def routed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the routed alerts to channel folders twice (the second write adds
-    nothing) and return the published messages read back."""
+    """Write the routed alerts to channel folders and return the published messages read back."""
     out = session.job_folder(spark, "channels")
     messages = session.materialize(routed_alerts(inputs.shared_readings(spark, data_dir), readings_stored=True),
                                    "routed")
     sinks.write_channels(messages, out, storage.new_write_id())
-    sinks.write_channels(messages, out, storage.new_write_id())
     return sinks.read_channels(spark, out)
 
 
@@ -87,7 +85,8 @@ def zone_alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Finds areas of the home with unusual alert rates. Both sides are reduced
     to one row per (zone, hour) before they are joined, so the join is small
-    however many readings there are.
+    however many readings there are. A trend alert counts in the hour in which
+    its window ends; without readings in that hour its rate is null.
     """
     readings = inputs.shared_readings(spark, data_dir)
     hour = F.date_trunc("hour", F.col("ingest_time"))
@@ -97,8 +96,8 @@ def zone_alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("alerts"),
                    F.count_if(F.col("kind") == "INCIDENT_OPEN").alias("incidents"),
                    F.count_if(F.col("kind") == A.TREND_KIND).alias("trend_alerts")))
-    return (volume.join(alerts, ["location_zone", "hour"], "left")
-            .select("location_zone", "hour", "readings", F.coalesce("alerts", F.lit(0)).alias("alerts"),
+    return (volume.join(alerts, ["location_zone", "hour"], "full")
+            .select("location_zone", "hour", F.coalesce("readings", F.lit(0)).alias("readings"), F.coalesce("alerts", F.lit(0)).alias("alerts"),
                     F.coalesce("incidents", F.lit(0)).alias("incidents"),
                     F.coalesce("trend_alerts", F.lit(0)).alias("trend_alerts"),
                     (F.coalesce("alerts", F.lit(0)) * 1000.0 / F.col("readings")).alias("alerts_per_1000")))

@@ -32,11 +32,9 @@ def run_status(messages: DataFrame, status_path: str, version: int | None = None
 
 
 def status_after_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status table after applying all changes, then replaying them once more."""
+    """Status table after applying all changes."""
     path = f"{session.job_folder(spark, 'status')}/status"
-    messages = inputs.alert_messages(spark, data_dir)
-    run_status(messages, path)
-    return run_status(messages, path).select(*STATUS_COLUMNS)
+    return run_status(inputs.alert_messages(spark, data_dir), path).select(*STATUS_COLUMNS)
 
 
 def status_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +60,9 @@ def pinned_by_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pin_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply pin requests to the stored set, write the new set (twice: same result)."""
+    """Apply pin requests to the stored set, write the new set."""
     path = f"{session.job_folder(spark, 'pins')}/pin_set"
     new_set = P.apply_pin_commands(inputs.pin_members(spark, data_dir), inputs.pin_commands(spark, data_dir))
-    sinks.write_pin_set(new_set, path)
     return sinks.write_pin_set(new_set, path)
 
 
@@ -124,9 +121,19 @@ def board_view(registry: DataFrame, status: DataFrame, pins: DataFrame) -> tuple
     return B.board_sections(B.order_board(whole)), B.board_summary(whole)
 
 
+def deliver_board(registry: DataFrame, status: DataFrame, pins: DataFrame, path: str) -> None:
+    """Write the board's rows to ``<path>/rows`` and its headline counts to ``<path>/counts``."""
+    rows, _ = board_view(registry, status, pins)
+    rows.write.parquet(f"{path}/rows")
+    # Counted from the rows just written, so both outputs always agree.
+    B.board_summary(registry.sparkSession.read.parquet(f"{path}/rows")).write.parquet(f"{path}/counts")
+
+
 def board_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _counts = board_view(*board_inputs(spark, data_dir))
-    return rows
+    """Deliver the whole board with its counts; returns the rows."""
+    path = session.job_folder(spark, "board")
+    deliver_board(*board_inputs(spark, data_dir), path)
+    return spark.read.parquet(f"{path}/rows")
 
 
 # Equivalent SQL (DuckDB dialect), used as a test oracle, for the board queries, over the source tables.
@@ -226,14 +233,13 @@ def live_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Status rows come from the nurse-queue deliveries (latest status per
     patient, tombstones applied) instead of a stored key-value scan, and the
-    pin set from the pin request log; patients whose key is not a 32-bit id
-    are left out, as the board keys rows by integer id.
+    pin set from the pin request log. Keys that name the same 32-bit id, such
+    as 7 and 007, are one patient; other keys are left out.
     """
-    status = (current_status(spark, data_dir)
-              .withColumn("patient_id", F.when(F.col("patient_key").rlike(r"^[+-]?[0-9]+$"),
-                                               F.col("patient_key").try_cast("int")))
-              .where(F.col("patient_id").isNotNull())
-              .select("patient_id", "status", "last_rule", "last_message", "location_zone", "updated_at"))
+    changes = nurse_status_changes(spark, data_dir).withColumn(
+        "patient_key", F.when(F.col("patient_key").rlike(r"^[0-9]+\z"), F.col("patient_key").try_cast("int").cast("string")))
+    status = (ST.latest_status(changes.where(F.col("patient_key").isNotNull()))
+              .select(F.col("patient_key").cast("int").alias("patient_id"), "status", "last_rule", "last_message", "location_zone", "updated_at"))
     pins = (P.pinned_patients(inputs.pin_commands(spark, data_dir))
             .select(F.col("patient_id").try_cast("int").alias("patient_id")).where(F.col("patient_id").isNotNull()))
     return B.order_board(B.status_board(inputs.registry(spark, data_dir), status, pins))

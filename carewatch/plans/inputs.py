@@ -39,7 +39,7 @@ def shared_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clocked_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return telemetry_clock(readings(spark, data_dir))
+    return telemetry_clock(raw_telemetry(spark, data_dir))
 
 
 def alert_messages(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,13 +47,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage all
-    executors share. Only when it is unset (a local session, as in tests) a
-    fresh local folder is created and registered.
+    executors share; it is an error if it is unset. Only a local session, as in
+    tests, then gets a fresh local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="carewatch-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
@@ -64,8 +65,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job_name: str) -> str:
     """A new, empty folder under the checkpoint root for one run of a job."""
     path = f"{checkpoint_root(spark)}/{job_name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 

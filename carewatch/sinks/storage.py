@@ -51,6 +51,14 @@ def subfolder_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return values
 
 
+def finished_versions(spark: SparkSession, path: str, column: str) -> list[int]:
+    """Numbers of the ``<column>=<n>`` folders whose write has finished, ascending."""
+    fs, _ = _fs(spark, path)
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return sorted(int(v) for v in subfolder_values(spark, path, column)
+                  if v.isdigit() and fs.exists(done(f"{path.rstrip('/')}/{column}={v}/_SUCCESS")))
+
+
 def new_write_id() -> str:
     return "w" + uuid.uuid4().hex
 
@@ -98,7 +106,7 @@ def append_unseen(df: DataFrame, path: str, keys: list[str], write_id: str,
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
-    versions = [int(v) for v in subfolder_values(spark, path, VERSION) if v.isdigit()]
+    versions = finished_versions(spark, path, VERSION)
     return max(versions) if versions else None
 
 

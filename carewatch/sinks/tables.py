@@ -107,7 +107,7 @@ COMPACT_EVERY = 10
 
 
 def _versions(spark: SparkSession, path: str, family: str) -> list[int]:
-    return sorted(int(v) for v in storage.subfolder_values(spark, path, family) if v.isdigit())
+    return storage.finished_versions(spark, path, family)
 
 
 def _status_parts(spark: SparkSession, path: str, upto: int) -> tuple[int | None, list[DataFrame]]:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-STATUS_KEY = r"^patient_([0-9]+)_status$"
-INT_MEMBER = r"^[+-]?[0-9]+$"
+STATUS_KEY = r"^patient_([0-9]+)_status\z"
+INT_MEMBER = r"^[+-]?[0-9]+\z"
 STATUS_FIELDS = ["status", "last_rule", "last_message", "location_zone", "updated_at"]
 
 

@@ -48,7 +48,7 @@ def test_trend_windows_and_alerts(spark, data_root):
 def test_out_of_order(spark, data_root):
     for name in FOLDERS:
         folder = f"{data_root}/{name}"
-        clocked = telemetry_clock(parse_telemetry(tables.load(spark, folder, "telemetry_raw")))
+        clocked = telemetry_clock(tables.load(spark, folder, "telemetry_raw"))
         rows = clocked.where("device_time is not null").withColumn("t_us", F.unix_micros("ingest_time")) \
             .withColumn("d_us", F.unix_micros("device_time")).collect()
         by_patient = defaultdict(list)

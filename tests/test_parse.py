@@ -73,7 +73,7 @@ def test_device_clock(spark):
     stamps = ["2026-03-02T00:00:16.396Z", "2026-03-02T01:00:00+01:00", "2026-03-02 00:20:47",
               "2026-03-02T00", "1772411690705", "2026-03-02T00:00:00.1234567+0000", "2026-13-02T00:00:00Z"]
     values = [with_field("timestamp", json.dumps(s) if not s.isdigit() else s) for s in stamps]
-    rows = {r.seq: r for r in telemetry_clock(parse_telemetry(raw_rows(spark, values))).collect()}
+    rows = {r.seq: r for r in telemetry_clock(raw_rows(spark, values)).collect()}
     iso = {k: (v.device_time.isoformat() if v.device_time else None) for k, v in rows.items()}
     assert iso[1] == "2026-03-02T00:00:16.396000"
     assert iso[2] == "2026-03-02T00:00:00"
