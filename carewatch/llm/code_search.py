@@ -1,23 +1,22 @@
 """Exact nearest neighbours of binary codes by Hamming distance.
 
-Codes are cut into segments, each with an index of its values. Two codes that
-differ in few bits differ in even fewer within some segment. A search probes
-all segment values up to a radius, which proves that every code within a
-certain distance has been seen, and the radius grows until the last wanted
-neighbour of each query lies within that distance. No query is compared with
-all codes.
-
-All tables here grow with the codes and compress far below their size in
-memory, so their joins are sorted rather than broadcast.
+Codes are dealt into blocks of bounded size, and each block gets an index for
+every segment of the codes. Two codes that differ in few bits differ in even
+fewer within some segment. A search probes the segment values near its own,
+which proves that every code within a certain distance has been seen, and its
+radius grows, a segment at a time, until the last wanted neighbour lies within
+that distance. The nearest codes of all blocks then compete for each query.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from functools import cache
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +24,14 @@ from carewatch import session
 
 BITS = 64
 SEGMENTS = 4
+WIDTH = BITS // SEGMENTS
 NEIGHBOURS = 10
 QUERY_STEP = 50
 
+# Codes and queries that one task holds at a time.
+BLOCK_CODES = 1 << 20
+BLOCK_QUERIES = 1 << 14
+
 
 def sign_codes(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """vec_id and a 64-bit code with a bit for each of the first 64 components above 0.
@@ -42,78 +46,103 @@ def sign_codes(vectors: DataFrame, id_column: str = "vec_id", vector_column: str
         F.col(id_column).alias("vec_id"), code.alias("code"))
 
 
-def segment_value(code, segment):
-    width = BITS // SEGMENTS
-    return F.call_function("shiftrightunsigned", code, segment * width).bitwiseAND((1 << width) - 1)
-
-
-def probes(queries: DataFrame, radius: int) -> DataFrame:
-    """For each query code, every segment value that differs from its own in ``radius`` bits."""
-    width = BITS // SEGMENTS
-    flips = np.array([sum(1 << b for b in bits) for bits in combinations(range(width), radius)], np.int64)
-
-    def probed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for code in batch.column("query").to_pylist():
-                own = np.array([code >> width * s & (1 << width) - 1 for s in range(SEGMENTS)], np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(SEGMENTS * len(flips), code)), pa.array(np.repeat(np.arange(SEGMENTS, dtype=np.int32), len(flips))),
-                     pa.array((own[:, None] ^ flips).ravel())], ["query", "segment", "value"])
-
-    return queries.select("query").mapInArrow(probed, "query long, segment int, value long")
-
-
-def nearest(codes: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
+class SegmentIndex:
+    """Codes of one block, found by the value of any of their segments."""
+
+    def __init__(self, codes: np.ndarray):
+        self.codes = codes
+        values = self.segments(codes)
+        self.rows = [np.argsort(v, kind="stable") for v in values]
+        self.starts = [np.concatenate([[0], np.cumsum(np.bincount(v, minlength=1 << WIDTH))]) for v in values]
+
+    @staticmethod
+    def segments(codes):
+        return [(codes >> np.uint64(WIDTH * s) & np.uint64((1 << WIDTH) - 1)).astype(np.int64) for s in range(SEGMENTS)]
+
+    def holding(self, segment: int, values: np.ndarray) -> np.ndarray:
+        """Rows of the codes with one of these values in a segment."""
+        start, end = self.starts[segment][values], self.starts[segment][values + 1]
+        sizes = end - start
+        places = np.repeat(start - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return self.rows[segment][places]
+
+    def nearest(self, query: np.uint64, wanted: int, first_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and distances of the ``wanted`` codes nearest to the query; equal distances by first id."""
+        own = [int(v[0]) for v in self.segments(np.array([query]))]
+        best, far = np.empty(0, np.int64), np.empty(0, np.int64)
+        for radius in range(WIDTH + 1):
+            for segment in range(SEGMENTS):
+                rows = self.holding(segment, own[segment] ^ flips(radius))
+                distances = np.bitwise_count(self.codes[rows] ^ query).astype(np.int64)
+                if len(best) == wanted:
+                    near = distances <= far[-1]
+                    rows, distances = rows[near], distances[near]
+                rows, first = np.unique(np.concatenate([best, rows]), return_index=True)
+                distances = np.concatenate([far, distances])[first]
+                order = np.lexsort((first_ids[rows], distances))[:wanted]
+                best, far = rows[order], distances[order]
+                # A code not seen yet differs in over ``radius`` bits of each segment probed, and in ``radius`` of the others.
+                if len(best) == min(wanted, len(self.codes)) and far[-1] <= SEGMENTS * radius + segment:
+                    return best, far
+        return best, far
+
+
+@cache
+def flips(radius: int) -> np.ndarray:
+    """All segment values with ``radius`` bits set."""
+    return np.array([sum(1 << b for b in bits) for bits in combinations(range(WIDTH), radius)], np.int64)
+
+
+def search_blocks(holders: DataFrame, asked: DataFrame, wanted: int, block_codes: int, block_queries: int) -> DataFrame:
+    """The ``wanted`` nearest codes within each block of codes, for every query: query, distance, ids.
+
+    Holders have distinct codes and their ids in order; asked has distinct queries.
+    """
+    blocks, parts = (max(1, math.ceil(t.count() / most)) for t, most in ((holders, block_codes), (asked, block_queries)))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    dealt = lambda column, count: F.pmod(F.xxhash64(column), F.lit(count)).cast("int")
+    codes = holders.withColumn("block", dealt("code", blocks)).withColumn("part", every(parts))
+    queries = asked.withColumn("part", dealt("query", parts)).withColumn("block", every(blocks))
+
+    def search(held: pa.Table, asking: pa.Table) -> pa.Table:
+        index = SegmentIndex(held["code"].to_numpy().astype(np.uint64))
+        first_ids = pc.list_element(held["ids"], 0).to_numpy()
+        found = [index.nearest(q, wanted, first_ids) if held.num_rows else (np.empty(0, np.int64),) * 2
+                 for q in asking["query"].to_numpy().astype(np.uint64)]
+        counts = [len(rows) for rows, _ in found]
+        rows, distances = (np.concatenate([f[k] for f in found] or [np.empty(0, np.int64)]) for k in (0, 1))
+        return pa.table({"query": np.repeat(asking["query"].to_numpy(), counts), "distance": distances.astype(np.int32),
+                         "ids": held["ids"].take(pa.array(rows))})
+
+    return codes.groupBy("block", "part").cogroup(queries.groupBy("block", "part")).applyInArrow(
+        search, "query long, distance int, ids array<long>")
+
+
+def nearest(codes: DataFrame, queries: DataFrame, count: int = NEIGHBOURS, block_codes: int = BLOCK_CODES,
+            block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """The ``count`` nearest other codes of every query: query_id, rank, vec_id, distance.
 
     Both tables have vec_id and code. Equal distances are ranked by vec_id, and a
     query is not its own neighbour. With fewer other codes than ``count``, all are
     returned. Repeated rows of an id count once if their codes agree.
     """
-    codes, queries = codes.distinct(), queries.distinct()
-    wanted = min(count + 1, codes.limit(count + 1).count())
+    wanted = count + 1
     # Of the ids that share a code, only the first few can be among the nearest.
     by_code = Window.partitionBy("code").orderBy("vec_id")
-    holders = session.materialize(
-        codes.withColumn("place", F.row_number().over(by_code)).where(F.col("place") <= count + 1).drop("place"), "holders")
-    index = session.materialize(
-        holders.groupBy("code").agg(F.count("*").alias("ids"))
-        .select("code", "ids", F.explode(F.array(*map(F.lit, range(SEGMENTS)))).alias("segment"))
-        .withColumn("value", segment_value(F.col("code"), F.col("segment"))), "index")
-    asking = session.materialize(queries.select(F.col("code").alias("query")).distinct(), "queries")
-
-    done, best, radius = [], None, 0
-    while wanted and not asking.isEmpty():
-        found = (probes(asking, radius).join(index.hint("merge"), ["segment", "value"]).select("query", "code", "ids")
-                 .withColumn("distance", F.bit_count(F.col("query").bitwiseXOR(F.col("code")))))
-        if best is not None:
-            found = found.unionByName(best.hint("merge").join(asking.hint("merge"), "query", "left_semi"))
-        found = found.distinct()
-        # Codes nearer than the one that brings the wanted number of ids, and all at its distance, stay.
-        nearer = Window.partitionBy("query").orderBy("distance").rangeBetween(Window.unboundedPreceding, -1)
-        best = session.materialize(
-            found.withColumn("before", F.coalesce(F.sum("ids").over(nearer), F.lit(0)))
-            .where(F.col("before") < wanted).drop("before"), "best")
-        covered = SEGMENTS * (radius + 1) - 1
-        settled = (best.groupBy("query").agg(F.sum("ids").alias("ids"), F.max("distance").alias("last"))
-                   .where((F.col("ids") >= wanted) & (F.col("last") <= covered)).select("query"))
-        settled = session.materialize(settled, "settled")
-        done.append(best.join(settled.hint("merge"), "query", "left_semi"))
-        asking = session.materialize(asking.join(settled.hint("merge"), "query", "left_anti"), "queries")
-        radius += 1
-
-    if not done:
-        return codes.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, distance int")
-    near = done[0]
-    for more in done[1:]:
-        near = near.unionByName(more)
-    ranked = Window.partitionBy("query").orderBy("distance", "vec_id")
-    near = (near.join(holders.hint("merge"), "code").withColumn("place", F.row_number().over(ranked))
-            .where(F.col("place") <= count + 1).select("query", "distance", "vec_id"))
-    own = Window.partitionBy("query_id").orderBy("distance", "vec_id")
-    return (queries.select(F.col("vec_id").alias("query_id"), F.col("code").alias("query")).join(near.hint("merge"), "query")
-            .where(F.col("vec_id") != F.col("query_id")).withColumn("rank", F.row_number().over(own))
-            .where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "distance"))
+    holders = (codes.select("vec_id", "code").distinct().withColumn("place", F.row_number().over(by_code))
+               .where(F.col("place") <= wanted).groupBy("code").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")))
+    holders = session.materialize(holders, "holders")
+    queries = session.materialize(queries.select(F.col("vec_id").alias("query_id"), F.col("code").alias("query")).distinct(), "queries")
+    asked = queries.select("query").distinct()
+
+    found = search_blocks(holders, asked, wanted, block_codes, block_queries)
+    by_query = Window.partitionBy("query").orderBy("distance", "vec_id")
+    near = (found.select("query", "distance", F.explode("ids").alias("vec_id"))
+            .withColumn("place", F.row_number().over(by_query)).where(F.col("place") <= wanted)
+            .groupBy("query").agg(F.array_sort(F.collect_list(F.struct("distance", "vec_id"))).alias("near")))
+    others = F.slice(F.filter("near", lambda n: n["vec_id"] != F.col("query_id")), 1, count)
+    return (queries.join(near, "query").select("query_id", F.posexplode(others).alias("place", "other"))
+            .select("query_id", (F.col("place") + 1).alias("rank"), "other.vec_id", "other.distance"))
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

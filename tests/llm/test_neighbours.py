@@ -107,11 +107,13 @@ def test_nearest_codes(spark):
     signed = lambda c: c - (1 << 64) if c >> 63 else c
     rows = [(k, signed(c)) for k, c in codes.items()]
     table = spark.createDataFrame([*rows, rows[0]], "vec_id long, code long")
-    found = defaultdict(list)
-    for r in sorted(code_search.nearest(table, table.where("vec_id % 50 = 0"), 7).collect()):
-        found[r.query_id].append((r.distance, r.vec_id))
     asked = [k for k in codes if k % 50 == 0]
-    assert found == {q: sorted(((codes[q] ^ c).bit_count(), k) for k, c in codes.items() if k != q)[:7] for q in asked}
+    expected = {q: sorted(((codes[q] ^ c).bit_count(), k) for k, c in codes.items() if k != q)[:7] for q in asked}
+    for sizes in ({}, {"block_codes": 90, "block_queries": 3}):
+        found = defaultdict(list)
+        for r in sorted(code_search.nearest(table, table.where("vec_id % 50 = 0"), 7, **sizes).collect()):
+            found[r.query_id].append((r.distance, r.vec_id))
+        assert found == expected
 
 
 def test_fewer_codes_than_wanted_and_odd_vectors(spark):
