@@ -17,30 +17,38 @@ _READING = ["heart_rate", "oxygen_level", "location_zone", "movement_status", "d
             "telemetry_timestamp"]
 
 
-def all_alerts(incident_events_detailed: DataFrame, trend_alerts_with_reading: DataFrame,
-               keep_reading: bool = False) -> DataFrame:
-    """Bag union of incident lifecycle events and heart-rate trend alerts.
-
-    ``kind`` is the lifecycle event type or ``TREND``; ``seq`` is the
-    triggering reading (a trend window's last reading). Columns of the other
-    branch are null. With ``keep_reading`` the triggering reading's fields are
-    kept for payload encoding.
-    """
-    inc = incident_events_detailed.select(
+def incident_alerts(events_detailed: DataFrame) -> DataFrame:
+    """Incident lifecycle events as alerts, with the triggering reading's fields."""
+    return events_detailed.select(
         "seq", F.col("incident_event_type").alias("kind"), "rule", "patient_id", "severity", "priority",
         "detected_at", F.lit(None).cast("double").alias("avg_heart_rate"),
         F.lit(None).cast("timestamp").alias("window_start"), F.lit(None).cast("timestamp").alias("window_end"),
         "incident_key", "incident_started_at", "active_incident_count", "alert_id", "incident_id", "message",
         *_READING)
-    trend = trend_alerts_with_reading.select(
+
+
+def trend_alerts(alerts_with_reading: DataFrame) -> DataFrame:
+    """Heart-rate trend alerts as alerts, with the fields of the window's last reading."""
+    return alerts_with_reading.select(
         F.col("last_seq").alias("seq"), F.lit(TREND_KIND).alias("kind"), "rule", "patient_id", "severity",
         "priority", "detected_at", "avg_heart_rate", "window_start", "window_end",
         F.lit(None).cast("string").alias("incident_key"), F.lit(None).cast("timestamp").alias("incident_started_at"),
         F.lit(None).cast("int").alias("active_incident_count"),
         stable_id("trend", F.col("patient_id"), F.col("window_start")).alias("alert_id"),
         F.lit(None).cast("string").alias("incident_id"), "message", *_READING)
+
+
+def all_alerts(incident_events_detailed: DataFrame, trend_alerts_with_reading: DataFrame,
+               keep_reading: bool = False) -> DataFrame:
+    """Bag union of incident lifecycle events and heart-rate trend alerts.
+
+    ``kind`` is the lifecycle event type or ``TREND``; ``seq`` is the
+    triggering reading (a trend window's last reading). Columns of the other
+    branch are null. With ``keep_reading`` the triggering reading's fields are
+    kept for payload encoding.
+    """
     cols = ALERT_COLUMNS + (_READING if keep_reading else [])
-    return inc.unionByName(trend).select(*cols)
+    return incident_alerts(incident_events_detailed).unionByName(trend_alerts(trend_alerts_with_reading)).select(*cols)
 
 
 def alert_payload() -> F.Column:

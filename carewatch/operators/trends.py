@@ -19,33 +19,23 @@ WINDOW = "10 seconds"
 WARN_LOW, WARN_HIGH = 50, 120
 URGENT_LOW, URGENT_HIGH = 45, 130
 
-_LAST_READING_FIELDS = ("heart_rate", "oxygen_level", "location_zone", "movement_status",
+READING_FIELDS = ("heart_rate", "oxygen_level", "location_zone", "movement_status",
                         "dementia_flag", "telemetry_timestamp")
 
 
-def heart_rate_windows(readings: DataFrame, size: str = WINDOW, clock: str = "ingest_time",
-                       accepted: F.Column | None = None) -> DataFrame:
+def heart_rate_windows(readings: DataFrame, size: str = WINDOW, clock: str = "ingest_time") -> DataFrame:
     """Count and unrounded mean heart rate per patient and tumbling window.
 
     The window's last reading, by ``(clock, seq)``, supplies ``last_seq`` and
     the vitals, zone, movement, dementia flag and device timestamp.
-
-    With ``accepted``, rows failing it are carried into the aggregation but
-    not counted. A stream uses this so that every message, rejected ones
-    included, passes its watermark and moves the clock that closes windows
-    (a filter before the watermark would be pushed below it).
     """
-    keep = F.lit(True) if accepted is None else F.coalesce(accepted, F.lit(False))
-    last = F.max_by(F.struct(F.col("seq").alias("last_seq"), *[F.col(c) for c in _LAST_READING_FIELDS]),
-                    F.when(keep, F.struct(F.col(clock), F.col("seq"))))
-    windows = (readings
-               .groupBy("patient_id", F.window(clock, size).alias("w"))
-               .agg(F.count_if(keep).alias("readings"), F.avg(F.when(keep, F.col("heart_rate"))).alias("avg_heart_rate"),
-                    last.alias("last"))
-               .select("patient_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                       "readings", "avg_heart_rate", "last.last_seq",
-                       *[F.col(f"last.{c}") for c in _LAST_READING_FIELDS]))
-    return windows if accepted is None else windows.where(F.col("readings") > 0)
+    last = F.max_by(F.struct(F.col("seq").alias("last_seq"), *[F.col(c) for c in READING_FIELDS]),
+                    F.struct(F.col(clock), F.col("seq")))
+    return (readings
+            .groupBy("patient_id", F.window(clock, size).alias("w"))
+            .agg(F.count("*").alias("readings"), F.avg("heart_rate").alias("avg_heart_rate"), last.alias("last"))
+            .select("patient_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "readings", "avg_heart_rate", "last.last_seq", *[F.col(f"last.{c}") for c in READING_FIELDS]))
 
 
 def trend_message() -> F.Column:
@@ -78,7 +68,7 @@ def heart_rate_alerts(windows: DataFrame, warn=(WARN_LOW, WARN_HIGH), urgent=(UR
     cols = ["patient_id", "window_start", "window_end", "avg_heart_rate", "priority", "rule", "severity",
             "detected_at", "last_seq", "message"]
     if keep_reading:
-        cols += ["readings", *_LAST_READING_FIELDS]
+        cols += ["readings", *READING_FIELDS]
     return out.select(*cols)
 
 

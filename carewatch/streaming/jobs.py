@@ -8,6 +8,8 @@ resumes after the last committed micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,72 +17,66 @@ from pyspark.sql.streaming import StreamingQuery
 from carewatch.operators import alerts as A
 from carewatch.operators import trends as T
 from carewatch.operators.archive import archive_records
-from carewatch.operators.parse import parse_telemetry, split_telemetry, telemetry_rejects
+from carewatch.operators.parse import device_time, parse_telemetry, split_telemetry, telemetry_rejects
 from carewatch.operators.status import station_feed, status_changes
 from carewatch.schemas import ROUTED_COLUMNS
 from carewatch.sinks import storage
 from carewatch.sinks import tables as sinks
 from carewatch.streaming.incidents import incident_stream
-
-ARRIVAL_DELAY = "10 seconds"
-
+from carewatch.streaming.trends import abnormal_windows
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str):
     w = df.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode("append")
     return w.trigger(**trigger) if trigger else w
 
 
-def _accepted() -> F.Column:
-    return F.col("reason").isNull()
-
+def heart_rate_stream(raw: DataFrame, lateness_seconds: int = 10, keep_reading: bool = False) -> DataFrame:
+    """Trend alerts of closed 10-second arrival-time windows, each emitted once."""
+    windows = abnormal_windows(split_telemetry(raw), F.col("ingest_time"), lateness_seconds)
+    return T.heart_rate_alerts(windows, keep_reading=keep_reading)
 
-def heart_rate_stream(raw: DataFrame, delay: str = ARRIVAL_DELAY, keep_reading: bool = False) -> DataFrame:
-    """Trend alerts of closed 10-second arrival-time windows, each emitted once.
 
-    The watermark sits on every raw message (rejected ones are carried as
-    uncounted rows), so the arrival clock advances with the log itself.
-    """
-    rows = split_telemetry(raw).withWatermark("ingest_time", delay)
-    return T.heart_rate_alerts(T.heart_rate_windows(rows, accepted=_accepted()), keep_reading=keep_reading)
-
-
-def heart_rate_stream_device_time(raw: DataFrame, lateness: str = "2 minutes") -> DataFrame:
-    """Trend alerts on device time; readings later than ``lateness`` behind the
-    newest device time seen are dropped once their window has closed."""
-    from carewatch.operators.parse import device_time
-    rows = split_telemetry(raw)
-    clocked = rows.withColumn("event_time", F.coalesce(device_time(rows), F.col("ingest_time")))
-    windows = T.heart_rate_windows(clocked.withWatermark("event_time", lateness), clock="event_time",
-                                   accepted=_accepted())
+def heart_rate_stream_device_time(raw: DataFrame, lateness_seconds: int = 120) -> DataFrame:
+    """Trend alerts on device time. Readings are dropped if the patient was over
+    ``lateness_seconds`` past their window when they arrived."""
+    messages = split_telemetry(raw)
+    windows = abnormal_windows(messages, F.coalesce(device_time(messages), F.col("ingest_time")), lateness_seconds)
     return (T.abnormal(windows).withColumn("detected_at", F.col("window_end"))
             .select("patient_id", "window_start", "window_end", "readings", "avg_heart_rate", "priority",
                     "detected_at", "last_seq"))
 
 
-def alert_stream(raw: DataFrame, heartbeat_seconds: int = 60, delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """Routed channel messages of both detection branches over one parse."""
-    events = incident_stream(parse_telemetry(raw), heartbeat_seconds)
-    trends = heart_rate_stream(raw, delay, keep_reading=True)
-    alerts = A.all_alerts(events, trends, keep_reading=True)
-    return A.route_alerts(A.encode_alerts(alerts))
-
-
 def start_alerting(raw: DataFrame, channels_path: str, quarantine_path: str, checkpoint: str,
-                   trigger: dict | None = None, heartbeat_seconds: int = 60) -> list[StreamingQuery]:
-    """Start the alerting job: channel messages plus a quarantine of rejects."""
+                   trigger: dict | None = None, heartbeat_seconds: int = 60, channels: dict[str, str] | None = None,
+                   publisher: Callable[[DataFrame, str], None] | None = None) -> list[StreamingQuery]:
+    """Start the alerting job: incident and trend messages, and a quarantine of rejects.
+
+    The two kinds of alerts keep state of their own, so each is a query.
+    ``channels`` may name the queues: ``urgent_channel``, ``warning_channel``
+    and ``archive_channel``. A ``publisher`` is called with the messages of each
+    batch and the batch's id once they are stored, to pass them to a message
+    broker. After a failure it may see a batch again, with the same ids.
+    """
     # Each alert and each rejected message belongs to exactly one micro-batch,
     # and a retried batch replaces its own write, so no history probe is needed.
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_channels(batch, channels_path, storage.batch_write_id(batch_id), probe_history=False)
+    def publish(kind: str) -> Callable[[DataFrame, int], None]:
+        def publish_batch(batch: DataFrame, batch_id: int) -> None:
+            write_id = f"{kind}-{storage.batch_write_id(batch_id)}"
+            stored = sinks.write_channels(batch, channels_path, write_id, probe_history=False)
+            if publisher:
+                publisher(stored, write_id)
+        return publish_batch
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
         sinks.write_keyed(batch, quarantine_path, "seq", storage.batch_write_id(batch_id), probe_history=False)
 
-    alerts_query = (_writer(alert_stream(raw, heartbeat_seconds), f"{checkpoint}/alerts", trigger, "alerting")
-                    .foreachBatch(publish).start())
+    alerts = {"incidents": A.incident_alerts(incident_stream(parse_telemetry(raw), heartbeat_seconds)),
+              "trends": A.trend_alerts(heart_rate_stream(raw, keep_reading=True))}
+    started = [_writer(A.route_alerts(A.encode_alerts(rows), **(channels or {})), f"{checkpoint}/{kind}", trigger, kind)
+               .foreachBatch(publish(kind)).start() for kind, rows in alerts.items()]
     rejects_query = (_writer(telemetry_rejects(raw), f"{checkpoint}/quarantine", trigger, "quarantine")
                      .foreachBatch(quarantine).start())
-    return [alerts_query, rejects_query]
+    return [*started, rejects_query]
 
 
 def start_trends(raw: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None,

@@ -65,6 +65,46 @@ def test_trend_stream_closes_windows_on_any_message(spark, tmp_path):
     assert streamed == batch == {(1, "URGENT"), (2, "URGENT")}
 
 
+def test_trend_alerts_survive_lagging_partitions_and_fast_device_clocks(spark, tmp_path):
+    ahead = [reading(1, t, hr=40) for t in range(0, 116, 5)] + [reading(1, 130, hr=70)]
+    behind = [reading(2, t, hr=140) for t in range(0, 56, 5)]
+    for i, r in enumerate(ahead + behind):
+        r["seq"] = i + 1
+    later = telemetry(spark, [reading(3, 86_400, seq=99), reading(3, 172_800, seq=100)])
+    # made-up device clock a year ahead, sent by a third patient before all others
+    fast = telemetry(spark, [reading(4, 0, seq=98)]).withColumn(
+        "value", F.regexp_replace("value", "}$", ', "timestamp": "2025-01-01T00:00:00Z"}'))
+    log = str(tmp_path / "log")
+    os.makedirs(log)
+    parts = [fast, *(telemetry(spark, p) for p in (ahead[:-1], ahead[-1:], behind[:5], behind[5:])),
+             *(later.where(F.col("seq") == k) for k in (99, 100))]
+    expected = {(r.patient_id, r.window_start, r.avg_heart_rate, r.last_seq) for r in heart_rate_alerts(
+        heart_rate_windows(parse_telemetry(telemetry(spark, ahead + behind)))).collect()}
+    assert len(expected) == 18
+    for part, each in enumerate((parts[:4], parts[4:])):
+        for i, rows in enumerate(each):
+            _deliver(rows, log, part * 4 + i)
+        for device_time in (False, True):
+            _run(jobs.start_trends(sources.telemetry_files(spark, log), str(tmp_path / f"out-{device_time}"),
+                                   str(tmp_path / f"ckpt-{device_time}"), TRIGGER, device_time=device_time))
+    for device_time in (False, True):
+        found = spark.read.parquet(str(tmp_path / f"out-{device_time}")).collect()
+        assert len(found) == len(expected)
+        assert {(r.patient_id, r.window_start, r.avg_heart_rate, r.last_seq) for r in found} == expected
+
+
+def test_alerting_names_its_queues_and_calls_the_publisher(spark, tmp_path):
+    log = str(tmp_path / "log")
+    os.makedirs(log)
+    _deliver(telemetry(spark, [reading(1, 0, spo2=80)]), log, 0)
+    published = []
+    _run(jobs.start_alerting(
+        sources.telemetry_files(spark, log), str(tmp_path / "channels"), str(tmp_path / "rejects"), str(tmp_path / "ckpt"),
+        TRIGGER, channels={"urgent_channel": "ward-a", "archive_channel": "history"},
+        publisher=lambda batch, batch_id: published.extend((r.channel, r.rule) for r in batch.collect())))
+    assert sorted(published) == [("history", "VITALS_OXYGEN_LOW"), ("ward-a", "VITALS_OXYGEN_LOW")]
+
+
 def test_archive_and_status_streams_deduplicate_across_batches(spark, tmp_path):
     def alert(alert_id, pid, event=None, count=None):
         body = {"alert_id": alert_id, "patient_id": pid, "rule": "FALL_DETECTED"}
