@@ -66,6 +66,11 @@ def _reading_columns() -> list[Column]:
     ]
 
 
+def _sent_at() -> Column:
+    """The message's own timestamp; NULL if it has none or an unusable one."""
+    return parse_iso(F.when(F.col("timestamp__json") != "null", F.col("timestamp__text")))
+
+
 def _keep(checked: DataFrame, accepted: bool, names: list[str], columns: list[Column]) -> DataFrame:
     """Rows whose reason matches ``accepted``, as the given columns.
 
@@ -94,13 +99,14 @@ def telemetry_rejects(raw: DataFrame) -> DataFrame:
 
 
 def split_telemetry(raw: DataFrame) -> DataFrame:
-    """Readings and rejects in one pass: every row carries ``reason`` (NULL if accepted).
+    """Readings and rejects in one pass: every row carries ``reason`` (NULL if accepted) and ``device_time``.
 
     Lets a job parse each message once and write both outputs from the same
     cached or checkpointed result.
     """
     checked = _with_doc(raw)
-    return checked.select(*_reading_columns(), F.col("value"), F.col("_reason").alias("reason"))
+    return checked.select(*_reading_columns(), F.col("value"), F.col("_reason").alias("reason"),
+                          _sent_at().alias("device_time"))
 
 
 def device_time(readings: DataFrame) -> Column:
@@ -118,10 +124,9 @@ def telemetry_clock(raw: DataFrame) -> DataFrame:
     ``lag_seconds`` is ``ingest_time - event_time`` (negative when the device
     clock runs ahead).
     """
-    sent = parse_iso(F.when(F.col("timestamp__json") != "null", F.col("timestamp__text")))
     patient = J.coerce_int(F.col("patient_id__json"), F.col("patient_id__text"))
     return (_keep(_with_doc(raw), True, ["seq", "patient_id", "device_time", "ingest_time"],
-                  [F.col("seq"), patient.alias("patient_id"), sent.alias("device_time"), F.col("ingest_time")])
+                  [F.col("seq"), patient.alias("patient_id"), _sent_at().alias("device_time"), F.col("ingest_time")])
             .withColumn("event_time", F.coalesce("device_time", "ingest_time"))
             .withColumn("lag_seconds", seconds_between(F.col("ingest_time"), F.col("event_time")))
             .select("seq", "patient_id", "device_time", "event_time", "ingest_time", "lag_seconds"))

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carewatch.operators import alerts as A
 from carewatch.operators import trends as T
 from carewatch.operators.archive import archive_records
-from carewatch.operators.parse import device_time, parse_telemetry, split_telemetry, telemetry_rejects
+from carewatch.operators.parse import parse_telemetry, split_telemetry, telemetry_rejects
 from carewatch.operators.status import station_feed, status_changes
 from carewatch.schemas import ROUTED_COLUMNS
 from carewatch.sinks import storage
@@ -40,7 +40,7 @@ def heart_rate_stream_device_time(raw: DataFrame, lateness_seconds: int = 120) -
     """Trend alerts on device time. Readings are dropped if the patient was over
     ``lateness_seconds`` past their window when they arrived."""
     messages = split_telemetry(raw)
-    windows = abnormal_windows(messages, F.coalesce(device_time(messages), F.col("ingest_time")), lateness_seconds)
+    windows = abnormal_windows(messages, F.coalesce("device_time", "ingest_time"), lateness_seconds)
     return (T.abnormal(windows).withColumn("detected_at", F.col("window_end"))
             .select("patient_id", "window_start", "window_end", "readings", "avg_heart_rate", "priority",
                     "detected_at", "last_seq"))
