@@ -104,7 +104,7 @@ def _incident_summaries(rows: DataFrame) -> DataFrame:
     aggs = [F.min_by(F.struct(F.col("seq").alias("opening_seq"), F.col("ingest_time").alias("started_at"),
                               zone_key(F.col("location_zone")).alias("zone_key")), order).alias("opening")]
     aggs += [F.min(F.when(F.col("rank") == v, order)).alias(f"first_{v}") for v in _RANKS]
-    return active.groupBy("patient_id", "rule_order", "run").agg(*aggs)
+    return active.groupBy("patient_id", "rule_order", "run").agg(*aggs, F.max("t_us").alias("last_us"))
 
 
 def _rank_name(rule: Column, rank: Column) -> Column:
@@ -124,13 +124,14 @@ def _highest(upto: Column, inclusive: bool) -> Column:
     return expr
 
 
-def incident_events_detailed(readings: DataFrame, heartbeat_seconds: int = HEARTBEAT_SECONDS,
+def incident_events_detailed(readings: DataFrame, heartbeat_seconds: int | None = HEARTBEAT_SECONDS,
                              block_seconds: int = BLOCK_SECONDS, readings_stored: bool = False) -> DataFrame:
     """``incident_events`` plus the reading's vitals, zone, movement, dementia
     flag and device timestamp (for alert payloads), and ordering helpers.
 
     Pass ``readings_stored`` when ``readings`` already reads a written table
-    (parsing happens once either way)."""
+    (parsing happens once either way), and None for ``heartbeat_seconds`` to
+    leave heartbeats out."""
     incident = ["patient_id", "rule_order", "run"]
     # The rule rows (readings inside or just after an incident) feed the
     # summary aggregation, the join back and the heartbeat fold: write them
@@ -139,8 +140,13 @@ def incident_events_detailed(readings: DataFrame, heartbeat_seconds: int = HEART
     summaries = _incident_summaries(rows)
     rows = rows.join(summaries, incident, "left")
 
-    hb = heartbeat_rows(rows.where("c"), heartbeat_seconds, block_seconds).withColumn("heartbeat", F.lit(True))
-    rows = rows.join(hb, [*incident, "seq"], "left")
+    if heartbeat_seconds is None:
+        rows = rows.withColumn("heartbeat", F.lit(False))
+    else:
+        # An incident shorter than the interval has no heartbeat.
+        long_enough = F.col("last_us") - F.unix_micros("opening.started_at") >= heartbeat_seconds * 1_000_000
+        hb = heartbeat_rows(rows.where(F.col("c") & long_enough), heartbeat_seconds, block_seconds)
+        rows = rows.join(hb.withColumn("heartbeat", F.lit(True)), [*incident, "seq"], "left")
 
     # An escalation is a reading whose rank occurs for the first time in the
     # incident while no higher rank came before it (a new running maximum);
@@ -215,7 +221,7 @@ EVENT_COLUMNS = ["seq", "patient_id", "rule", "incident_event_type", "severity",
                  "alert_id", "message"]
 
 
-def incident_events(readings: DataFrame, heartbeat_seconds: int = HEARTBEAT_SECONDS,
+def incident_events(readings: DataFrame, heartbeat_seconds: int | None = HEARTBEAT_SECONDS,
                     block_seconds: int = BLOCK_SECONDS, readings_stored: bool = False) -> DataFrame:
     """Open, escalate, heartbeat and resolve events from ordered readings.
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carewatch import session
 from carewatch.operators import archive as AR
 from carewatch.operators import delivery as D
 from carewatch.plans import inputs
-from carewatch.schemas import ARCHIVE_COLUMNS
+from carewatch.schemas import ARCHIVE, ARCHIVE_COLUMNS
 from carewatch.sinks import storage, tables as sinks
 
 
@@ -24,30 +25,21 @@ def unseen_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return AR.new_archive_rows(first_records(spark, data_dir), inputs.stored_archive(spark, data_dir))
 
 
-def run_archive(messages: DataFrame, archive_path: str, write_id: str) -> DataFrame:
-    """Archive job: archive-queue deliveries appended to the table if unseen."""
-    return sinks.insert_archive(AR.archive_records(messages), archive_path, write_id)
+def run_archive(messages: DataFrame, archive_path: str, write_id: str, earlier: DataFrame | None = None) -> DataFrame:
+    """Archive job: archive-queue deliveries appended to the table if unseen there and in ``earlier``."""
+    return sinks.insert_archive(AR.archive_records(messages), archive_path, write_id, earlier=earlier)
 
 
-def _seeded_archive(spark: SparkSession, data_dir: str) -> str:
-    path = f"{session.job_folder(spark, 'archive')}/alert_archive"
-    sinks.ensure_archive(spark, path, inputs.stored_archive(spark, data_dir))
-    return path
+def archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows appended by one archive run; the stored archive is read in place."""
+    return run_archive(inputs.alert_messages(spark, data_dir), session.job_folder(spark, "archive"),
+                       storage.new_write_id(), inputs.stored_archive(spark, data_dir))
 
 
 def archive_after_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive table after inserting the queue's deliveries (twice; the second adds nothing)."""
-    path = _seeded_archive(spark, data_dir)
-    messages = inputs.alert_messages(spark, data_dir)
-    run_archive(messages, path, storage.new_write_id())
-    run_archive(messages, path, storage.new_write_id())
-    return sinks.read_archive(spark, path)
-
-
-def archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows appended by one archive run over the stored archive."""
-    path = _seeded_archive(spark, data_dir)
-    return run_archive(inputs.alert_messages(spark, data_dir), path, storage.new_write_id())
+    """The whole archive after inserting the queue's deliveries."""
+    stored = inputs.stored_archive(spark, data_dir).select(*[F.col(f.name).cast(f.dataType) for f in ARCHIVE.fields])
+    return stored.unionByName(archive_job(spark, data_dir))
 
 
 def archive_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,12 +59,16 @@ def lifecycle_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.incident_events(inputs.readings(spark, data_dir))
 
 
+def _events_without_heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.incident_events(inputs.readings(spark, data_dir), heartbeat_seconds=None)
+
+
 def openings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.events_of_type(lifecycle_events(spark, data_dir), S.OPEN)
+    return I.events_of_type(_events_without_heartbeats(spark, data_dir), S.OPEN)
 
 
 def escalations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.events_of_type(lifecycle_events(spark, data_dir), S.ESCALATED)
+    return I.events_of_type(_events_without_heartbeats(spark, data_dir), S.ESCALATED)
 
 
 def heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +76,11 @@ def heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.events_of_type(lifecycle_events(spark, data_dir), S.RESOLVED)
+    return I.events_of_type(_events_without_heartbeats(spark, data_dir), S.RESOLVED)
 
 
 def recovery_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.recovered_resolutions(I.incident_events_detailed(inputs.readings(spark, data_dir)))
+    return I.recovered_resolutions(I.incident_events_detailed(inputs.readings(spark, data_dir), heartbeat_seconds=None))
 
 
 def incident_table(spark: SparkSession, data_dir: str) -> DataFrame:

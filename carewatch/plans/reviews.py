@@ -22,7 +22,7 @@ def silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = inputs.shared_readings(spark, data_dir)
-    incident_table = I.incidents(I.incident_events(readings, readings_stored=True))
+    incident_table = I.incidents(I.incident_events(readings, heartbeat_seconds=None, readings_stored=True))
     return R.patient_risk_daily(incident_table, T.heart_rate_alerts(T.heart_rate_windows(readings)), readings)
 
 

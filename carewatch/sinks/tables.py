@@ -76,7 +76,8 @@ def read_archive(spark: SparkSession, path: str, exclude_write_id: str | None =
     return table.select(*ARCHIVE_COLUMNS)
 
 
-def insert_archive(records: DataFrame, path: str, write_id: str, write_batch_once: bool = True) -> DataFrame:
+def insert_archive(records: DataFrame, path: str, write_id: str, write_batch_once: bool = True,
+                   earlier: DataFrame | None = None) -> DataFrame:
     """Insert archive records whose ``alert_id`` is not stored; first delivery wins.
 
     Only the id buckets present in the batch are read (partition pruning);
@@ -84,7 +85,8 @@ def insert_archive(records: DataFrame, path: str, write_id: str, write_batch_onc
     added. Stored rows are never changed, and a retry of the same write id
     replaces its own rows. The deduplicated batch is used twice; by default it
     is written once to the checkpoint folder, while a streaming micro-batch
-    that is already persisted passes ``write_batch_once=False``.
+    that is already persisted passes ``write_batch_once=False``. Alerts archived
+    in another table, ``earlier``, count as stored; that table stays as it is.
     """
     spark = records.sparkSession
     first = dedup_archive(records).withColumn(ID_BUCKET, id_bucket(F.col("alert_id")))
@@ -92,7 +94,9 @@ def insert_archive(records: DataFrame, path: str, write_id: str, write_batch_onc
         first = materialize(first, "archive_batch")
     buckets = [r[0] for r in first.select(ID_BUCKET).distinct().collect()]
     stored = (storage.read_table(spark, path, ARCHIVE_STORED)
-              .where(F.col(ID_BUCKET).isin(buckets) & (F.col(storage.WRITE_ID) != F.lit(write_id))))
+              .where(F.col(ID_BUCKET).isin(buckets) & (F.col(storage.WRITE_ID) != F.lit(write_id))).select("alert_id"))
+    if earlier is not None:
+        stored = stored.unionByName(earlier.select("alert_id"))
     _write_archive_rows(as_stored(new_archive_rows(first, stored)), path, write_id)
     return (storage.read_table(spark, path, ARCHIVE_STORED).where(F.col(storage.WRITE_ID) == F.lit(write_id))
             .select(*ARCHIVE_COLUMNS))

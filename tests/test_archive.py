@@ -51,6 +51,15 @@ def test_first_write_wins_and_insert_only(spark, tmp_path):
     assert sinks.read_archive(spark, path).count() == 2
 
 
+def test_alerts_of_an_earlier_table_count_as_stored(spark, tmp_path):
+    recs = archive_records(messages(spark, [(1, A, _payload(alert_id="old")), (2, A, _payload(alert_id="new"))]))
+    earlier = spark.createDataFrame([("old",)], "alert_id string")
+    path = str(tmp_path / "archive")
+    for expected in (["new"], []):
+        added = sinks.insert_archive(recs, path, storage.new_write_id(), earlier=earlier)
+        assert [r.alert_id for r in added.collect()] == expected
+
+
 def test_retried_write_replaces_its_own_folder(spark, tmp_path):
     recs = archive_records(messages(spark, [(1, A, _payload(alert_id="z"))]))
     path = str(tmp_path / "archive")

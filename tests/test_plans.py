@@ -20,7 +20,8 @@ def test_pushdown_and_pruning(spark, sf001):
 
 def test_no_python_in_relational_queries(spark, sf001):
     for query in (telemetry.parsed_readings, telemetry.late_device_readings, detection.trend_alerts,
-                  detection.vital_quantiles, board.board_job, archive.first_records):
+                  detection.vital_quantiles, board.board_job, archive.first_records,
+                  detection.openings):
         plan = plan_of(query(spark, sf001))
         assert not any(node in plan for node in PYTHON_NODES), query.__name__
 
