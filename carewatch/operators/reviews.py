@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from carewatch.functions import json as J
 from carewatch.functions import severity as S
 from carewatch.functions.time import parse_iso
-from carewatch.operators.incidents import BLOCK_SECONDS, rule_flags
+from carewatch.operators.heartbeats import heartbeat_rows
+from carewatch.operators.incidents import BLOCK_SECONDS, HEARTBEAT_SECONDS, rule_flags
+from carewatch.operators.rules import OXYGEN_SEVERE, oxygen_condition, recovered
 from carewatch.operators.scan import Carry, ordered_scan
+from carewatch.operators.trends import heart_rate_windows
+from carewatch.session import materialize
 
 SILENCE_SECONDS = 60
 _DAY_US = 86_400_000_000
@@ -100,6 +104,74 @@ def vitals_history(messages: DataFrame) -> DataFrame:
         F.sum("copies").alias("readings"), *figures("heart_rate", "hr"), *figures("oxygen_level", "ox"))
 
 
+# Whole-number thresholds that the threshold review tries by default.
+OXYGEN_TRIALS = range(86, 95)
+HEART_RATE_LOW_TRIALS = range(46, 55)
+HEART_RATE_HIGH_TRIALS = range(116, 125)
+
+
+def _oxygen_trials(stored_readings: DataFrame, thresholds: range, heartbeat_seconds: int) -> DataFrame:
+    """Alerts and incidents of the oxygen rule per patient and threshold.
+
+    All thresholds share one ordered scan of the readings. Only readings inside or
+    just after an incident of some threshold are then looked at for each of them.
+    """
+    flags = {t: F.col(f"c_{t}") for t in thresholds}
+    seen = stored_readings.select("patient_id", "seq", F.unix_micros("ingest_time").alias("t_us"), "oxygen_level",
+                                  *((oxygen_condition(t) & ~recovered()).alias(f"c_{t}") for t in thresholds))
+    carries = [carry for t, active in flags.items()
+               for carry in (Carry(f"p_{t}", "lag", active), Carry(f"run_{t}", "sum_before", (~active).cast("long")))]
+    block = F.floor(F.col("t_us") / F.lit(BLOCK_SECONDS * 1_000_000))
+    scanned = ordered_scan(seen, ["patient_id"], ["t_us", "seq"], block, carries, input_is_stored=True)
+    per_threshold = F.array(*(F.struct(F.lit(t).alias("rule_order"), active.alias("c"), F.col(f"run_{t}").alias("run"),
+                                       F.coalesce(F.col(f"p_{t}"), F.lit(False)).alias("p")) for t, active in flags.items()))
+    rows = materialize(scanned.select("patient_id", "seq", "t_us", "oxygen_level",
+                                      F.inline(F.filter(per_threshold, lambda x: x["c"] | x["p"]))), "trial_rows")
+
+    incident = ["patient_id", "rule_order", "run"]
+    position = F.struct("t_us", "seq")
+    first_severe = F.min(F.when(F.col("c") & (F.col("oxygen_level") < OXYGEN_SEVERE), position))
+    found = rows.groupBy(*incident).agg(
+        F.coalesce(first_severe > F.min(position), F.lit(False)).cast("long").alias("escalations"),
+        F.count_if(~F.col("c")).alias("resolutions"), (F.max("t_us") - F.min("t_us")).alias("length_us"))
+    # An incident shorter than the interval has no heartbeat.
+    long_enough = found.where(F.col("length_us") >= heartbeat_seconds * 1_000_000).select(*incident)
+    beats = heartbeat_rows(rows.where("c").join(long_enough, incident, "left_semi"), heartbeat_seconds, BLOCK_SECONDS)
+    events = found.select("patient_id", "rule_order", (1 + F.col("escalations") + F.col("resolutions")).alias("alerts"),
+                          F.lit(1).cast("long").alias("incidents"))
+    reminders = beats.select("patient_id", "rule_order", F.lit(1).cast("long").alias("alerts"), F.lit(0).cast("long").alias("incidents"))
+    return events.unionByName(reminders).select("patient_id", F.lit("OXYGEN_BELOW").alias("bound"),
+                                                F.col("rule_order").alias("threshold"), "alerts", "incidents")
+
+
+def threshold_review(stored_readings: DataFrame, oxygen_below: range = OXYGEN_TRIALS,
+                     heart_rate_below: range = HEART_RATE_LOW_TRIALS, heart_rate_above: range = HEART_RATE_HIGH_TRIALS,
+                     heartbeat_seconds: int = HEARTBEAT_SECONDS) -> DataFrame:
+    """Alerts, incidents and patients reached if one alert threshold were another.
+
+    One row per trial. Oxygen trials count all alerts of the low-oxygen incidents,
+    heart-rate trials the windows whose mean is beyond the threshold; these have no
+    incidents. The readings must come from a written table, as they are read twice.
+    """
+    spark = stored_readings.sparkSession
+    mean = F.col("avg_heart_rate")
+    trials = {"OXYGEN_BELOW": oxygen_below, "HEART_RATE_BELOW": heart_rate_below, "HEART_RATE_ABOVE": heart_rate_above}
+    outside = [("HEART_RATE_BELOW", t, mean < t) for t in heart_rate_below] + [("HEART_RATE_ABOVE", t, mean > t) for t in heart_rate_above]
+    beyond = [F.when(hit, F.struct(F.lit(bound).alias("bound"), F.lit(t).alias("threshold"))) for bound, t, hit in outside]
+    windows = (heart_rate_windows(stored_readings).select("patient_id", F.inline(F.array_compact(F.array(*beyond))))
+               .select("patient_id", "bound", "threshold", F.lit(1).cast("long").alias("alerts"), F.lit(None).cast("long").alias("incidents")))
+    reached = (_oxygen_trials(stored_readings, oxygen_below, heartbeat_seconds).unionByName(windows)
+               .groupBy("bound", "threshold", "patient_id").agg(F.sum("alerts").alias("alerts"), F.sum("incidents").alias("incidents"))
+               .groupBy("bound", "threshold").agg(F.sum("alerts").alias("alerts"), F.sum("incidents").alias("incidents"),
+                                                  F.count("*").alias("patients")))
+    every = spark.createDataFrame([(bound, t) for bound, tried in trials.items() for t in tried], "bound string, threshold int")
+    none = F.lit(0).cast("long")
+    return every.join(reached, ["bound", "threshold"], "left").select(
+        "bound", "threshold", F.coalesce("alerts", none).alias("alerts"),
+        F.when(F.col("bound") == "OXYGEN_BELOW", F.coalesce("incidents", none)).alias("incidents"),
+        F.coalesce("patients", none).alias("patients"))
+
+
 def archived_incidents(archive: DataFrame) -> DataFrame:
     """Incident histories rebuilt from the stored payloads of the alert archive.
 

@@ -34,3 +34,8 @@ def vitals_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incidents_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.archived_incidents(inputs.stored_archive(spark, data_dir))
+
+
+def threshold_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert load and patients reached under other thresholds, over the whole log."""
+    return R.threshold_review(inputs.shared_readings(spark, data_dir))

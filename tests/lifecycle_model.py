@@ -12,12 +12,12 @@ RULES = ("VITALS_OXYGEN_LOW", "GEOFENCE_EXIT_GATE", "FALL_DETECTED")
 RANK = {"ELEVATED_RISK": 2, "HIGH_RISK": 3, "CRITICAL": 3, "SEVERE_CRITICAL": 4}
 
 
-def rule_state(r):
+def rule_state(r, oxygen_below=90):
     """(active, severity) per rule for one reading dict."""
     movement = (r["movement_status"] or "").lower()
     zone = (r["location_zone"] or "").lower()
     rec = movement == "recovered"
-    ox = r["oxygen_level"] < 90
+    ox = r["oxygen_level"] < oxygen_below
     ox_sev = "SEVERE_CRITICAL" if r["oxygen_level"] < 85 else ("CRITICAL" if ox else None)
     geo = zone == "exit gate"
     geo_sev = ("HIGH_RISK" if r["dementia_flag"] else "ELEVATED_RISK") if geo else None
@@ -25,7 +25,7 @@ def rule_state(r):
     return rec, [(ox and not rec, ox_sev), (geo and not rec, geo_sev), (fall and not rec, "CRITICAL" if fall else None)]
 
 
-def lifecycle(readings, heartbeat_seconds=60):
+def lifecycle(readings, heartbeat_seconds=60, oxygen_below=90):
     """Events as tuples (seq, patient_id, rule, type, severity, opening_seq, active_count)."""
     by_patient = defaultdict(list)
     for r in readings:
@@ -36,7 +36,7 @@ def lifecycle(readings, heartbeat_seconds=60):
         rows.sort(key=lambda r: (r["t_us"], r["seq"]))
         state = [None, None, None]  # per rule: dict(opening_seq, highest, last_hb)
         for r in rows:
-            rec, rules = rule_state(r)
+            rec, rules = rule_state(r, oxygen_below)
             for i, (active, sev) in enumerate(rules):
                 inc = state[i]
                 if inc is None and active:

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from carewatch import tables
 from carewatch.operators import reviews as R
 from carewatch.operators.incidents import incident_events, incidents
 from carewatch.operators.parse import parse_telemetry, split_telemetry
@@ -13,6 +14,7 @@ from carewatch.operators.trends import heart_rate_alerts, heart_rate_windows
 from carewatch.schemas import ARCHIVE
 from carewatch.session import materialize
 from helpers import T0, raw_rows, reading, telemetry
+from lifecycle_model import lifecycle
 
 
 def test_device_silences(spark):
@@ -74,3 +76,25 @@ def test_vitals_history_without_usable_values(spark, rate):
                        "dementia_flag": False})
     (found,) = R.vitals_history(split_telemetry(raw_rows(spark, [text]))).collect()
     assert (found.readings, found.hr_min, found.hr_mean, found.ox_mean) == (1, None, None, 95.0)
+
+
+def test_threshold_review_equals_a_replay_for_each_threshold(spark, small):
+    readings = materialize(parse_telemetry(tables.load(spark, small, tables.TELEMETRY_RAW)))
+    rows = [r.asDict() for r in readings.withColumn("t_us", F.unix_micros("ingest_time")).collect()]
+    windows = heart_rate_windows(readings).collect()
+    expected = {}
+    for t in R.OXYGEN_TRIALS:
+        events = [e for e in lifecycle(rows, oxygen_below=t) if e[2] == "VITALS_OXYGEN_LOW"]
+        expected["OXYGEN_BELOW", t] = (len(events), sum(e[3] == "INCIDENT_OPEN" for e in events), len({e[1] for e in events}))
+    for bound, trials, side in (("HEART_RATE_BELOW", R.HEART_RATE_LOW_TRIALS, -1), ("HEART_RATE_ABOVE", R.HEART_RATE_HIGH_TRIALS, 1)):
+        for t in trials:
+            beyond = [w.patient_id for w in windows if (w.avg_heart_rate - t) * side > 0]
+            expected[bound, t] = (len(beyond), None, len(set(beyond)))
+    found = {(r.bound, r.threshold): (r.alerts, r.incidents, r.patients) for r in R.threshold_review(readings).collect()}
+    assert found == expected
+    assert found["OXYGEN_BELOW", 94][0] > found["OXYGEN_BELOW", 86][0] > 0
+
+
+def test_threshold_review_without_readings(spark):
+    nothing = materialize(parse_telemetry(raw_rows(spark, ["not json"])))
+    assert {(r.alerts, r.incidents or 0, r.patients) for r in R.threshold_review(nothing).collect()} == {(0, 0, 0)}
