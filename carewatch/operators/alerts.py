@@ -81,6 +81,17 @@ def encode_alerts(alerts_with_reading: DataFrame) -> DataFrame:
                                       "alert_id")
 
 
+def delivery_position() -> F.Column:
+    """Position of an alert's messages in its queues.
+
+    Alerts are ordered by reading, then trends before incidents, then by rule and
+    lifecycle event, whichever query published them and when.
+    """
+    rule = F.array_position(F.array(*map(F.lit, S.INCIDENT_RULES)), F.col("rule"))
+    event = F.array_position(F.array(*map(F.lit, (S.ESCALATED, S.HEARTBEAT, S.RESOLVED))), F.col("kind"))
+    return F.col("seq") * 16 + rule * 4 + event
+
+
 def route_alerts(encoded: DataFrame, urgent_channel: str = S.URGENT_CHANNEL,
                  warning_channel: str = S.WARNING_CHANNEL, archive_channel: str = S.ARCHIVE_CHANNEL) -> DataFrame:
     """Two rows per alert: its nurse channel by priority, and the archive channel.

@@ -129,6 +129,13 @@ def deliver_board(registry: DataFrame, status: DataFrame, pins: DataFrame, path:
     B.board_summary(registry.sparkSession.read.parquet(f"{path}/rows")).write.parquet(f"{path}/counts")
 
 
+def board_from_status_table(registry: DataFrame, status_path: str, pins: DataFrame, path: str) -> DataFrame:
+    """Deliver the board of the statuses that the status job maintains; returns the rows."""
+    spark = registry.sparkSession
+    deliver_board(registry, ST.patient_status(sinks.read_status(spark, status_path)), pins, path)
+    return spark.read.parquet(f"{path}/rows")
+
+
 def board_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the whole board with its counts; returns the rows."""
     path = session.job_folder(spark, "board")
@@ -238,8 +245,7 @@ def live_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     changes = nurse_status_changes(spark, data_dir).withColumn(
         "patient_key", F.when(F.col("patient_key").rlike(r"^[0-9]+\z"), F.col("patient_key").try_cast("int").cast("string")))
-    status = (ST.latest_status(changes.where(F.col("patient_key").isNotNull()))
-              .select(F.col("patient_key").cast("int").alias("patient_id"), "status", "last_rule", "last_message", "location_zone", "updated_at"))
+    status = ST.patient_status(ST.latest_status(changes.where(F.col("patient_key").isNotNull())))
     pins = (P.pinned_patients(inputs.pin_commands(spark, data_dir))
             .select(F.col("patient_id").try_cast("int").alias("patient_id")).where(F.col("patient_id").isNotNull()))
     return B.order_board(B.status_board(inputs.registry(spark, data_dir), status, pins))

@@ -83,6 +83,18 @@ def read_insert_only(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return read_table(spark, path, schema).drop(WRITE_ID)
 
 
+def read_write(spark: SparkSession, path: str, schema: T.StructType, write_id: str, partitions: int = 0) -> DataFrame:
+    """Rows of one write, below ``partitions`` levels of partition folders.
+
+    Lists only the folders of that write, however many others the table has.
+    """
+    folders = f"{path.rstrip('/')}{'/*' * partitions}/{WRITE_ID}={write_id}"
+    fs, pattern = _fs(spark, folders)
+    if not fs.globStatus(pattern):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(with_write_id(schema)).option("basePath", path).parquet(folders).select(*schema.fieldNames())
+
+
 def append_unseen(df: DataFrame, path: str, keys: list[str], write_id: str,
                   partition_by: list[str] | None = None, probe_history: bool = True) -> DataFrame:
     """Append the rows of ``df`` whose ``keys`` are not stored yet; return them.
@@ -102,7 +114,7 @@ def append_unseen(df: DataFrame, path: str, keys: list[str], write_id: str,
     (df.withColumn(WRITE_ID, F.lit(write_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*(partition_by or []), WRITE_ID).parquet(path))
-    return read_table(spark, path, schema).where(F.col(WRITE_ID) == F.lit(write_id)).drop(WRITE_ID)
+    return read_write(spark, path, schema, write_id, len(partition_by or []))
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:

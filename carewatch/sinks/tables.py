@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carewatch.operators.alerts import delivery_position
 from carewatch.operators.archive import as_stored, dedup_archive, new_archive_rows
-from carewatch.operators.status import CHANGE_COLUMNS, status_versions, visible_status
-from carewatch.schemas import ARCHIVE, ARCHIVE_COLUMNS, ROUTED_COLUMNS
+from carewatch.operators.status import CHANGE_COLUMNS, DETECTION_ORDER, status_versions, visible_status
+from carewatch.schemas import ALERT_MESSAGES, ARCHIVE, ARCHIVE_COLUMNS, ROUTED_COLUMNS
 from carewatch.session import materialize
 from carewatch.sinks import storage
 
@@ -18,16 +19,21 @@ def write_channels(routed: DataFrame, path: str, write_id: str, probe_history: b
     """Publish routed alerts, one folder per channel (``channel=<name>``).
 
     Messages are keyed by (channel, alert_id); a message already published
-    is not written again. Returns the messages this write added.
+    is not written again. Each gets its delivery position and time, so that the
+    archive and status jobs can read the folders as queues. Returns the messages
+    this write added.
     """
-    return storage.append_unseen(routed.select(*ROUTED_COLUMNS, "alert_id"), path, ["channel", "alert_id"],
-                                 write_id, partition_by=["channel"], probe_history=probe_history)
+    messages = routed.select(*ROUTED_COLUMNS, "alert_id", delivery_position().alias("message_seq"),
+                             F.current_timestamp().alias("published_at"))
+    return storage.append_unseen(messages, path, ["channel", "alert_id"], write_id, partition_by=["channel"],
+                                 probe_history=probe_history)
 
 
 CHANNEL_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("rule", T.StringType()), T.StructField("kind", T.StringType()),
     T.StructField("priority", T.StringType()), T.StructField("payload", T.StringType()),
-    T.StructField("alert_id", T.StringType()), T.StructField("channel", T.StringType()),
+    T.StructField("alert_id", T.StringType()), T.StructField("message_seq", T.LongType()),
+    T.StructField("published_at", T.TimestampType()), T.StructField("channel", T.StringType()),
 ])
 
 
@@ -35,6 +41,11 @@ def read_channels(spark: SparkSession, path: str) -> DataFrame:
     return storage.read_table(spark, path, CHANNEL_SCHEMA).select(*ROUTED_COLUMNS)
 
 
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The published messages as queue deliveries, the input of the archive and status jobs."""
+    return storage.read_table(spark, path, CHANNEL_SCHEMA).select(*ALERT_MESSAGES.fieldNames())
+
+
 def write_keyed(df: DataFrame, path: str, key: str, write_id: str, probe_history: bool = True) -> DataFrame:
     """Insert-only write of rows unique on ``key`` (readings, quarantine)."""
     return storage.append_unseen(df, path, [key], write_id, probe_history=probe_history)
@@ -98,8 +109,7 @@ def insert_archive(records: DataFrame, path: str, write_id: str, write_batch_onc
     if earlier is not None:
         stored = stored.unionByName(earlier.select("alert_id"))
     _write_archive_rows(as_stored(new_archive_rows(first, stored)), path, write_id)
-    return (storage.read_table(spark, path, ARCHIVE_STORED).where(F.col(storage.WRITE_ID) == F.lit(write_id))
-            .select(*ARCHIVE_COLUMNS))
+    return storage.read_write(spark, path, ARCHIVE_STORED, write_id, partitions=1).select(*ARCHIVE_COLUMNS)
 
 
 # Status table layout: full snapshots ``full=<n>`` and per-write deltas
@@ -107,6 +117,7 @@ def insert_archive(records: DataFrame, path: str, write_id: str, write_batch_onc
 # A write costs the size of its batch; every COMPACT_EVERY-th write folds the
 # deltas into a new snapshot so reads stay bounded.
 FULL, DELTA = "full", "delta"
+STORED_CHANGE_COLUMNS = [*CHANGE_COLUMNS, DETECTION_ORDER]
 COMPACT_EVERY = 10
 
 
@@ -121,7 +132,7 @@ def _status_parts(spark: SparkSession, path: str, upto: int) -> tuple[int | None
     deltas = [v for v in _versions(spark, path, DELTA) if (base is None or v > base) and v <= upto]
     parts = ([spark.read.parquet(f"{path}/{FULL}={base}")] if base is not None else [])
     parts += [spark.read.parquet(f"{path}/{DELTA}={v}") for v in deltas]
-    return base, [p.select(*CHANGE_COLUMNS) for p in parts]
+    return base, [p.select(*STORED_CHANGE_COLUMNS) for p in parts]
 
 
 def _reduce(parts: list[DataFrame]) -> DataFrame:
@@ -144,14 +155,16 @@ def apply_status_changes(changes: DataFrame, path: str, version: int | None = No
     if version is None:
         version = max(existing) + 1 if existing else 0
     base, parts = _status_parts(spark, path, version - 1)
-    batch = status_versions(changes)
+    if DETECTION_ORDER not in changes.columns:
+        changes = changes.withColumn(DETECTION_ORDER, F.lit(None).cast("long"))
+    batch = status_versions(changes.select(*STORED_CHANGE_COLUMNS))
     if base is None or version - base >= COMPACT_EVERY:
         target = f"{path}/{FULL}={version}"
         rows = _reduce(parts + [batch]) if parts else batch
     else:
         target = f"{path}/{DELTA}={version}"
         rows = batch
-    rows.select(*CHANGE_COLUMNS).write.mode("overwrite").parquet(target)
+    rows.select(*STORED_CHANGE_COLUMNS).write.mode("overwrite").parquet(target)
     return read_status(spark, path, upto=version)
 
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carewatch.functions import severity as S
 from carewatch.operators import alerts as A
 from carewatch.operators import trends as T
 from carewatch.operators.archive import archive_records
@@ -22,6 +23,7 @@ from carewatch.operators.status import station_feed, status_changes
 from carewatch.schemas import ROUTED_COLUMNS
 from carewatch.sinks import storage
 from carewatch.sinks import tables as sinks
+from carewatch.streaming import sources
 from carewatch.streaming.incidents import incident_stream
 from carewatch.streaming.trends import abnormal_windows
 
@@ -100,13 +102,18 @@ def start_capture(raw: DataFrame, output_path: str, checkpoint: str, trigger: di
             .format("parquet").option("path", output_path).start())
 
 
-def start_archiving(messages: DataFrame, archive_path: str, checkpoint: str,
-                    trigger: dict | None = None) -> StreamingQuery:
-    """Archive the archive queue continuously; redeliveries add nothing."""
+def start_archiving(messages: DataFrame, archive_path: str, checkpoint: str, trigger: dict | None = None,
+                    channels: dict[str, str] | None = None) -> StreamingQuery:
+    """Archive the archive queue continuously; redeliveries add nothing.
+
+    ``channels`` names the queues as in ``start_alerting``.
+    """
+    queue = (channels or {}).get("archive_channel", S.ARCHIVE_CHANNEL)
+
     def archive(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            sinks.insert_archive(archive_records(batch), archive_path, storage.batch_write_id(batch_id),
+            sinks.insert_archive(archive_records(batch, queue), archive_path, storage.batch_write_id(batch_id),
                                  write_batch_once=False)
         finally:
             batch.unpersist()
@@ -114,13 +121,38 @@ def start_archiving(messages: DataFrame, archive_path: str, checkpoint: str,
     return _writer(messages, checkpoint, trigger, "archiving").foreachBatch(archive).start()
 
 
-def start_status(messages: DataFrame, status_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Maintain the status table from the nurse queues; one snapshot version per batch."""
+def start_status(messages: DataFrame, status_path: str, checkpoint: str, trigger: dict | None = None,
+                 channels: dict[str, str] | None = None, by_detection: bool = False) -> StreamingQuery:
+    """Maintain the status table from the nurse queues; one snapshot version per batch.
+
+    ``channels`` names the queues as in ``start_alerting``. Alerts count in delivery
+    order or, with ``by_detection``, in the order in which they were detected.
+    """
+    names = channels or {}
+    archive_queue = names.get("archive_channel", S.ARCHIVE_CHANNEL)
+    mode = None
+    if "warning_channel" in names:
+        mode = F.when(F.col("channel") == names["warning_channel"], F.lit("warning")).otherwise(F.lit("urgent"))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        sinks.apply_status_changes(status_changes(station_feed(batch)), status_path, version=batch_id + 1)
+        changes = status_changes(station_feed(batch, mode, archive_queue), by_detection)
+        sinks.apply_status_changes(changes, status_path, version=batch_id + 1)
 
     return _writer(messages, checkpoint, trigger, "status").foreachBatch(apply).start()
 
 
+def start_queue_consumers(spark: SparkSession, channels_path: str, archive_path: str, status_path: str, checkpoint: str,
+                          trigger: dict | None = None, channels: dict[str, str] | None = None) -> list[StreamingQuery]:
+    """Feed the archive and the patient statuses from the queues that ``start_alerting`` writes.
+
+    Start both with the same ``channels_path`` and ``channels`` to run the whole
+    chain. Results do not depend on how far the queues run apart.
+    """
+    sinks.ensure_archive(spark, archive_path)
+    return [start_archiving(sources.published_messages(spark, channels_path), archive_path, f"{checkpoint}/archiving", trigger, channels),
+            start_status(sources.published_messages(spark, channels_path), status_path, f"{checkpoint}/status", trigger, channels,
+                         by_detection=True)]
+
+
 def read_channels(spark, path: str) -> DataFrame:
     return sinks.read_channels(spark, path).select(*ROUTED_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carewatch.operators.incidents import EVENT_COLUMNS, incident_events
 from carewatch.operators.parse import parse_telemetry
+from carewatch.operators.status import patient_status, station_feed, status_changes
 from carewatch.operators.trends import heart_rate_alerts, heart_rate_windows
 from carewatch.sinks import tables as sinks
 from carewatch.streaming import jobs, sources
@@ -126,3 +127,41 @@ def test_archive_and_status_streams_deduplicate_across_batches(spark, tmp_path):
         _run(jobs.start_status(sources.alert_message_files(spark, log), status, str(tmp_path / "ck-s"), TRIGGER))
     assert [r.alert_id for r in sinks.read_archive(spark, archive).collect()] == ["a"]
     assert [r.patient_key for r in sinks.read_status(spark, status).collect()] == ["2"]
+
+
+def test_alerts_reach_archive_and_statuses_through_named_queues(spark, tmp_path):
+    log, folder = str(tmp_path / "log"), str(tmp_path)
+    os.makedirs(log)
+    names = {"urgent_channel": "ward-a", "warning_channel": "ward-b", "archive_channel": "history"}
+    # Patient 1 recovers, 2 still lies on the floor, 3 has a slightly fast heart.
+    parts = [[reading(1, 0, spo2=80, seq=1), reading(2, 1, movement="Fall Detected", seq=2), reading(3, 2, hr=125, seq=3)],
+             [reading(1, 20, seq=4), reading(3, 20, seq=5)], [reading(3, 86_400, seq=6)]]
+
+    def consume():
+        _run(jobs.start_queue_consumers(spark, f"{folder}/channels", f"{folder}/archive", f"{folder}/status", f"{folder}/ckpt",
+                                        TRIGGER, names))
+
+    consume()
+    for i, part in enumerate(parts):
+        _deliver(telemetry(spark, part), log, i)
+        _run(jobs.start_alerting(sources.telemetry_files(spark, log), f"{folder}/channels", f"{folder}/rejects", f"{folder}/ckpt",
+                                 TRIGGER, channels=names))
+        consume()
+    archived = sorted((r.patient_id, r.rule) for r in sinks.read_archive(spark, f"{folder}/archive").collect())
+    assert archived == [(1, "VITALS_OXYGEN_LOW")] * 2 + [(2, "FALL_DETECTED"), (3, "HEART_RATE_TREND_10S")]
+    board_rows = patient_status(sinks.read_status(spark, f"{folder}/status")).collect()
+    assert sorted((r.patient_id, r.status, r.updated_at) for r in board_rows) == [
+        (2, "CRITICAL", "2024-01-01T00:00:01Z"), (3, "WARNING", "2024-01-01T00:00:10Z")]
+
+
+def test_statuses_follow_detection_order_in_any_delivery_order(spark, tmp_path):
+    def alert(seq, second, event):
+        body = {"patient_id": 1, "rule": "FALL_DETECTED", "incident_event_type": event, "active_incident_count": 0,
+                "detected_at": f"2024-01-01T00:00:0{second}Z"}
+        return seq, "nurse-urgent-alerts", json.dumps(body)
+    opened, resolved = alert(9, 1, "INCIDENT_OPEN"), alert(5, 2, "INCIDENT_RESOLVED")
+    for name, order in (("late", [resolved, opened]), ("early", [opened, resolved])):
+        for row in order:
+            changes = status_changes(station_feed(messages(spark, [row])), by_detection=True)
+            visible = sinks.apply_status_changes(changes, str(tmp_path / name))
+        assert visible.count() == 0
