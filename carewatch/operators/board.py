@@ -8,7 +8,7 @@ The three parts are disjoint, so the board is their union; every join is on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carewatch.functions.severity import is_critical_status
@@ -96,13 +96,18 @@ def order_board(board: DataFrame) -> DataFrame:
 
 
 def board_sections(ordered: DataFrame) -> DataFrame:
-    """Critical and normal sections, with ``position`` 1..m inside each in rank order."""
-    critical = is_critical_status(F.col("status"))
-    parts = []
-    for name, member in (("critical", critical), ("normal", ~critical)):
-        part = ordered.where(member).withColumn("section", F.lit(name))
-        parts.append(global_rank(part, [F.col("rank").asc()], name="position"))
-    return parts[0].unionByName(parts[1])
+    """Critical and normal sections, with ``position`` 1..m inside each in rank order.
+
+    The order keeps each section's pinned and other rows together, so the ranks at
+    which these (at most four) blocks start give all positions.
+    """
+    section = F.when(is_critical_status(F.col("status")), F.lit("critical")).otherwise(F.lit("normal"))
+    rows = ordered.withColumn("section", section)
+    pinned_first = Window.partitionBy("section").orderBy(F.desc("pinned")).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (rows.groupBy("section", "pinned").agg(F.min("rank").alias("_first"), F.count("*").alias("_rows"))
+              .select("section", "pinned", (F.col("_first") - 1 - F.coalesce(F.sum("_rows").over(pinned_first), F.lit(0))).alias("_before")))
+    return (rows.join(F.broadcast(blocks), ["section", "pinned"])
+            .select(*ordered.columns, "section", (F.col("rank") - F.col("_before")).cast("int").alias("position")))
 
 
 def board_summary(board: DataFrame) -> DataFrame:

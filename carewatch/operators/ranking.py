@@ -1,7 +1,7 @@
 """Gap-free global ranking without funnelling all rows through one task.
 
-Rows are range-partitioned on the sort key, each partition numbers its own
-rows, and a tiny per-partition count table (one row per partition, so the
+Rows are range-partitioned and sorted on the sort key, which numbers the rows of
+each partition, and a tiny per-partition count table (one row per partition, so the
 window over it is bounded by the partition count) turns local positions into
 global ranks.
 """
@@ -18,11 +18,12 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitio
     """Add ``name`` = 1..n following ``order``, which must be a total order."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    # The generated id holds the partition above bit 33 and the row's place below it.
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
     # Written once: the counts and the join below must see the same partition
     # ids, which two separate evaluations of the range shuffle need not give.
-    local = materialize(ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))),
-                        "ranked")
+    local = materialize(ranged.select("*", F.shiftright("_id", 33).alias("_part"),
+                                      (F.col("_id").bitwiseAND((1 << 33) - 1) + 1).alias("_local")).drop("_id"), "ranked")
     counts = local.groupBy("_part").agg(F.max("_local").alias("_n"))
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))

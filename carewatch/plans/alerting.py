@@ -47,9 +47,9 @@ def routed(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the routed alerts to channel folders and return the published messages read back."""
     out = session.job_folder(spark, "channels")
-    messages = session.materialize(routed_alerts(inputs.shared_readings(spark, data_dir), readings_stored=True),
-                                   "routed")
-    sinks.write_channels(messages, out, storage.new_write_id())
+    with session.intermediates(spark):
+        messages = routed_alerts(inputs.shared_readings(spark, data_dir), readings_stored=True)
+        sinks.write_channels(messages, out, storage.new_write_id())
     return sinks.read_channels(spark, out)
 
 
@@ -64,13 +64,13 @@ def run_alerting(raw: DataFrame, channels_path: str, quarantine_path: str, write
     rerun publishes nothing new.
     """
     spark = raw.sparkSession
-    session.checkpoint_root(spark)
-    split = session.materialize(parse.split_telemetry(raw), "split_telemetry")
-    readings = split.where(F.col("reason").isNull()).select(*READING_COLUMNS)
-    rejected = split.where(F.col("reason").isNotNull()).select("seq", "value", "reason", "ingest_time")
-    sinks.write_keyed(rejected, quarantine_path, "seq", write_id)
-    return sinks.write_channels(routed_alerts(readings, readings_stored=True), channels_path,
-                                write_id).select(*ROUTED_COLUMNS)
+    with session.intermediates(spark):
+        split = session.materialize(parse.split_telemetry(raw), "split_telemetry")
+        readings = split.where(F.col("reason").isNull()).select(*READING_COLUMNS)
+        rejected = split.where(F.col("reason").isNotNull()).select("seq", "value", "reason", "ingest_time")
+        sinks.write_keyed(rejected, quarantine_path, "seq", write_id)
+        return sinks.write_channels(routed_alerts(readings, readings_stored=True), channels_path,
+                                    write_id).select(*ROUTED_COLUMNS)
 
 
 def alerting_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ def unseen_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_archive(messages: DataFrame, archive_path: str, write_id: str, earlier: DataFrame | None = None) -> DataFrame:
     """Archive job: archive-queue deliveries appended to the table if unseen there and in ``earlier``."""
-    return sinks.insert_archive(AR.archive_records(messages), archive_path, write_id, earlier=earlier)
+    with session.intermediates(messages.sparkSession):
+        return sinks.insert_archive(AR.archive_records(messages), archive_path, write_id, earlier=earlier)
 
 
 def archive_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,8 +71,6 @@ def board_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return inputs.registry(spark, data_dir), inputs.status_rows(spark, data_dir), inputs.pins(spark, data_dir)
 
 
-
-
 def alerting_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     registry, status, pins = board_inputs(spark, data_dir)
     return B.enrich_status(status, registry, pins)
@@ -123,8 +121,9 @@ def board_view(registry: DataFrame, status: DataFrame, pins: DataFrame) -> tuple
 
 def deliver_board(registry: DataFrame, status: DataFrame, pins: DataFrame, path: str) -> None:
     """Write the board's rows to ``<path>/rows`` and its headline counts to ``<path>/counts``."""
-    rows, _ = board_view(registry, status, pins)
-    rows.write.parquet(f"{path}/rows")
+    with session.intermediates(registry.sparkSession):
+        rows, _ = board_view(registry, status, pins)
+        rows.write.parquet(f"{path}/rows")
     # Counted from the rows just written, so both outputs always agree.
     B.board_summary(registry.sparkSession.read.parquet(f"{path}/rows")).write.parquet(f"{path}/counts")
 

@@ -9,19 +9,18 @@ from carewatch.operators.parse import parse_telemetry, telemetry_clock
 from carewatch.sources.dimensions import load_registry, pins_from_members, status_from_keys
 
 
+PARSE_PARTITIONS = "spark.carewatch.parsePartitions"
+
+
 def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores.
+    """Spread the rows over ``spark.carewatch.parsePartitions`` tasks before they are parsed, if that is set.
 
-    Parsing JSON is the costliest per-row step and runs before any shuffle,
-    so a table stored as one large row group would be parsed by one task.
-    Many-file inputs already have enough splits and are left alone.
+    Parsing is the costliest step and runs before any shuffle, so one task would
+    parse a table stored as one large row group. Tables in many files need no
+    spreading, which is why it is left to the caller.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access: keep the scan as it is
-        return df
-    return df.repartition(cores) if splits < cores else df
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def raw_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:

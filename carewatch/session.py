@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -70,6 +73,26 @@ def job_folder(spark: SparkSession, job_name: str) -> str:
     return path
 
 
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes in this block when the block ends.
+
+    For jobs that store their results elsewhere before they leave the block.
+    """
+    folders: list[str] = []
+    outer = _intermediates.set(folders)
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        for path in folders:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df, name: str = "intermediate"):
     """Write ``df`` as a Parquet table in the shared checkpoint folder and
     continue from the written table.
@@ -79,6 +102,10 @@ def materialize(df, name: str = "intermediate"):
     lineage is cut: a lost executor re-reads the files instead of recomputing.
     """
     spark = df.sparkSession
-    path = f"{job_folder(spark, 'materialized')}/{name}"
+    folder = job_folder(spark, "materialized")
+    made = _intermediates.get()
+    if made is not None:
+        made.append(folder)
+    path = f"{folder}/{name}"
     df.write.parquet(path)
     return spark.read.parquet(path)

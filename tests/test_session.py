@@ -1,13 +1,27 @@
-from carewatch.plans.inputs import spread_scan
-from carewatch.session import materialize
+from pathlib import Path
+from urllib.parse import urlparse
 
+from carewatch.plans.inputs import PARSE_PARTITIONS, spread_scan
+from carewatch.session import intermediates, materialize
 
-def test_spread_only_when_fewer_splits_than_cores(spark):
-    cores = spark.sparkContext.defaultParallelism
+
+def test_scans_are_spread_only_on_request(spark):
     single = spark.range(100).coalesce(1)
-    assert spread_scan(single).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores * 2)
-    assert spread_scan(many) is many
+    assert spread_scan(single) is single
+    spark.conf.set(PARSE_PARTITIONS, "5")
+    try:
+        assert spread_scan(single).rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset(PARSE_PARTITIONS)
+
+
+def test_intermediates_are_removed_and_others_stay(spark):
+    kept = materialize(spark.range(3).toDF("id"))
+    with intermediates(spark):
+        made = materialize(spark.range(4).toDF("id"))
+        assert made.count() == 4
+    assert kept.count() == 3
+    assert not Path(urlparse(made.inputFiles()[0]).path).exists()
 
 
 def test_materialize_reads_back_a_written_table(spark):
