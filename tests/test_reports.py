@@ -35,6 +35,7 @@ def test_vital_quantiles_rank_error(spark, sf001):
 
 
 def test_delivery_delays(spark, data_root):
+    exact = ISO_DATE_TIME.replace(r"\z", r"\Z")  # the same anchor as Python spells it
     import re
     for folder in (f"{data_root}/sf0.01", f"{data_root}/odd"):
         delays = defaultdict(list)
@@ -44,7 +45,7 @@ def test_delivery_delays(spark, data_root):
             except (TypeError, ValueError):
                 continue
             text = payload.get("detected_at") if isinstance(payload, dict) else None
-            match = re.match(ISO_DATE_TIME, text) if isinstance(text, str) else None
+            match = re.match(exact, text) if isinstance(text, str) else None
             if not match or not match.group(4):
                 continue
             stamp = dt.datetime.fromisoformat(text.replace("Z", "+00:00").replace(" ", "T"))
