@@ -1,10 +1,12 @@
 """License notices in texts, by exact phrases and by similarity to known notices.
 
-Every line of every text is joined with the notices whose words it contains to
-a threshold. Words are ordered by their frequency in the whole corpus. A line
-that contains enough of a notice must contain one of its rarest words, so only
-lines with such a word are looked at; their length and the place of that word
-then rule out most of them before any sets are compared.
+Every passage of every text is joined with the notices whose words it contains
+to a threshold. A passage is a little longer than the notice and may run over
+line breaks, as notices are often wrapped. Words are ordered by their frequency
+in the whole corpus. A passage that contains enough of a notice must contain one
+of its rarest words, so only passages around such a word are looked at; their
+length and the place of that word then rule out most of them before any sets are
+compared.
 """
 
 from __future__ import annotations
@@ -21,10 +23,14 @@ from pyspark.sql import functions as F
 from carewatch.llm import textblocks
 
 CONTAINED = 0.9
+# So many other words may stand among those of a notice on one line, such as a name or the terms. Most lines fit in whole.
+OTHER_WORDS = 15
+# Over line breaks only a few may, such as comment marks, so that the text before a notice does not add to it.
+OTHER_WORDS_OVER_LINES = 3
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-# Sentences by which public licenses are usually named or begun, each on one line.
+# Sentences by which public licenses are usually named or begun.
 NOTICES = [
     ("Licensed under the Apache License, Version 2.0", "apache-2.0"),
     ("licensed under the GNU General Public License, version 2", "gpl-2.0"),
@@ -45,7 +51,6 @@ NOTICES = [
 _WORD = textblocks.byte_set(bytes(range(0x30, 0x3A)) + bytes(range(0x61, 0x7B)) + bytes(range(0x80, 0x100)))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
-_NOT_NEWLINE = textblocks.byte_set(b"\n", inverted=True)
 
 
 def word_hashes(block: textblocks.TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,12 +67,16 @@ def _hashes_of(texts: list[str]) -> list[np.ndarray]:
 
 @dataclass
 class NoticeIndex:
-    """Phrases and notices as numbers of known words, the rarest word being 0."""
+    """Phrases and notices as numbers of known words, the rarest word being 0.
+
+    ``lengths`` has the number of words of each notice, repeated ones included.
+    """
 
     known: np.ndarray
     numbers: np.ndarray
     phrases: list[tuple[np.ndarray, str]]
     notices: list[tuple[list[int], int, str]]
+    lengths: list[int]
     by_rare_word: dict[int, list[tuple[int, int]]]
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
@@ -82,7 +91,7 @@ def build_index(frequency: dict[int, int], phrases: dict[str, str], notices: lis
     known = np.unique(np.concatenate([*phrase_words, *notice_words]))
     numbers = np.empty(len(known), np.int64)
     numbers[np.lexsort([known, [frequency.get(h, 0) for h in known.tolist()]])] = np.arange(len(known))
-    index = NoticeIndex(known, numbers, [], [], {})
+    index = NoticeIndex(known, numbers, [], [], [len(words) for words in notice_words], {})
     index.phrases = [(index.of(words), label) for words, label in zip(phrase_words, phrases.values(), strict=True)]
     for words, (_, label) in zip(notice_words, notices, strict=True):
         ordered = sorted(set(index.of(words).tolist()))
@@ -93,15 +102,18 @@ def build_index(frequency: dict[int, int], phrases: dict[str, str], notices: lis
     return index
 
 
-def contained_notices(index: NoticeIndex, words: list[int]) -> dict[str, float]:
-    """Labels of the notices that a line contains to the threshold, with the share contained.
+def contained_notices(index: NoticeIndex, words: list[int], only: int | None = None) -> dict[str, float]:
+    """Labels of the notices that a passage contains to the threshold, with the share contained.
 
-    ``words`` are the line's distinct known words in ascending order.
+    ``words`` are the passage's distinct known words in ascending order. With
+    ``only``, it is compared with the notice of that number alone.
     """
     found: dict[str, float] = {}
     seen, own = set(), set(words)
     for at, word in enumerate(words):
         for number, place in index.by_rare_word.get(word, ()):
+            if only is not None and number != only:
+                continue
             ordered, least, label = index.notices[number]
             # The rest of the shorter side bounds what can still be shared from the first common word on.
             if number in seen or min(len(ordered) - place, len(words) - at) < least:
@@ -113,6 +125,36 @@ def contained_notices(index: NoticeIndex, words: list[int]) -> dict[str, float]:
     return found
 
 
+def notices_in_passages(index: NoticeIndex, numbers: np.ndarray, words: np.ndarray, lines: np.ndarray) -> Iterator[tuple[int, str, float]]:
+    """Row, label and share of every passage that contains a notice to the threshold.
+
+    ``numbers`` are those of all words of a block, ``words`` each row's range of
+    them, and ``lines`` the words that follow a line break, in order.
+    """
+    rare = np.flatnonzero(np.isin(numbers, list(index.by_rare_word)))
+    if not len(rare):
+        return
+    known = np.flatnonzero(numbers >= 0)
+    after = np.searchsorted(rare, known)
+    apart = np.minimum(np.abs(rare[np.minimum(after, len(rare) - 1)] - known), np.abs(known - rare[np.maximum(after - 1, 0)]))
+    near = known[apart < max(index.lengths) + OTHER_WORDS]
+    lines = np.append(lines, len(numbers))
+    for number, ((ordered, least, _), length) in enumerate(zip(index.notices, index.lengths, strict=True)):
+        # The fullest passages begin with a word of the notice; those with too few of its words are left out.
+        own = near[np.isin(numbers[near], ordered)]
+        lasts = own[least - 1:]
+        firsts = own[:len(lasts)]
+        rows = np.searchsorted(words, firsts, "right") - 1
+        line_ends = lines[np.searchsorted(lines[:-1], firsts, "right")]
+        ends = np.clip(line_ends, firsts + length + OTHER_WORDS_OVER_LINES, firsts + length + OTHER_WORDS)
+        ends = np.minimum(ends, words[rows + 1])
+        enough = lasts < ends
+        for r, a, b in zip(rows[enough].tolist(), firsts[enough].tolist(), ends[enough].tolist(), strict=True):
+            passage = sorted(set(numbers[a:b].tolist()) - {-1})
+            for label, share in contained_notices(index, passage, number).items():
+                yield r, label, share
+
+
 def corpus_frequency(docs: DataFrame, known: np.ndarray) -> dict[int, int]:
     """How often each known word occurs in all texts. One row per known word reaches the driver."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +177,7 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: list[tuple
     Returns doc_id, n_words, n_base (places of phrases), first_word and
     last_word (the first and last of them, in words from 0), base_labels,
     labels (with those of notices; both arrays sorted and distinct) and score,
-    the largest share of a notice that a line contains, or 0 if none reaches
+    the largest share of a notice that a passage contains, or 0 if none reaches
     the threshold. A null text counts as empty. Repeated rows give one row
     each, and columns other than doc_id and text are not read.
     """
@@ -172,17 +214,10 @@ def _scan_block(index: NoticeIndex, rows: pa.RecordBatch, block: textblocks.Text
             base.setdefault(r, set()).add(label)
 
     labels, score = {r: set(own) for r, own in base.items()}, np.zeros(n)
-    rare = np.flatnonzero(np.isin(numbers, list(index.by_rare_word)))
-    line_starts, line_lengths, lines = textblocks.word_spans(block, _NOT_NEWLINE)
-    line = np.unique(np.searchsorted(line_starts, starts[rare], "right") - 1)
-    begins = np.searchsorted(starts, line_starts[line])
-    ends = np.searchsorted(starts, line_starts[line] + line_lengths[line])
-    enough = ends - begins >= min((least for _, least, _ in index.notices), default=0)
-    for r, a, b in zip((np.searchsorted(lines, line, "right") - 1)[enough].tolist(), begins[enough].tolist(), ends[enough].tolist(), strict=True):
-        own = np.unique(numbers[a:b])
-        for label, share in contained_notices(index, own[own >= 0].tolist()).items():
-            labels.setdefault(r, set()).add(label)
-            score[r] = max(score[r], share)
+    lines = np.searchsorted(starts, np.flatnonzero(block.data[:block.size] == ord("\n")))
+    for r, label, share in notices_in_passages(index, numbers, words, lines):
+        labels.setdefault(r, set()).add(label)
+        score[r] = max(score[r], share)
     listed = lambda found: pa.array([sorted(found.get(r, ())) for r in range(n)], pa.list_(pa.string()))
     return pa.RecordBatch.from_arrays(
         [rows.column("doc_id"), pa.array(np.diff(words)), pa.array(count), pa.array(first, mask=first < 0), pa.array(last, mask=last < 0),

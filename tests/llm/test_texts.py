@@ -91,6 +91,48 @@ def test_license_phrases_and_notices(spark):
     assert found[7][1:5] == (2, 0, 5, ["cc-by"])
 
 
+def test_wrapped_and_scattered_notices(spark):
+    wrapped = [
+        " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that",
+        "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy",
+        "modify it under the terms of the GNU Lesser General Public\r\nLicense as published by the Free Software Foundation"]
+    scattered = (" " + "word " * 40).join("Redistribution and use in source and binary forms with or without modification are permitted".split())
+    one_line = "Released as open source software by its authors under the terms of the MIT license"
+    halves = ["Redistribution and use in source and binary forms,", "with or without modification, are permitted"]
+    before = "the 2nd and nd of five other words here\nLicensed under CC BY-NC 4.0"
+    found = sorted(licenses.scan(frame(spark, list(enumerate([*wrapped, scattered, one_line, *halves, before]))).coalesce(1)).collect())
+    assert [("bsd" in r.labels, "mpl-2.0" in r.labels, "lgpl" in r.labels) for r in found[:3]] == [
+        (True, False, False), (False, True, False), (False, False, True)]
+    assert [r.score for r in found] == [1.0, 1.0, 1.0, 0.0, 1.0, 0.0, 0.0, 1.0]
+    assert found[7].labels == ["cc-by", "cc-by-nc"]
+
+
+def test_passages_equal_trying_all():
+    draw = random.Random(7)
+    names = "abcdefghijkl"
+    notices = [(" ".join(draw.choices(names, k=draw.randint(2, 9))), f"n{k}") for k in range(12)]
+    frequency = {int(h): draw.randint(1, 9) for h in licenses._hashes_of([" ".join(names)])[0]}
+    index = licenses.build_index(frequency, {}, notices, 0.7)
+    for _ in range(60):
+        texts = [[draw.choice(names if draw.random() < 0.2 else "xyz") + draw.choice(["\n", *" " * 15]) for _ in range(draw.randint(0, 70))] for _ in range(3)]
+        expected = {}
+        for r, text in enumerate(texts):
+            for notice, label in notices:
+                own, length = set(notice.split()), len(notice.split())
+                passages = ["".join(text[k:k + length + licenses.OTHER_WORDS]).split("\n")[0] for k in range(len(text))]
+                passages += ["".join(text[k:k + length + licenses.OTHER_WORDS_OVER_LINES]) for k in range(len(text))]
+                share = max((len(own & set(p.split())) / len(own) for p in passages), default=0)
+                if share >= 0.7 - 1e-9:
+                    expected[r, label] = share
+        block = textblocks.from_array(pa.array(["".join(t) for t in texts]))
+        starts, hashes, words = licenses.word_hashes(block)
+        lines = np.searchsorted(starts, np.flatnonzero(block.data[:block.size] == ord("\n")))
+        found = {}
+        for r, label, share in licenses.notices_in_passages(index, index.of(hashes), words, lines):
+            found[r, label] = max(found.get((r, label), 0), share)
+        assert found == expected
+
+
 def test_contained_notices_equal_comparing_all():
     draw = random.Random(6)
     names = "abcdefghijkl"
