@@ -5,9 +5,9 @@ the columns of documents: poor texts, texts without a language and
 near-duplicates leave, and personal data is replaced. The last stage packs what
 is left into training sequences.
 
-Rows that share a doc_id, or have none, leave a stage only if it rejects all of
-them. Repeated rows leave with the near-duplicates. An empty table passes
-through as an empty table.
+Each row is judged on its own, also if it shares its doc_id with others or has
+none. Repeated rows leave with the near-duplicates. An empty table passes through
+as an empty table.
 """
 
 from __future__ import annotations
@@ -22,33 +22,48 @@ from carewatch.llm import bpe, languages, packing, personal_data, quality, simha
 LEAST_LANGUAGE_SHARE = 0.5
 
 
-def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Documents but for those whose id has no row with ``kept`` in the verdicts (doc_id, kept)."""
-    rejected = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where(~F.col("kept"))
+# Tells rows apart within a stage, whatever their ids.
+ROW = "pipeline_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a number for each row, written so that it is the same whenever they are read."""
+    return session.materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    """Numbered documents whose doc_id is the row's number, so that operators report on each row."""
+    return numbered.withColumn("doc_id", F.col(ROW))
+
+
+def _without(numbered: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Numbered documents but for the rejected rows (doc_id, the row's number), without the numbers."""
     # Written first, so that Spark knows its size when it chooses how to join.
-    rejected = session.materialize(rejected.select(F.col("doc_id").alias("rejected_id")), "rejected")
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"]), "left_anti")
+    rejected = session.materialize(rejected.select(F.col("doc_id").alias(ROW)), "rejected")
+    return numbered.join(rejected, ROW, "left_anti").drop(ROW)
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return _without(docs, quality.judge(docs).select("doc_id", "kept"))
+    docs = _numbered(docs)
+    return _without(docs, quality.judge(_by_row(docs)).where(~F.col("kept")))
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without a main language. Labels learned from those that have one."""
-    found = languages.label(docs, languages.train(docs))
+    docs = _numbered(docs)
+    found = languages.label(_by_row(docs), languages.train(docs))
     known = (F.col("lang_pred") != languages.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE)
-    return _without(docs, found.select("doc_id", known.alias("kept")))
+    return _without(docs, found.where(~known))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group, and one of repeated rows."""
-    groups = simhash.near_duplicates(docs)
-    left = _without(docs, groups.select("doc_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
-    repeated = left.groupBy(F.col("doc_id").alias("repeated_id")).count().where("count > 1").select("repeated_id")
-    repeated = session.materialize(repeated, "repeated")
-    same = left["doc_id"].eqNullSafe(repeated["repeated_id"])
-    return left.join(repeated, same, "left_anti").unionByName(left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    """Keep one row of each group: that with the smallest id, or any if none has an id."""
+    docs = _numbered(docs)
+    groups = session.materialize(simhash.near_duplicates(_by_row(docs)).select("doc_id", "component_id"), "groups")
+    ids = docs.select(F.col(ROW).alias("doc_id"), F.col("doc_id").alias("own_id"))
+    first = F.min(F.struct(F.col("own_id").isNull(), "own_id", "doc_id"))["doc_id"]
+    kept = groups.join(ids, "doc_id").groupBy("component_id").agg(first.alias("doc_id")).select("doc_id")
+    return _without(docs, groups.join(kept, "doc_id", "left_anti"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

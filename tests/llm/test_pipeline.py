@@ -22,13 +22,28 @@ def test_stages(spark):
     ids = lambda name: [r.doc_id for r in steps[name].select("doc_id").collect()]
     assert {i for i, _ in clean} <= set(ids("PII"))
     assert not {2, 3, 4, 12} & set(ids("quality rules"))
-    # Both rows without an id stay, as one of them is a sound text.
+    # Of the two rows without an id, only the sound text stays.
+    assert ids("SimHash near-dedup").count(None) == 1
     kept = [i for i in ids("SimHash near-dedup") if i is not None]
     assert 5 in kept and not {6, 7} & set(kept) and len(kept) == len(set(kept))
     assert "[email]" in steps["PII"].where("doc_id = 600").first().text
     assert set(ids("best-fit packing")) == set(ids("PII"))
 
 
+def test_rows_with_a_shared_id_or_none_are_judged_each(spark):
+    draw = random.Random(13)
+    sound = [words(draw, 150) for _ in range(4)]
+    near = sound[0].replace(" ", "  ", 1).replace("the", "The", 1)
+    rows = [(i, t) for i in (None, 7) for t in ("too short", "12 34 " * 3 + " ".join(map(str, range(100, 160))))]
+    rows += [(None, near), (None, sound[0]), (None, sound[1]), (7, sound[2]), (7, sound[3]), (9, sound[3]), (3, sound[3] + " ")]
+    docs = frame(spark, rows)
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = session.materialize(stage(spark, docs, ""), "stage")
+    left = [(r.doc_id, r.text.strip()) for r in docs.collect()]
+    assert len(left) == 4 and {(None, sound[1]), (7, sound[2]), (3, sound[3])} < set(left)
+    assert len({(None, near), (None, sound[0])} & set(left)) == 1
+
+
 def test_empty_corpus(spark):
     docs = frame(spark, [])
     for _, stage in corpus_pipeline.STAGES:
