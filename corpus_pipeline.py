@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from carewatch import session
 from carewatch.llm import bpe, languages, packing, personal_data, quality, simhash
 
-# The language of a text must hold at least this share of its letters.
-LEAST_LANGUAGE_SHARE = 0.5
-
 
 # Tells rows apart within a stage, whatever their ids.
 ROW = "pipeline_row"
@@ -49,11 +46,16 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without a main language. Labels learned from those that have one."""
+    """Drop texts without a language. Labels are learned from rows that have one.
+
+    Texts in several languages stay, however their letters are shared among them.
+    If no row has a language, only texts without letters leave.
+    """
+    model = languages.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     docs = _numbered(docs)
-    found = languages.label(_by_row(docs), languages.train(docs))
-    known = (F.col("lang_pred") != languages.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE)
-    return _without(docs, found.where(~known))
+    return _without(docs, languages.label(_by_row(docs), model).where(F.col("lang_pred") == languages.UNDETERMINED))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

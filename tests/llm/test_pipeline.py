@@ -3,7 +3,8 @@
 import random
 
 import corpus_pipeline
-from corpus import frame, odd_texts, words
+from corpus import ENGLISH, GERMAN, frame, odd_texts, words
+from pyspark.sql import functions as F
 
 from carewatch import session
 
@@ -44,6 +45,19 @@ def test_rows_with_a_shared_id_or_none_are_judged_each(spark):
     assert len({(None, near), (None, sound[0])} & set(left)) == 1
 
 
+def test_texts_in_several_languages_or_a_corpus_without_labels(spark):
+    draw = random.Random(14)
+    french = "les des une dans pour que qui avec sur pas sont mais nous vous elle cette leur aussi tout comme".split()
+    own = {"en": ENGLISH, "de": GERMAN, "fr": french}
+    rows = [(k, words(draw, 60, own[lang]), lang) for k, lang in enumerate([*own] * 20)]
+    rows += [(100, ". ".join(words(draw, 40, o) for o in own.values()), None), (101, "12 ... 34", None), (102, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for asked in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        left = corpus_pipeline.drop_unknown_languages(spark, asked, "")
+        assert left.columns == docs.columns
+        assert sorted(r.doc_id for r in left.collect()) == [*range(60), 100]
+
+
 def test_empty_corpus(spark):
     docs = frame(spark, [])
     for _, stage in corpus_pipeline.STAGES:
