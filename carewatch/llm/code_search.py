@@ -32,6 +32,11 @@ QUERY_STEP = 50
 BLOCK_CODES = 1 << 20
 BLOCK_QUERIES = 1 << 14
 
+# Smaller tables are searched in about this many tasks, unless that leaves a task fewer queries than these.
+# Each part of the queries needs its own copy of the codes, so large tables, which have many blocks, keep large parts.
+SEARCH_TASKS = 64
+FEWEST_QUERIES = 1 << 10
+
 
 def sign_codes(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """vec_id and a 64-bit code with a bit for each of the first 64 components above 0.
@@ -93,12 +98,19 @@ def flips(radius: int) -> np.ndarray:
     return np.array([sum(1 << b for b in bits) for bits in combinations(range(WIDTH), radius)], np.int64)
 
 
+def block_counts(codes: int, queries: int, block_codes: int, block_queries: int) -> tuple[int, int]:
+    """Into how many blocks the codes are dealt, and into how many parts the queries."""
+    blocks = max(1, math.ceil(codes / block_codes))
+    spread = min(math.ceil(queries / FEWEST_QUERIES), math.ceil(SEARCH_TASKS / blocks))
+    return blocks, max(1, spread, math.ceil(queries / block_queries))
+
+
 def search_blocks(holders: DataFrame, asked: DataFrame, wanted: int, block_codes: int, block_queries: int) -> DataFrame:
     """The ``wanted`` nearest codes within each block of codes, for every query: query, distance, ids.
 
     Holders have distinct codes and their ids in order; asked has distinct queries.
     """
-    blocks, parts = (max(1, math.ceil(t.count() / most)) for t, most in ((holders, block_codes), (asked, block_queries)))
+    blocks, parts = block_counts(holders.count(), asked.count(), block_codes, block_queries)
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     dealt = lambda column, count: F.pmod(F.xxhash64(column), F.lit(count)).cast("int")
     codes = holders.withColumn("block", dealt("code", blocks)).withColumn("part", every(parts))
@@ -114,6 +126,8 @@ def search_blocks(holders: DataFrame, asked: DataFrame, wanted: int, block_codes
         return pa.table({"query": np.repeat(asking["query"].to_numpy(), counts), "distance": distances.astype(np.int32),
                          "ids": held["ids"].take(pa.array(rows))})
 
+    # A given number of partitions is kept, while small ones would be merged into one task.
+    codes, queries = (t.repartition(2 * blocks * parts, "block", "part") for t in (codes, queries))
     return codes.groupBy("block", "part").cogroup(queries.groupBy("block", "part")).applyInArrow(
         search, "query long, distance int, ids array<long>")
 

@@ -7,7 +7,9 @@ from collections import defaultdict
 import numpy as np
 import xxhash
 from corpus import frame, odd_texts, words
+from pyspark.sql import functions as F
 
+from carewatch import session
 from carewatch.llm import code_search, simhash
 from carewatch.llm.components import components
 
@@ -116,6 +118,16 @@ def test_nearest_codes(spark):
         assert found == expected
 
 
+def test_small_tables_are_searched_in_many_tasks(spark):
+    codes = spark.range(8000).select(F.xxhash64("id").alias("code"), F.array("id").alias("ids"))
+    codes = session.materialize(codes, "codes")
+    found = code_search.search_blocks(codes, codes.select(F.col("code").alias("query")), 1, code_search.BLOCK_CODES, code_search.BLOCK_QUERIES)
+    tasks = found.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*").alias("n"), F.max("distance").alias("far")).collect()
+    assert len(tasks) >= 4 and sum(t.n for t in tasks) == 8000 and not any(t.far for t in tasks)
+    # Large tables have enough blocks; more parts would only copy their codes.
+    assert code_search.block_counts(100 << 20, 2 << 20, 1 << 20, 1 << 14) == (100, 128)
+
+
 def test_fewer_codes_than_wanted_and_odd_vectors(spark):
     rows = [(1, [1.0] * 64), (2, [1.0, None, -1.0]), (3, None), (None, [1.0]), (4, [])]
     codes = code_search.sign_codes(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
