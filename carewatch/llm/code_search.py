@@ -39,14 +39,15 @@ FEWEST_QUERIES = 1 << 10
 
 
 def sign_codes(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
-    """vec_id and a 64-bit code with a bit for each of the first 64 components above 0.
+    """vec_id and a 64-bit code with a bit for each component above 0.
 
     Missing and null components count as 0; rows without a vector or an id have no code.
+    A vector with more than 64 components is an error.
     """
-    parts = F.slice(vector_column, 1, BITS)
-    bits = F.zip_with(parts, F.sequence(F.lit(0), F.lit(BITS - 1)),
+    bits = F.zip_with(vector_column, F.sequence(F.lit(0), F.lit(BITS - 1)),
                       lambda x, k: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), k)).otherwise(F.lit(0).cast("long")))
-    code = F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+    code = F.when(F.size(vector_column) > BITS, F.raise_error(F.lit(f"a vector has more than {BITS} components"))).otherwise(
+        F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)))
     return vectors.where(F.col(id_column).isNotNull() & F.col(vector_column).isNotNull()).select(
         F.col(id_column).alias("vec_id"), code.alias("code"))
 

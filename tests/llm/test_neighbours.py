@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 from corpus import frame, odd_texts, words
 from pyspark.sql import functions as F
@@ -128,6 +129,12 @@ def test_small_tables_are_searched_in_many_tasks(spark):
     assert code_search.block_counts(100 << 20, 2 << 20, 1 << 20, 1 << 14) == (100, 128)
 
 
+def test_longer_vectors_are_refused(spark):
+    vectors = spark.createDataFrame([(1, [1.0] * 65)], "vec_id long, embedding array<float>")
+    with pytest.raises(Exception, match="more than 64 components"):
+        code_search.sign_codes(vectors).collect()
+
+
 def test_fewer_codes_than_wanted_and_odd_vectors(spark):
     rows = [(1, [1.0] * 64), (2, [1.0, None, -1.0]), (3, None), (None, [1.0]), (4, [])]
     codes = code_search.sign_codes(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
