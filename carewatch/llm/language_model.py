@@ -29,7 +29,7 @@ from carewatch.llm import textblocks
 ORDER = 2
 # Counts above this are taken as they are, smaller ones are discounted.
 MOST_DISCOUNTED = 5
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 PARTITION_KEYS = 1 << 20
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 7, 2
 
@@ -67,7 +67,7 @@ def packed_blocks(docs: DataFrame, most: int = BLOCK_BYTES) -> DataFrame:
 def _packed(batches: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
     body = pa.BufferOutputStream()
     texts = pa.Table.from_batches(batches).combine_chunks()
-    with pa.ipc.new_stream(body, _TEXTS, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+    with pa.ipc.new_stream(body, _TEXTS, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))) as stream:
         stream.write_table(texts)
     learned = pc.sum(texts.column("learned")).cast(pa.int64()).as_py()
     return pa.record_batch([pa.array([body.getvalue().to_pybytes()], pa.binary()), pa.array([size]), pa.array([learned])], ["body", "size", "learned"])
