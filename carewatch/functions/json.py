@@ -23,9 +23,14 @@ def parse(text: Column) -> Column:
 
 
 def parse_whole(text: Column) -> Column:
-    """VARIANT of ``text`` if it is one JSON value with nothing after it; else NULL."""
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.variant_get(listed, "$[1]", "variant").isNull(), F.variant_get(listed, "$[0]", "variant"))
+    """VARIANT of ``text`` if it is one JSON value with nothing after it; else NULL.
+
+    The text is parsed as the first item of a list that ends with the text's own
+    hash. Whatever the text adds after its value, the second item is then another.
+    """
+    digest = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), digest.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "long") == digest, F.variant_get(listed, "$[0]", "variant"))
 
 
 def field(doc: Column, name: str) -> Column:
@@ -52,10 +57,6 @@ def present(doc: Column, name: str) -> Column:
     return field(doc, name).isNotNull()
 
 
-def is_null(doc: Column, name: str) -> Column:
-    return raw(doc, name) == F.lit("null")
-
-
 def is_string(raw_json: Column) -> Column:
     return raw_json.startswith('"')
 
@@ -69,8 +70,9 @@ def text(doc: Column, name: str) -> Column:
 
     NULL when the key is absent or JSON null.
     """
-    return (F.when(is_null(doc, name), F.lit(None).cast("string")).when(_whole_decimal(doc, name), raw(doc, name))
-            .otherwise(F.variant_get(doc, f"$.{name}", "string")))
+    value = F.variant_get(doc, f"$.{name}", "string")
+    whole_decimal = value.rlike(JSON_INTEGER) & F.schema_of_variant(field(doc, name)).startswith("DECIMAL")
+    return F.when(whole_decimal, F.concat(value, F.lit(".0"))).otherwise(value)
 
 
 def truncate_to_int(number_text: Column) -> Column:
@@ -78,18 +80,6 @@ def truncate_to_int(number_text: Column) -> Column:
     return F.trim(number_text).try_cast("double").try_cast("int")
 
 
-
-
-def text_or_default(doc: Column, name: str, default: Column | str,
-                    blank_is_missing: bool = False) -> Column:
-    """Field text, or ``default`` when absent or null (and when blank, if asked)."""
-    value = text(doc, name)
-    if blank_is_missing:
-        value = F.when(~value.rlike(r"^\s*$"), value)
-    default_col = default if isinstance(default, Column) else F.lit(default)
-    return F.coalesce(value, default_col)
-
-
 def coerce_int(raw_json: Column, as_text: Column, default: int = 0) -> Column:
     """Integer coercion in the manner of a lenient JSON reader.
 

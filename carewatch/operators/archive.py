@@ -15,17 +15,13 @@ from carewatch.schemas import ARCHIVE_COLUMNS
 BLANK = r"^\s*$"
 
 
-def _archive_patient_id(doc: Column) -> Column:
-    r = J.raw(doc, "patient_id")
-    as_text = F.variant_get(doc, "$.patient_id", "string")
-    return F.coalesce(
-        F.when(r.rlike(J.JSON_INTEGER), r.try_cast("int"))
-        .when(J.is_string(r) & as_text.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(as_text).try_cast("int")),
-        F.lit(-1))
+# Text fields of a record, with what stands in for an absent, null or blank one.
+TEXT_DEFAULTS = {"rule": "UNKNOWN_RULE", "severity": "UNKNOWN", "location_zone": "Unknown", "movement_status": "Unknown",
+                 "message": "No message", "telemetry_timestamp": "Unknown"}
 
 
-def _window_bound(doc: Column, name: str) -> Column:
-    return F.when(J.present(doc, name), J.text_or_default(doc, name, "", blank_is_missing=True))
+def _or_default(name: str, default: Column) -> Column:
+    return F.coalesce(F.when(~F.col(name).rlike(BLANK), F.col(name)), default).alias(name)
 
 
 def archive_records(messages: DataFrame, channel: str = S.ARCHIVE_CHANNEL) -> DataFrame:
@@ -33,38 +29,32 @@ def archive_records(messages: DataFrame, channel: str = S.ARCHIVE_CHANNEL) -> Da
 
     Null or blank payloads are skipped; malformed ones are kept with
     ``parse_error`` and default fields. Text fields fall back to defaults
-    when absent, null or blank. ``patient_id`` is -1 unless it is an integer
-    or integer text. ``avg_heart_rate`` is kept only when it is a JSON number.
-    An absent window bound stays null and a null one becomes ``""``. Without
-    an ``alert_id`` the record gets a deterministic id from its delivery.
+    when absent, null or blank. ``patient_id`` is a number or text holding one,
+    with decimals truncated, true as 1 and false as 0; else -1.
+    ``avg_heart_rate`` is kept only when it is a JSON number. An absent window
+    bound stays null and a null one becomes ``""``. Without an ``alert_id`` the
+    record gets a deterministic id from its delivery.
     """
     rows = messages.where((F.col("channel") == channel) & F.col("payload").isNotNull()
                           & ~F.col("payload").rlike(BLANK))
-    doc = J.parse(F.col("payload"))
-    with_doc = rows.select("message_seq", "channel", "payload", "published_at", doc.alias("_doc"))
-    d = F.col("_doc")
-    avg_raw = J.raw(d, "avg_heart_rate")
-    return with_doc.select(
-        J.text_or_default(d, "alert_id", stable_id("archive", F.col("channel"), F.col("message_seq")),
-                          blank_is_missing=True).alias("alert_id"),
-        J.text_or_default(d, "rule", "UNKNOWN_RULE", blank_is_missing=True).alias("rule"),
-        J.text_or_default(d, "severity", "UNKNOWN", blank_is_missing=True).alias("severity"),
-        _archive_patient_id(d).alias("patient_id"),
-        J.text_or_default(d, "location_zone", "Unknown", blank_is_missing=True).alias("location_zone"),
-        J.text_or_default(d, "movement_status", "Unknown", blank_is_missing=True).alias("movement_status"),
-        J.text_or_default(d, "message", "No message", blank_is_missing=True).alias("message"),
-        J.text_or_default(d, "telemetry_timestamp", "Unknown", blank_is_missing=True).alias("telemetry_timestamp"),
-        J.text_or_default(d, "detected_at", iso_instant(F.col("published_at")),
-                          blank_is_missing=True).alias("detected_at"),
+    d, bounds = F.col("_doc"), ["window_start", "window_end"]
+    # Each field is looked up once; what follows reads these columns.
+    fields = rows.select("message_seq", "channel", "payload", "published_at", J.parse(F.col("payload")).alias("_doc")).select(
+        "message_seq", "channel", "payload", "published_at", d.isNull().alias("parse_error"),
+        *[J.text(d, f).alias(f) for f in ("alert_id", "detected_at", "patient_id", *TEXT_DEFAULTS, *bounds)],
+        *[F.to_json(J.field(d, f)).alias(f"{f}__json") for f in ("patient_id", "avg_heart_rate", *bounds)])
+    mean = F.col("avg_heart_rate__json")
+    return fields.select(
+        _or_default("alert_id", stable_id("archive", F.col("channel"), F.col("message_seq"))),
+        _or_default("rule", F.lit(TEXT_DEFAULTS["rule"])), _or_default("severity", F.lit(TEXT_DEFAULTS["severity"])),
+        J.coerce_int(F.col("patient_id__json"), F.col("patient_id"), -1).alias("patient_id"),
+        *[_or_default(f, F.lit(TEXT_DEFAULTS[f])) for f in ("location_zone", "movement_status", "message", "telemetry_timestamp")],
+        _or_default("detected_at", iso_instant(F.col("published_at"))),
         F.coalesce(F.col("channel"), F.lit("unknown")).alias("source_queue"),
-        F.col("published_at").alias("archived_at"),
-        F.col("payload").alias("raw_payload"),
-        d.isNull().alias("parse_error"),
-        F.when(J.is_number(avg_raw), avg_raw.try_cast("double")).alias("avg_heart_rate"),
-        _window_bound(d, "window_start").alias("window_start"),
-        _window_bound(d, "window_end").alias("window_end"),
-        "message_seq",
-    )
+        F.col("published_at").alias("archived_at"), F.col("payload").alias("raw_payload"), "parse_error",
+        F.when(J.is_number(mean), mean.try_cast("double")).alias("avg_heart_rate"),
+        *[F.when(F.col(f"{b}__json").isNotNull(), _or_default(b, F.lit(""))).alias(b) for b in bounds],
+        "message_seq")
 
 
 def dedup_archive(records: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ chain needs an ordered fold (``heartbeats``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,16 +42,16 @@ def zone_key(zone: Column) -> Column:
     return F.coalesce(F.replace(F.upper(trimmed), F.lit(" "), F.lit("_")), F.lit("UNKNOWN"))
 
 
-def rule_flags(readings: DataFrame) -> DataFrame:
-    """Per reading: arrival micros, and each rule's active flag (after the
-    recovery override) and severity."""
+def rule_flags(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Per reading: arrival micros, each rule's active flag (after the recovery
+    override) and severity, and the columns to ``keep``."""
     rec = R.recovered()
     return readings.select(
         "seq", "patient_id", "ingest_time", F.unix_micros("ingest_time").alias("t_us"), *_READING_FIELDS,
         rec.alias("recovered"),
         (R.oxygen_condition() & ~rec).alias("c_o"), R.oxygen_severity().alias("sev_o"),
         (R.geofence_condition() & ~rec).alias("c_g"), R.geofence_severity().alias("sev_g"),
-        (R.fall_condition() & ~rec).alias("c_f"), R.fall_severity().alias("sev_f"),
+        (R.fall_condition() & ~rec).alias("c_f"), R.fall_severity().alias("sev_f"), *keep,
     )
 
 

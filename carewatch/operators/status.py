@@ -15,6 +15,9 @@ UPSERT, DELETE, NOOP = "upsert", "delete", "noop"
 CHANGE_COLUMNS = ["message_seq", "patient_key", "action", "status", "last_rule", "last_message", "location_zone",
                   "updated_at"]
 DETECTION_ORDER = "detection_order"
+# Fields of an alert as the stations show them, with what stands in for an absent or null one.
+FEED_DEFAULTS = {"patient_id": "unknown", "rule": "UNKNOWN_RULE", "severity": "UNKNOWN", "message": "No message",
+                 "location_zone": "Unknown", "incident_event_type": "ALERT"}
 
 
 def station_mode(channel: F.Column, mode: str | F.Column | None = None) -> F.Column:
@@ -31,20 +34,16 @@ def station_feed(messages: DataFrame, mode: str | F.Column | None = None, archiv
     keys take defaults; present values are kept as text (numbers in JSON form).
     """
     rows = messages.where((F.col("channel") != archive_channel) & F.col("payload").rlike(OBJECT_TEXT))
-    with_doc = rows.select("message_seq", "channel", "published_at", J.parse_whole(F.col("payload")).alias("_doc")) \
-        .where(F.col("_doc").isNotNull())
-    d = F.col("_doc")
-    return with_doc.select(
-        "message_seq", "channel", station_mode(F.col("channel"), mode).alias("mode"),
-        J.text_or_default(d, "patient_id", "unknown").alias("patient_key"),
-        J.text_or_default(d, "rule", "UNKNOWN_RULE").alias("rule"),
-        J.text_or_default(d, "severity", "UNKNOWN").alias("severity"),
-        J.text_or_default(d, "message", "No message").alias("message"),
-        J.text_or_default(d, "location_zone", "Unknown").alias("location_zone"),
-        J.text_or_default(d, "incident_event_type", "ALERT").alias("incident_event_type"),
-        J.text(d, "active_incident_count").alias("active_incident_count"),
-        J.text_or_default(d, "detected_at", iso_instant(F.col("published_at"))).alias("detected_at"),
-        "published_at")
+    d, names = F.col("_doc"), [*FEED_DEFAULTS, "active_incident_count", "detected_at"]
+    parsed = rows.select("message_seq", "channel", "published_at", J.parse_whole(F.col("payload")).alias("_doc"))
+    # A generator of no or one row: a filter would be pushed below the parsing and parse every payload again.
+    texts = parsed.select("message_seq", "channel", "published_at", F.inline(
+        F.when(d.isNotNull(), F.array(F.struct(*[J.text(d, f).alias(f) for f in names]))).otherwise(F.array())))
+    feed = {f: F.coalesce(f, F.lit(default)) for f, default in FEED_DEFAULTS.items()}
+    return texts.select(
+        "message_seq", "channel", station_mode(F.col("channel"), mode).alias("mode"), feed.pop("patient_id").alias("patient_key"),
+        *[value.alias(f) for f, value in feed.items()], "active_incident_count",
+        F.coalesce("detected_at", iso_instant(F.col("published_at"))).alias("detected_at"), "published_at")
 
 
 def status_changes(feed: DataFrame, by_detection: bool = False) -> DataFrame:

@@ -84,14 +84,10 @@ def _archive_model(m):
         t = v if isinstance(v, str) else json.dumps(v)
         return default if not t.strip() else t
 
-    pid = node.get("patient_id")
-    if isinstance(pid, bool) or pid is None:
-        pid = -1
-    elif isinstance(pid, int):
+    try:
+        pid = int(float(node.get("patient_id")))
         pid = pid if -2 ** 31 <= pid < 2 ** 31 else -1
-    elif isinstance(pid, str) and pid.strip().lstrip("+-").isdigit() and pid.strip().isascii():
-        pid = int(pid.strip()) if -2 ** 31 <= int(pid.strip()) < 2 ** 31 else -1
-    else:
+    except (TypeError, ValueError, OverflowError):
         pid = -1
     avg = node.get("avg_heart_rate")
     avg = float(avg) if isinstance(avg, (int, float)) and not isinstance(avg, bool) else None

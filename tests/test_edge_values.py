@@ -24,9 +24,23 @@ def test_device_time_comes_from_the_message_alone(spark):
     assert rows[2].device_time.astimezone(timezone.utc).second == 5
 
 
-def test_decimals_are_not_integers(spark):
+def test_patient_ids_in_the_archive(spark):
+    forms = {"12": 12, "12.5": 12, "-12.9": -12, '"12.5"': 12, '" 7 "': 7, '"+3"': 3, "12.0": 12, "true": 1, "false": 0, "null": -1, '""': -1,
+             '"x"': -1, "[1]": -1, "{}": -1, "99999999999": -1, '"99999999999"': -1}
+    rows = [(i, "alert-archive", f'{{"patient_id":{form}}}') for i, form in enumerate(forms)] + [(99, "alert-archive", "{}")]
+    found = {r.message_seq: r.patient_id for r in archive_records(messages(spark, rows)).collect()}
+    assert list(forms.values()) + [-1] == [found[k] for k in sorted(found)]
+
+
+def test_stations_drop_payloads_with_more_than_one_value(spark):
+    whole = '{"patient_id":3}'
+    texts = [whole, f" {whole}\n", whole + "] x", whole + ', "end"] x', whole + ",", whole + "," + whole, whole + " x", f"[{whole}]", "3"]
+    found = station_feed(messages(spark, [(i, "nurse-urgent-alerts", t) for i, t in enumerate(texts)])).collect()
+    assert sorted((r.message_seq, r.patient_key) for r in found) == [(0, "3"), (1, "3")]
+
+
+def test_decimals_keep_their_form_at_the_stations(spark):
     payload = '{"alert_id":"a","patient_id":12.0,"incident_event_type":"INCIDENT_RESOLVED","active_incident_count":2.0}'
-    assert archive_records(messages(spark, [(1, "alert-archive", payload)])).first().patient_id == -1
     feed = station_feed(messages(spark, [(1, "nurse-urgent-alerts", payload), (2, "nurse-urgent-alerts", payload + " more")]))
     assert [(r.patient_key, r.active_incident_count) for r in feed.collect()] == [("12.0", "2.0")]
     assert status_changes(feed).first().action == "delete"
