@@ -10,6 +10,8 @@ three rules are closed, so idle patients cost nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,24 +45,23 @@ TRANSITION_SCHEMA = T.StructType([
 ])
 
 
-def _lifecycle_function(heartbeat_seconds: int):
-    """The per-patient state function. It closes over plain values only, so
-    executors can run it without importing this package."""
+def lifecycle_steps(heartbeat_seconds: int):
+    """A function that takes a patient's readings and stored slots, and returns
+    the transitions and the slots to store (None if all are closed). It closes
+    over plain values only, so executors can run it without importing this package."""
     interval = max(int(heartbeat_seconds), 1) * 1_000_000
     rules = [(order, rule, r) for order, rule, r in _RULES]
     rank_of = dict(_RANK)
     slot_names = [n for n, _ in _SLOT_FIELDS]
     reading_cols = list(_READING)
-    columns = [f.name for f in TRANSITION_SCHEMA.fields]
     opened, escalated, heartbeat, resolved = S.OPEN, S.ESCALATED, S.HEARTBEAT, S.RESOLVED
     empty_slot = [False, None, None, None, None, None, None]
 
-    def step(key, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["t_us", "seq"], kind="stable")
-        flat = list(state.get) if state.exists else empty_slot * 3
+    def advance(readings, stored):
+        flat = list(stored) if stored else empty_slot * 3
         slots = [dict(zip(slot_names, flat[i * 7:(i + 1) * 7])) for i in range(3)]
         out = []
-        for row in pdf.itertuples(index=False):
+        for row in readings.sort_values(["t_us", "seq"], kind="stable").itertuples(index=False):
             actives = [bool(getattr(row, f"c_{r}")) for _, _, r in rules]
             was_open = [bool(slot["open"]) for slot in slots]
             for i, (order, rule, r) in enumerate(rules):
@@ -92,13 +93,23 @@ def _lifecycle_function(heartbeat_seconds: int):
                                 "severity": event_severity, "event_order": event_order, "escalated_from": previous})
                 if slot["open"] and not active:
                     slot.update(dict(zip(slot_names, empty_slot)))
-        if any(slot["open"] for slot in slots):
-            state.update(tuple(slot[n] for slot in slots for n in slot_names))
-        elif state.exists:
-            state.remove()
-        yield pd.DataFrame(out, columns=columns)
+        still_open = any(slot["open"] for slot in slots)
+        return out, tuple(slot[n] for slot in slots for n in slot_names) if still_open else None
+
+    return advance
+
+
+def with_rules(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Readings with what ``lifecycle_steps`` needs to know about each, and the columns to ``keep``."""
+    texts = I.condition_texts()
+    return I.rule_flags(readings, keep).withColumns(
+        {**{f"msg_{r}": texts[r] for r in texts}, "zone_key": I.zone_key(F.col("location_zone"))})
 
-    return step
+
+def as_events(transitions: DataFrame) -> DataFrame:
+    """Transitions (TRANSITION_SCHEMA) as lifecycle events with ids and messages."""
+    return I.finish_events(transitions.withColumn("ingest_time", F.timestamp_micros("t_us"))
+                           .withColumn("incident_started_at", F.timestamp_micros("started_us")))
 
 
 def incident_stream(readings: DataFrame, heartbeat_seconds: int = I.HEARTBEAT_SECONDS) -> DataFrame:
@@ -107,13 +118,16 @@ def incident_stream(readings: DataFrame, heartbeat_seconds: int = I.HEARTBEAT_SE
     Emits the same rows as ``incident_events_detailed`` would for the same
     readings, as long as each patient's readings arrive in order.
     """
-    texts = I.condition_texts()
-    flags = I.rule_flags(readings).withColumns(
-        {**{f"msg_{r}": texts[r] for r in texts}, "zone_key": I.zone_key(F.col("location_zone"))})
-    transitions = flags.groupBy("patient_id").applyInPandasWithState(
-        _lifecycle_function(heartbeat_seconds), TRANSITION_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-    raw_events = (transitions
-                  .withColumn("ingest_time", F.timestamp_micros("t_us"))
-                  .withColumn("incident_started_at", F.timestamp_micros("started_us")))
-    return I.finish_events(raw_events)
+    advance = lifecycle_steps(heartbeat_seconds)
+    columns = [f.name for f in TRANSITION_SCHEMA.fields]
+
+    def step(key, batches, state):
+        events, slots = advance(pd.concat(list(batches), ignore_index=True), state.get if state.exists else None)
+        if slots:
+            state.update(slots)
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame(events, columns=columns)
+
+    return as_events(with_rules(readings).groupBy("patient_id").applyInPandasWithState(
+        step, TRANSITION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))

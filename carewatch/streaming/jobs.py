@@ -18,70 +18,69 @@ from carewatch.functions import severity as S
 from carewatch.operators import alerts as A
 from carewatch.operators import trends as T
 from carewatch.operators.archive import archive_records
-from carewatch.operators.parse import parse_telemetry, split_telemetry, telemetry_rejects
+from carewatch.operators.parse import parse_telemetry
 from carewatch.operators.status import station_feed, status_changes
 from carewatch.schemas import ROUTED_COLUMNS
 from carewatch.sinks import storage
 from carewatch.sinks import tables as sinks
 from carewatch.streaming import sources
+from carewatch.streaming.alerting import alerts_of, patient_findings, rejects_of
 from carewatch.streaming.incidents import incident_stream
-from carewatch.streaming.trends import abnormal_windows
+from carewatch.streaming.trends import abnormal_windows, clocked_messages
+
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str):
     w = df.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode("append")
     return w.trigger(**trigger) if trigger else w
 
 
-def heart_rate_stream(raw: DataFrame, lateness_seconds: int = 10, keep_reading: bool = False) -> DataFrame:
-    """Trend alerts of closed 10-second arrival-time windows, each emitted once."""
-    windows = abnormal_windows(split_telemetry(raw), F.col("ingest_time"), lateness_seconds)
-    return T.heart_rate_alerts(windows, keep_reading=keep_reading)
+def heart_rate_stream(raw: DataFrame | list[DataFrame], keep_reading: bool = False) -> DataFrame:
+    """Trend alerts of closed 10-second arrival-time windows, each emitted once.
+
+    ``raw`` is the log, or a list with the stream of each of its partitions, as
+    in all jobs on trends (see ``trends.clocked_messages``).
+    """
+    return T.heart_rate_alerts(abnormal_windows(clocked_messages(raw), F.col("ingest_time")), keep_reading=keep_reading)
 
 
-def heart_rate_stream_device_time(raw: DataFrame, lateness_seconds: int = 120) -> DataFrame:
-    """Trend alerts on device time. Readings are dropped if the patient was over
+def heart_rate_stream_device_time(raw: DataFrame | list[DataFrame], lateness_seconds: int = 120) -> DataFrame:
+    """Trend alerts on device time. Readings are dropped if the whole log was over
     ``lateness_seconds`` past their window when they arrived."""
-    messages = split_telemetry(raw)
-    windows = abnormal_windows(messages, F.coalesce("device_time", "ingest_time"), lateness_seconds)
+    windows = abnormal_windows(clocked_messages(raw), F.coalesce("device_time", "ingest_time"), lateness_seconds)
     return (T.abnormal(windows).withColumn("detected_at", F.col("window_end"))
             .select("patient_id", "window_start", "window_end", "readings", "avg_heart_rate", "priority",
                     "detected_at", "last_seq"))
 
 
-def start_alerting(raw: DataFrame, channels_path: str, quarantine_path: str, checkpoint: str,
+def start_alerting(raw: DataFrame | list[DataFrame], channels_path: str, quarantine_path: str, checkpoint: str,
                    trigger: dict | None = None, heartbeat_seconds: int = 60, channels: dict[str, str] | None = None,
-                   publisher: Callable[[DataFrame, str], None] | None = None) -> list[StreamingQuery]:
-    """Start the alerting job: incident and trend messages, and a quarantine of rejects.
+                   publisher: Callable[[DataFrame, str], None] | None = None) -> StreamingQuery:
+    """Start the alerting job: one query from the raw log to the queues and a quarantine of rejects.
 
-    The two kinds of alerts keep state of their own, so each is a query.
+    ``raw`` is the log, or a list with the stream of each of its partitions.
     ``channels`` may name the queues: ``urgent_channel``, ``warning_channel``
     and ``archive_channel``. A ``publisher`` is called with the messages of each
     batch and the batch's id once they are stored, to pass them to a message
     broker. After a failure it may see a batch again, with the same ids.
     """
-    # Each alert and each rejected message belongs to exactly one micro-batch,
-    # and a retried batch replaces its own write, so no history probe is needed.
-    def publish(kind: str) -> Callable[[DataFrame, int], None]:
-        def publish_batch(batch: DataFrame, batch_id: int) -> None:
-            write_id = f"{kind}-{storage.batch_write_id(batch_id)}"
-            stored = sinks.write_channels(batch, channels_path, write_id, probe_history=False)
+    def publish(findings: DataFrame, batch_id: int) -> None:
+        # Each alert and each rejected message belongs to exactly one micro-batch,
+        # and a retried batch replaces its own write, so no history probe is needed.
+        write_id = storage.batch_write_id(batch_id)
+        findings.persist()
+        try:
+            routed = A.route_alerts(A.encode_alerts(alerts_of(findings)), **(channels or {}))
+            stored = sinks.write_channels(routed, channels_path, write_id, probe_history=False)
             if publisher:
                 publisher(stored, write_id)
-        return publish_batch
-
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_keyed(batch, quarantine_path, "seq", storage.batch_write_id(batch_id), probe_history=False)
+            sinks.write_keyed(rejects_of(findings), quarantine_path, "seq", write_id, probe_history=False)
+        finally:
+            findings.unpersist()
 
-    alerts = {"incidents": A.incident_alerts(incident_stream(parse_telemetry(raw), heartbeat_seconds)),
-              "trends": A.trend_alerts(heart_rate_stream(raw, keep_reading=True))}
-    started = [_writer(A.route_alerts(A.encode_alerts(rows), **(channels or {})), f"{checkpoint}/{kind}", trigger, kind)
-               .foreachBatch(publish(kind)).start() for kind, rows in alerts.items()]
-    rejects_query = (_writer(telemetry_rejects(raw), f"{checkpoint}/quarantine", trigger, "quarantine")
-                     .foreachBatch(quarantine).start())
-    return [*started, rejects_query]
+    return _writer(patient_findings(raw, heartbeat_seconds), checkpoint, trigger, "alerting").foreachBatch(publish).start()
 
 
-def start_trends(raw: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None,
+def start_trends(raw: DataFrame | list[DataFrame], output_path: str, checkpoint: str, trigger: dict | None = None,
                  device_time: bool = False) -> StreamingQuery:
     """Trend alerts to a Parquet folder (file sink: exactly-once per batch)."""
     alerts = heart_rate_stream_device_time(raw) if device_time else heart_rate_stream(raw)

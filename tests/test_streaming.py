@@ -67,17 +67,21 @@ def test_trend_stream_closes_windows_on_any_message(spark, tmp_path):
 
 
 def test_trend_alerts_survive_lagging_partitions_and_fast_device_clocks(spark, tmp_path):
+    # Patient 1 is on both partitions, which are minutes apart; each alone would give another mean.
     ahead = [reading(1, t, hr=40) for t in range(0, 116, 5)] + [reading(1, 130, hr=70)]
-    behind = [reading(2, t, hr=140) for t in range(0, 56, 5)]
+    behind = [reading(2, t, hr=140) for t in range(0, 56, 5)] + [reading(1, t + 1, hr=46) for t in range(0, 56, 5)]
     for i, r in enumerate(ahead + behind):
         r["seq"] = i + 1
-    later = telemetry(spark, [reading(3, 86_400, seq=99), reading(3, 172_800, seq=100)])
+    # Both partitions go on later, so that all windows close.
+    later = telemetry(spark, [reading(3, t, seq=s) for s, t in ((99, 86_400), (100, 172_800))]).withColumn(
+        "partition_id", F.explode(F.array(F.lit(0), F.lit(1))))
     # made-up device clock a year ahead, sent by a third patient before all others
     fast = telemetry(spark, [reading(4, 0, seq=98)]).withColumn(
         "value", F.regexp_replace("value", "}$", ', "timestamp": "2025-01-01T00:00:00Z"}'))
     log = str(tmp_path / "log")
     os.makedirs(log)
-    parts = [fast, *(telemetry(spark, p) for p in (ahead[:-1], ahead[-1:], behind[:5], behind[5:])),
+    parts = [fast, *(telemetry(spark, p) for p in (ahead[:-1], ahead[-1:])),
+             *(telemetry(spark, sorted(p, key=lambda r: r["t"])).withColumn("partition_id", F.lit(1)) for p in (behind[:5] + behind[12:17], behind[5:12] + behind[17:])),
              *(later.where(F.col("seq") == k) for k in (99, 100))]
     expected = {(r.patient_id, r.window_start, r.avg_heart_rate, r.last_seq) for r in heart_rate_alerts(
         heart_rate_windows(parse_telemetry(telemetry(spark, ahead + behind)))).collect()}
@@ -86,7 +90,7 @@ def test_trend_alerts_survive_lagging_partitions_and_fast_device_clocks(spark, t
         for i, rows in enumerate(each):
             _deliver(rows, log, part * 4 + i)
         for device_time in (False, True):
-            _run(jobs.start_trends(sources.telemetry_files(spark, log), str(tmp_path / f"out-{device_time}"),
+            _run(jobs.start_trends(sources.log_partitions(sources.telemetry_files(spark, log), (0, 1)), str(tmp_path / f"out-{device_time}"),
                                    str(tmp_path / f"ckpt-{device_time}"), TRIGGER, device_time=device_time))
     for device_time in (False, True):
         found = spark.read.parquet(str(tmp_path / f"out-{device_time}")).collect()
