@@ -71,7 +71,7 @@ def patient_findings(raw: DataFrame | list[DataFrame], heartbeat_seconds: int =
         yield pd.DataFrame([[r.get(c) for c in columns] for r in found], columns=columns, dtype=object)
 
     rejected = F.col("reason").isNotNull()
-    keyed = lifecycle.with_rules(windows.clocked_messages(raw), keep=["value", "reason", windows.CLOCK]).withColumns({
+    keyed = lifecycle.with_rules(windows.clocked_messages(raw, with_rejects=True), keep=["value", "reason", windows.CLOCK]).withColumns({
         "last": windows.last_fields(), "value": F.when(rejected, F.col("value")),
         "patient_id": F.when(rejected, 0).otherwise(F.col("patient_id")),
         "reject_group": F.when(rejected, F.pmod("seq", F.lit(REJECT_GROUPS)) + 1).otherwise(0)})
