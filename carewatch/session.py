@@ -73,6 +73,12 @@ def job_folder(spark: SparkSession, job_name: str) -> str:
     return path
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made with ``job_folder``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
 
 
@@ -89,8 +95,7 @@ def intermediates(spark: SparkSession) -> Iterator[None]:
     finally:
         _intermediates.reset(outer)
         for path in folders:
-            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            remove_folder(spark, path)
 
 
 def materialize(df, name: str = "intermediate"):
