@@ -12,7 +12,7 @@ compared.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,7 +46,14 @@ NOTICES = [
     ("Licensed under CC BY-NC 4.0", "cc-by-nc"),
     ("Licensed under CC BY-ND 4.0", "cc-by-nd"),
     ("licensed under a Creative Commons Attribution 4.0 International License", "cc-by-4.0"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "isc"),
 ]
+# Licenses whose notices differ in a word or two.
+RELATED = [{"gpl", "lgpl", "agpl"}]
+# Identifiers by which source files name their license, and its label here.
+SPDX = {"Apache-2.0": "apache-2.0", "MIT": "mit", "ISC": "isc", "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd", "GPL-2.0": "gpl-2.0",
+        "GPL-3.0": "gpl-3.0", "LGPL-2.1": "lgpl", "LGPL-3.0": "lgpl", "AGPL-3.0": "agpl", "MPL-2.0": "mpl-2.0", "CC-BY-4.0": "cc-by-4.0"}
+NOTICES += [(f"SPDX-License-Identifier: {name}", label) for name, label in SPDX.items()]
 
 _WORD = textblocks.byte_set(bytes(range(0x30, 0x3A)) + bytes(range(0x61, 0x7B)) + bytes(range(0x80, 0x100)))
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -70,6 +77,8 @@ class NoticeIndex:
     """Phrases and notices as numbers of known words, the rarest word being 0.
 
     ``lengths`` has the number of words of each notice, repeated ones included.
+    ``needed`` has the words that set a notice apart from the text of another
+    license, and ``barred`` the sets of words that make it the other one.
     """
 
     known: np.ndarray
@@ -78,6 +87,8 @@ class NoticeIndex:
     notices: list[tuple[list[int], int, str]]
     lengths: list[int]
     by_rare_word: dict[int, list[tuple[int, int]]]
+    needed: list[set[int]]
+    barred: list[list[set[int]]]
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         """The numbers of words; -1 for those in no phrase or notice."""
@@ -85,13 +96,17 @@ class NoticeIndex:
         return np.where(self.known[at] == hashes, self.numbers[at], -1)
 
 
-def build_index(frequency: dict[int, int], phrases: dict[str, str], notices: list[tuple[str, str]], contained: float) -> NoticeIndex:
-    """Number the known words by ``frequency`` (by hash; absent: 0) and index each notice by its rarest ones."""
+def build_index(frequency: dict[int, int], phrases: dict[str, str], notices: list[tuple[str, str]], contained: float,
+                related: Sequence[set[str]] = ()) -> NoticeIndex:
+    """Number the known words by ``frequency`` (by hash; absent: 0) and index each notice by its rarest ones.
+
+    Notices whose labels are ``related`` are told apart by the words that only one of them has.
+    """
     phrase_words, notice_words = _hashes_of(list(phrases)), _hashes_of([text for text, _ in notices])
     known = np.unique(np.concatenate([*phrase_words, *notice_words]))
     numbers = np.empty(len(known), np.int64)
     numbers[np.lexsort([known, [frequency.get(h, 0) for h in known.tolist()]])] = np.arange(len(known))
-    index = NoticeIndex(known, numbers, [], [], [len(words) for words in notice_words], {})
+    index = NoticeIndex(known, numbers, [], [], [len(words) for words in notice_words], {}, [], [])
     index.phrases = [(index.of(words), label) for words, label in zip(phrase_words, phrases.values(), strict=True)]
     for words, (_, label) in zip(notice_words, notices, strict=True):
         ordered = sorted(set(index.of(words).tolist()))
@@ -99,6 +114,13 @@ def build_index(frequency: dict[int, int], phrases: dict[str, str], notices: lis
         for place, word in enumerate(ordered[:len(ordered) - least + 1]):
             index.by_rare_word.setdefault(word, []).append((len(index.notices), place))
         index.notices.append((ordered, least, label))
+    for ordered, least, label in index.notices:
+        own = set(ordered)
+        # Notices of other licenses that hold enough of this one's words to pass for it.
+        alike = [set(other) for other, _, name in index.notices
+                 if name != label and any({name, label} <= r for r in related) and len(own.intersection(other)) >= least]
+        index.needed.append(set().union(*(own - other for other in alike)))
+        index.barred.append([other - own for other in alike if own < other])
     return index
 
 
@@ -120,7 +142,7 @@ def contained_notices(index: NoticeIndex, words: list[int], only: int | None = N
                 continue
             seen.add(number)
             shared = sum(w in own for w in ordered)
-            if shared >= least:
+            if shared >= least and index.needed[number] <= own and not any(other <= own for other in index.barred[number]):
                 found[label] = max(found.get(label, 0.0), shared / len(ordered))
     return found
 
@@ -179,10 +201,11 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: list[tuple
     labels (with those of notices; both arrays sorted and distinct) and score,
     the largest share of a notice that a passage contains, or 0 if none reaches
     the threshold. A null text counts as empty. Repeated rows give one row
-    each, and columns other than doc_id and text are not read.
+    each, an empty table gives none, and columns other than doc_id and text are
+    not read.
     """
     known = np.unique(np.concatenate([*_hashes_of(list(phrases)), *_hashes_of([text for text, _ in notices])]))
-    index = build_index(corpus_frequency(docs, known), phrases, notices, contained)
+    index = build_index(corpus_frequency(docs, known), phrases, notices, contained, RELATED)
     held = docs.sparkSession.sparkContext.broadcast(index)
     schema = ("doc_id long, n_words long, n_base long, first_word long, last_word long, "
               "base_labels array<string>, labels array<string>, score double")

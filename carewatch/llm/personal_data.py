@@ -76,6 +76,8 @@ def labelled_lines(count: int = 400, seed: int = 7) -> list[list[tuple[str, int]
     draw = random.Random(seed)
     digits = lambda n: "".join(draw.choice("0123456789") for _ in range(n))
     letters = lambda n: "".join(draw.choice("abcdefghiklmnoprstuvw") for _ in range(n))
+    part = lambda: draw.choice([draw.randint(0, 9), draw.randint(10, 99), draw.randint(100, 255)])
+    name = lambda: letters(5) + draw.choice(["", "." + letters(4), digits(2)])
     plain = [
         lambda: letters(draw.randint(1, 10)), lambda: letters(draw.randint(2, 9)).capitalize(), lambda: letters(5) + draw.choice(",.;:!?"),
         lambda: letters(4).upper(), lambda: digits(draw.randint(1, 6)), lambda: digits(1) + "." + digits(draw.randint(1, 3)),
@@ -83,9 +85,9 @@ def labelled_lines(count: int = 400, seed: int = 7) -> list[list[tuple[str, int]
         lambda: f"({digits(4)})", lambda: f"v{digits(1)}.{digits(1)}.{digits(1)}", lambda: digits(draw.randint(20, 30)), lambda: f'"{letters(3)}{digits(9)}{letters(4)}"',
         lambda: "|", lambda: "=", lambda: letters(5) + "***", lambda: f"http://{letters(5)}.example.com/{digits(3)}"]
     forms = [
-        (0, lambda: f"{letters(5)}.{digits(2)}@{letters(5)}.example.com"), (0, lambda: f"{letters(6)}[at]{letters(6)}.example.org"),
-        (0, lambda: f"{letters(6)}(at){letters(6)}.example.org"), (1, lambda: ".".join(str(draw.randint(1, 255)) for _ in range(4))),
-        (1, lambda: "[.]".join(str(draw.randint(1, 255)) for _ in range(4))),
+        (0, lambda: f"{letters(5)}.{digits(2)}@{letters(5)}.example.com"), (0, lambda: f"{name()}[at]{letters(6)}.example.org"),
+        (0, lambda: f"{name()}(at){letters(6)}.example.org"), (1, lambda: ".".join(str(part()) for _ in range(4))),
+        (1, lambda: "[.]".join(str(part()) for _ in range(4))),
         (2, lambda: digits(16)), (2, lambda: " ".join(digits(4) for _ in range(4))), (2, lambda: ".".join(digits(4) for _ in range(4))),
         (3, lambda: f"+{digits(1)} ({digits(3)}) {digits(3)}-{digits(4)}"), (3, lambda: f"({digits(3)}) {digits(3)}-{digits(4)}"),
         (3, lambda: f"{digits(3)}-{digits(3)}-{digits(4)}"), (3, lambda: f"{digits(3)}.{digits(3)}.{digits(4)}")]
@@ -223,13 +225,19 @@ def decode(field: Field, features: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 _TRIMMED = ".,;:!?\"'"
+# No value goes on after a word that ends with one of these.
+_ENDING = np.isin(np.arange(256), list(b",;:!?\"'"))
+# The most words of one value, such as a card number in groups of four digits or a phone number in pairs.
+_MOST_WORDS = [1, 1, 5, 7]
+# Signs are taken once and never given back, so the time is in proportion to the text.
+_ADDRESS = re.compile(r"[\w.%+-]++[^\w\s]{0,2}(?:at|@)[^\w\s]{0,2}[\w-]++(?:[(\[{]?\.[)\]}]?[\w-]++)++")
 
 
 def plausible(kind: int, text: str) -> bool:
     """Whether a span that the field found can be what its label says."""
     digits = _NOT_DIGIT.sub("", text)
     if kind == 0:
-        return bool(re.fullmatch(r"[\w.%+-]+\W{0,2}(at|@)\W{0,2}[\w-]+(\W{0,2}\.\W{0,2}[\w-]+)+", text)) and not text.isalpha()
+        return bool(_ADDRESS.fullmatch(text))
     if kind == 1:
         parts = [p for p in _NOT_DIGIT.split(text) if p]
         return len(parts) == 4 and all(len(p) < 4 and int(p) < 256 for p in parts) and not re.search(r"[A-Za-z]", text)
@@ -238,29 +246,55 @@ def plausible(kind: int, text: str) -> bool:
     return 10 <= len(digits) <= 15 and bool(re.fullmatch(r"\+?[0-9]{0,3}[ .-]?\(?[0-9]{2,4}\)?[ .-][0-9]{2,4}([ .-][0-9]{2,4}){1,3}", text))
 
 
+def _values(kind: int, text: str, words: list[tuple[int, int]], ends: list[bool]) -> Iterator[tuple[int, int]]:
+    """The values among neighbouring words of one kind: start and end in bytes of ``text``'s block.
+
+    Each value takes as many words as it can. ``ends`` tells after which words it must stop.
+    """
+    at = 0
+    while at < len(words):
+        most = min(at + _MOST_WORDS[kind], len(words))
+        most = next((k + 1 for k in range(at, most) if ends[k]), most)
+        for to in range(most, at, -1):
+            start, end = words[at][0], words[to - 1][1]
+            own = text[start:end].encode("latin-1").decode("utf-8")
+            cut = own.rstrip(_TRIMMED)
+            begin = len(cut) - len(cut.lstrip(_TRIMMED))
+            if plausible(kind, cut[begin:]):
+                # What is trimmed is ASCII, a byte a character.
+                yield start + begin, end - (len(own) - len(cut))
+                at = to - 1
+                break
+        at += 1
+
+
 def _found_by_field(field: Field, block: textblocks.TextBlock) -> dict[int, list[tuple[int, int, int]]]:
-    """Spans that the field finds, by row: kind, and start and end in code points."""
+    """Spans that the field finds, by row: kind, and start and end in code points.
+
+    Neighbouring words of one kind may be several values. None goes on over a line break.
+    """
     starts, lengths, rows, features = word_features(block)
     labels = decode(field, features, rows)
     some = np.flatnonzero(labels != OUTSIDE)
     found: dict[int, list[tuple[int, int, int]]] = {}
     if not len(some):
         return found
+    body = block.data[:block.size]
     row = np.searchsorted(rows, some, "right") - 1
+    line = np.searchsorted(np.flatnonzero(body == ord("\n")), starts[some])
     first = np.ones(len(some), bool)
-    first[1:] = (some[1:] != some[:-1] + 1) | (row[1:] != row[:-1]) | (labels[some[1:]] != labels[some[:-1]])
+    first[1:] = ((some[1:] != some[:-1] + 1) | (row[1:] != row[:-1]) | (line[1:] != line[:-1]) | (labels[some[1:]] != labels[some[:-1]]))
     begins = np.flatnonzero(first)
-    ends = np.append(begins[1:], len(some)) - 1
-    for a, b in zip(begins.tolist(), ends.tolist(), strict=True):
+    points = np.concatenate([[0], np.cumsum((body & 0xC0) != 0x80)])
+    spans = list(zip(starts[some].tolist(), (starts[some] + lengths[some]).tolist(), strict=True))
+    ends = _ENDING[body[starts[some] + lengths[some] - 1]].tolist()
+    # One character a byte, so that places in the block are places in the text.
+    text = body.tobytes().decode("latin-1")
+    for a, b in zip(begins.tolist(), [*begins[1:].tolist(), len(some)], strict=True):
         r, kind = int(row[a]), int(labels[some[a]])
-        begin, end = int(starts[some[a]]), int(starts[some[b]] + lengths[some[b]])
-        text = block.data[begin:end].tobytes().decode("utf-8")
-        cut = text.rstrip(_TRIMMED)
-        start = len(cut) - len(cut.lstrip(_TRIMMED))
-        if plausible(kind, cut[start:]):
-            base = block.data[block.offsets[r]:begin]
-            at = int(np.count_nonzero((base & 0xC0) != 0x80))
-            found.setdefault(r, []).append((kind, at + start, at + len(cut)))
+        base = points[block.offsets[r]]
+        for start, end in _values(kind, text, spans[a:b], ends[a:b]):
+            found.setdefault(r, []).append((kind, int(points[start] - base), int(points[end] - base)))
     return found
 
 

@@ -42,6 +42,8 @@ class Node:
     labels: dict[str, Node] = field(default_factory=dict)
     segments: dict[str, Node] = field(default_factory=dict)
     endings: dict[str, tuple[str, str]] = field(default_factory=dict)
+    # The different lengths of endings, longest first.
+    lengths: list[int] = field(default_factory=list)
 
 
 class UrlTrie:
@@ -59,6 +61,8 @@ class UrlTrie:
             for segment in whole:
                 node = node.segments.setdefault(segment, Node())
             node.endings[ending] = (host + path, verdict)
+            if len(ending) not in node.lengths:
+                node.lengths = sorted([*node.lengths, len(ending)], reverse=True)
 
     def match(self, host: str, path: str) -> tuple[str, str] | None:
         """The longest rule that fits, as its text and verdict."""
@@ -75,9 +79,10 @@ class UrlTrie:
     def _along_path(node: Node | None, segments: list[str]) -> tuple[str, str] | None:
         found = None
         for segment in segments:
-            fitting = [e for e in node.endings if segment.startswith(e)]
-            if fitting:
-                found = node.endings[max(fitting, key=len)]
+            for length in node.lengths:
+                if segment[:length] in node.endings and length <= len(segment):
+                    found = node.endings[segment[:length]]
+                    break
             node = node.segments.get(segment)
             if node is None:
                 break
@@ -88,8 +93,8 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] = DEFAULT_RULES, o
     """Judge every page by its URL: page_id, host, path, rule, verdict.
 
     A URL that no rule fits, or that is null or has no host, gets the verdict
-    ``otherwise`` and a null rule. Repeated rows are judged each, and columns
-    other than page_id and url are not read.
+    ``otherwise`` and a null rule. Repeated rows are judged each, an empty table
+    gives no rows, and columns other than page_id and url are not read.
     """
     trie = pages.sparkSession.sparkContext.broadcast(UrlTrie(rules))
 

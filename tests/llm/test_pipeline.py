@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline on a small corpus with odd rows."""
 
 import random
+from pathlib import Path
 
 import corpus_pipeline
 from corpus import ENGLISH, GERMAN, frame, odd_texts, words
@@ -51,13 +52,31 @@ def test_texts_in_several_languages_or_a_corpus_without_labels(spark):
     own = {"en": ENGLISH, "de": GERMAN, "fr": french}
     rows = [(k, words(draw, 60, own[lang]), lang) for k, lang in enumerate([*own] * 20)]
     rows += [(100, ". ".join(words(draw, 40, o) for o in own.values()), None), (101, "12 ... 34", None), (102, None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    # A column whose name the stages might use themselves.
+    docs = spark.createDataFrame([(*r, r[0]) for r in rows], "doc_id long, text string, lang string, row int")
     for asked in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
         left = corpus_pipeline.drop_unknown_languages(spark, asked, "")
         assert left.columns == docs.columns
         assert sorted(r.doc_id for r in left.collect()) == [*range(60), 100]
 
 
+def test_missing_languages_are_filled_in(spark):
+    draw = random.Random(15)
+    rows = [(k, words(draw, 60, own), lang) for k, (own, lang) in enumerate([(ENGLISH, "en"), (GERMAN, "de")] * 20)]
+    rows += [(100, words(draw, 60, GERMAN), None), (101, words(draw, 60, ENGLISH), None), (102, words(draw, 60, GERMAN), "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.drop_unknown_languages(spark, docs, "").collect()}
+    assert found == {k: lang for k, _, lang in rows} | {100: "de", 101: "en"}
+
+
+def test_run_leaves_only_its_result(spark, data_root):
+    made = Path(session.checkpoint_root(spark))
+    before = {p for p in made.glob("*/*") if p.is_dir()}
+    packed = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
+    assert packed.count() > 0
+    assert len({p for p in made.glob("*/*") if p.is_dir()} - before) == 1
+
+
 def test_empty_corpus(spark):
     docs = frame(spark, [])
     for _, stage in corpus_pipeline.STAGES:

@@ -107,6 +107,14 @@ def test_wrapped_and_scattered_notices(spark):
     assert found[7].labels == ["cc-by", "cc-by-nc"]
 
 
+def test_related_licenses_are_told_apart(spark):
+    header = "This is free software under the terms of the GNU {}General Public License\nas published by the foundation"
+    texts = [header.format(""), header.format("Lesser "), header.format("Affero "), "# SPDX-License-Identifier: BSD-3-Clause",
+             "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted"]
+    found = sorted(licenses.scan(frame(spark, list(enumerate(texts)))).collect())
+    assert [r.labels for r in found] == [["gpl"], ["lgpl"], ["agpl"], ["bsd"], ["isc"]]
+
+
 def test_passages_equal_trying_all():
     draw = random.Random(7)
     names = "abcdefghijkl"
@@ -188,6 +196,44 @@ def test_personal_data(spark):
         "é [email], or [phone].", "[card] at [ip]", None, "", texts[4], "[phone]"]
 
 
+def test_personal_data_side_by_side(spark):
+    # All personal data here is made up for the test.
+    phones = [f"(017) 555-{k:04}" for k in range(7000, 7040)]
+    texts = ["call (017) 555-7713, (017) 555-7714", "\n".join(phones), " ".join(phones[:9]), "4111 1111 1111 1111 5500 0000 0000 0004",
+             "ann[at]mail.example.com bob[at]mail.example.com"]
+    redacted = [r.text for r in sorted(personal_data.redact(frame(spark, list(enumerate(texts)))).collect(), key=lambda r: r.doc_id)]
+    assert redacted == ["call [phone], [phone]", "\n".join(["[phone]"] * 40), " ".join(["[phone]"] * 9), "[card] [card]", "[email] [email]"]
+
+
+def test_recall_of_whole_values_in_written_texts(spark):
+    # Letters and lists as people write them; names and numbers are made up for the test.
+    texts = {
+        "Dear Sam, my new number is 017-555-8812. Please don't use (017) 555-2290 any more. Best, Kim": ["017-555-8812", "(017) 555-2290"],
+        "Contacts:\n- Lee: lee.park[at]post.example.org\n- Ada: (018) 555-0199\n- Max: 018.555.0177": [
+            "lee.park[at]post.example.org", "(018) 555-0199", "018.555.0177"],
+        "The server moved from 10[.]0[.]12[.]7 to 192[.]168[.]4[.]20 on Monday.": ["10[.]0[.]12[.]7", "192[.]168[.]4[.]20"],
+        "Paid with 4111.1111.1111.1111 at the desk; questions to 017-555-3141 or desk(at)inn.example.com": [
+            "4111.1111.1111.1111", "017-555-3141", "desk(at)inn.example.com"],
+        "Meeting on 2024-05-17 at 10:30, room 204, budget 1,250.50, ticket 88213, chapter 3.2.1": []}
+    found = {r.doc_id: r.spans for r in personal_data.find(frame(spark, list(enumerate(texts)))).collect()}
+    hits = [text[s.start:s.end] in wanted for k, (text, wanted) in enumerate(texts.items()) for s in found[k]]
+    assert all(hits) and sum(hits) >= 0.9 * sum(map(len, texts.values()))
+
+
+def test_url_rules_equal_a_plain_loop(spark):
+    draw = random.Random(4)
+    hosts = ["org", "example.org", "a.example.org", "net", "b.net"]
+    rules = sorted({(draw.choice(hosts), draw.choice(["/", "/a", "/a/", "/a/b", "/ab", "/b/1"]), draw.choice(["allow", "block"])) for _ in range(14)})
+    rules = list({(h, p): (h, p, v) for h, p, v in rules}.values())
+    urls = [f"http://{draw.choice(['', 'x.', 'notx'])}{draw.choice(hosts)}{draw.choice(['', '/', '/a', '/a/b/c', '/abc', '/b/12?q=/a'])}" for _ in range(200)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for r in url_filters.judge(pages, rules).collect():
+        fits = [(h.count("."), len(h), len(p), h + p, v) for h, p, v in rules if (r.host == h or r.host.endswith("." + h)) and r.path.startswith(p)]
+        best = max(fits, default=None)
+        assert (r.rule, r.verdict) == ((best[3], best[4]) if best else (None, "allow")), (urls[r.page_id], rules)
+    assert url_filters.judge(pages.limit(0), rules).count() == 0
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.Example.org/es/1?x", "http://example.org/en/12", "https://a.b.com/fr/", "http://com/de/x", "http://x.net/", None, "no url", "http://org",
             "http://notexample.org/es/", "http://example.org/en/2#a/b"]
