@@ -2,32 +2,28 @@
 
 While an incident stays open, a reading fires a heartbeat when it arrives at
 least the interval after the opening or the previous heartbeat; the clock then
-restarts at that reading. Each heartbeat depends on the previous one, so a
-long incident cannot simply be cut in pieces. It can be cut with one more
-observation: the first heartbeat inside a time block is either one of the
-block's readings within the first interval after the block start, or the
-first reading after that. So:
-
-1. Every (incident, block) is walked once, in parallel, following all those
-   candidate chains at the same time (chains that fire on the same reading
-   merge). The result is each candidate's exit: the block's last heartbeat
-   if the block is entered at that candidate.
-2. Per incident, a fold over its blocks (one row per candidate, a small
-   fraction of the readings) picks the candidate each block is entered at.
-3. Every (incident, block) is walked again, in parallel, along the chosen
-   chain, and emits its heartbeats.
-
-All walks read rows sorted inside hash partitions in Arrow batches and keep
-constant memory per partition.
+restarts at that reading. So each reading has one successor, the first reading
+at least an interval later, and the heartbeats are those that the opening leads
+to. Chains of successors are followed by doubling: after k steps every reading
+knows the one 2^k links on.
+
+A long incident is cut into time blocks. The first heartbeat inside a block is
+either one of the block's readings within the first interval after its start, or
+the first reading after that. So:
+
+1. Each block finds, for all these candidates, where the chain through it leaves
+   the block. Blocks run in parallel.
+2. Per incident, the chain is followed over the candidates only, a small fraction
+   of the readings, which tells where each block is entered.
+3. Each block follows its chain from there, again in parallel.
 """
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,115 +31,113 @@ HEARTBEAT_SCHEMA = "patient_id int, rule_order int, run long, seq long"
 CANDIDATE_SCHEMA = "patient_id int, rule_order int, run long, blk long, t_us long, seq long, exit_us long"
 CHOSEN_SCHEMA = "patient_id int, rule_order int, run long, blk long, chosen_seq long, opening boolean"
 INCIDENT = ["patient_id", "rule_order", "run"]
-
-
-def _walk_candidates(interval_us: int, block_us: int):
-    """Phase 1: the exit of every candidate entry of every block."""
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out = []
-        state = {"key": None}
-
-        def finish():
-            if state["key"] is None:
-                return
-            parent, exits = state["parent"], {}
-            for chain in state["chains"]:
-                exits[chain[1]] = chain[0]
-
-            def root(c):
-                while parent[c] != c:
-                    parent[c] = parent[parent[c]]
-                    c = parent[c]
-                return c
-            for cand, (t, seq) in state["candidates"].items():
-                out.append((*state["key"], t, seq, exits[root(cand)]))
-
-        for pdf in batches:
-            cols = [pdf[c].to_numpy() for c in ("patient_id", "rule_order", "run", "blk", "t_us", "seq")]
-            for pid, rule, run, blk, t, seq in zip(*cols):
-                key = (int(pid), int(rule), int(run), int(blk))
-                if key != state["key"]:
-                    finish()
-                    state = {"key": key, "chains": deque(), "parent": {}, "candidates": {},
-                             "after_window": False, "limit": blk * block_us + interval_us}
-                t, seq = int(t), int(seq)
-                fired = []
-                chains = state["chains"]
-                while chains and chains[0][0] + interval_us <= t:
-                    fired.append(chains.popleft()[1])
-                is_candidate = t < state["limit"] or not state["after_window"]
-                if t >= state["limit"]:
-                    state["after_window"] = True
-                if is_candidate:
-                    cand = len(state["candidates"])
-                    state["candidates"][cand] = (t, seq)
-                    state["parent"][cand] = cand
-                    fired.append(cand)
-                if fired:
-                    head = fired[0]
-                    for other in fired[1:]:
-                        state["parent"][other] = head
-                    chains.append((t, head))
-            if len(out) >= 10_000:
-                yield pd.DataFrame(out, columns=CANDIDATE_SCHEMA_COLUMNS)
-                out = []
-        finish()
-        if out:
-            yield pd.DataFrame(out, columns=CANDIDATE_SCHEMA_COLUMNS)
-    return walk
-
-
-CANDIDATE_SCHEMA_COLUMNS = [c.split()[0] for c in CANDIDATE_SCHEMA.split(", ")]
-
-
-def _choose(interval_us: int):
-    """Phase 2: per incident, the candidate each block is entered at."""
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        incident, block, last_exit, picked = None, None, None, True
-        for pdf in batches:
-            out = []
-            cols = [pdf[c].to_numpy() for c in ("patient_id", "rule_order", "run", "blk", "t_us", "seq", "exit_us")]
-            for pid, rule, run, blk, t, seq, exit_us in zip(*cols):
-                key = (int(pid), int(rule), int(run))
-                if key != incident:
-                    incident, block, picked = key, int(blk), True
-                    last_exit = int(exit_us)
-                    out.append((*key, int(blk), int(seq), True))
-                    continue
-                if int(blk) != block:
-                    block, picked = int(blk), False
-                if not picked and int(t) >= last_exit + interval_us:
-                    picked = True
-                    last_exit = int(exit_us)
-                    out.append((*key, int(blk), int(seq), False))
-            if out:
-                yield pd.DataFrame(out, columns=["patient_id", "rule_order", "run", "blk", "chosen_seq", "opening"])
-    return choose
-
-
-def _walk_chosen(interval_us: int):
-    """Phase 3: the heartbeats of each block along its chosen chain."""
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, last = None, None
-        for pdf in batches:
-            cols = [pdf[c].to_numpy() for c in ("patient_id", "rule_order", "run", "blk", "t_us", "seq",
-                                                "chosen_seq", "opening")]
-            fired = np.zeros(len(pdf), dtype=bool)
-            for i, (pid, rule, run, blk, t, seq, chosen, opening) in enumerate(zip(*cols)):
-                k = (pid, rule, run, blk)
-                if k != key:
-                    key, last = k, None
-                if last is None:
-                    if seq == chosen:
-                        last = t
-                        fired[i] = not opening
-                elif t - last >= interval_us:
-                    last = t
-                    fired[i] = True
-            out = pdf.loc[fired, ["patient_id", "rule_order", "run", "seq"]]
-            if len(out):
-                yield out.astype({"patient_id": "int32", "rule_order": "int32", "run": "int64", "seq": "int64"})
-    return walk
+CHUNK = [*INCIDENT, "blk"]
+
+
+def _changes(table: pa.Table, keys: list[str]) -> np.ndarray:
+    """Whether each row begins a new group of ``keys``."""
+    first = np.ones(table.num_rows, bool)
+    columns = [table.column(k).to_numpy() for k in keys]
+    first[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return first
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The rows of sorted batches again, so that no group of ``keys`` is split over two tables."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        last = np.flatnonzero(_changes(held, keys))[-1] if held.num_rows else 0
+        if last:
+            yield held.slice(0, last).combine_chunks()
+            held = held.slice(last)
+    if held is not None and held.num_rows:
+        yield held.combine_chunks()
+
+
+def _successors(table: pa.Table, interval_us: int, block_us: int) -> np.ndarray:
+    """For each row, the first of its block at least an interval later; the number of rows if there is none."""
+    group = np.cumsum(_changes(table, CHUNK)) - 1
+    within = table.column("t_us").to_numpy() - table.column("blk").to_numpy() * block_us
+    # Times of all blocks in one ascending line, with room for an interval after each block.
+    line = group * (block_us + interval_us) + within
+    found = np.searchsorted(line, line + interval_us)
+    same = group[np.minimum(found, len(group) - 1)] == group
+    return np.where((found < len(group)) & same, found, len(group))
+
+
+def _reached(starts: np.ndarray, successors: np.ndarray) -> np.ndarray:
+    """Whether each row is on the chain of successors of any of the ``starts``."""
+    jump = np.append(successors, len(successors))
+    on = np.zeros(len(jump), bool)
+    on[starts] = True
+    while True:
+        ahead = jump[np.flatnonzero(on)]
+        if on[ahead[ahead < len(successors)]].all():
+            return on[:-1]
+        on[ahead] = True
+        on[-1] = False
+        jump = jump[jump]
+
+
+def _exits(interval_us: int, block_us: int):
+    """Step 1: every candidate of every block with the time of its chain's last reading there."""
+    def exits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches, CHUNK):
+            rows = np.arange(table.num_rows)
+            successors = _successors(table, interval_us, block_us)
+            last = np.where(successors < len(rows), successors, rows)
+            while (last[last] != last).any():
+                last = last[last]
+            t = table.column("t_us").to_numpy()
+            late = t >= table.column("blk").to_numpy() * block_us + interval_us
+            before = np.append(False, late[:-1]) & ~_changes(table, CHUNK)
+            candidate = np.flatnonzero(~late | ~before)
+            found = table.take(candidate).append_column("exit_us", pa.array(t[last[candidate]]))
+            yield from found.select([*CHUNK, "t_us", "seq", "exit_us"]).to_batches()
+    return exits
+
+
+def _entries(interval_us: int):
+    """Step 2: the candidate at which each block is entered.
+
+    Only the end of the chain so far is carried from one batch to the next.
+    """
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        incident, leaves = None, 0
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            first = np.flatnonzero(_changes(table, INCIDENT))
+            t, exit_us = table.column("t_us").to_numpy(), table.column("exit_us").to_numpy()
+            successors = np.full(len(t), len(t))
+            starts, openings = [], np.zeros(len(t), bool)
+            for a, b in zip(first.tolist(), [*first[1:].tolist(), len(t)], strict=True):
+                found = a + np.searchsorted(t[a:b], exit_us[a:b] + interval_us)
+                successors[a:b] = np.where(found < b, found, len(t))
+                key = tuple(table.column(k)[a].as_py() for k in INCIDENT)
+                openings[a] = key != incident
+                start = a if openings[a] else a + int(np.searchsorted(t[a:b], leaves + interval_us))
+                if start < b:
+                    starts.append(start)
+                incident = key
+            chosen = np.flatnonzero(_reached(np.array(starts, np.int64), successors))
+            if len(first) and len(chosen) and chosen[-1] >= first[-1]:
+                leaves = int(exit_us[chosen[-1]])
+            found = table.take(chosen).select([*CHUNK, "seq"]).append_column("opening", pa.array(openings[chosen]))
+            yield from found.rename_columns([*CHUNK, "chosen_seq", "opening"]).to_batches()
+    return entries
+
+
+def _heartbeats(interval_us: int, block_us: int):
+    """Step 3: the readings on each block's chain, but for the opening."""
+    def heartbeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches, CHUNK):
+            entered = table.column("seq").to_numpy() == table.column("chosen_seq").to_numpy()
+            on = _reached(np.flatnonzero(entered), _successors(table, interval_us, block_us))
+            fired = on & ~(entered & table.column("opening").to_numpy())
+            yield from table.filter(pa.array(fired)).select([*INCIDENT, "seq"]).to_batches()
+    return heartbeats
 
 
 def heartbeat_rows(active_rows: DataFrame, interval_seconds: int, block_seconds: int = 3600) -> DataFrame:
@@ -155,16 +149,12 @@ def heartbeat_rows(active_rows: DataFrame, interval_seconds: int, block_seconds:
     """
     interval_us = max(int(interval_seconds), 1) * 1_000_000
     block_us = max(int(block_seconds), 1) * 1_000_000
-    chunk = [*INCIDENT, "blk"]
     rows = active_rows.select(*INCIDENT, "t_us", "seq",
                               F.floor(F.col("t_us") / F.lit(block_us)).cast("long").alias("blk"))
-    candidates = (rows.repartition(*[F.col(c) for c in chunk])
-                  .sortWithinPartitions(*chunk, "t_us", "seq")
-                  .mapInPandas(_walk_candidates(interval_us, block_us), CANDIDATE_SCHEMA))
-    chosen = (candidates.repartition(*[F.col(c) for c in INCIDENT])
-              .sortWithinPartitions(*chunk, "t_us", "seq")
-              .mapInPandas(_choose(interval_us), CHOSEN_SCHEMA))
-    return (rows.join(chosen, chunk)
-            .repartition(*[F.col(c) for c in chunk])
-            .sortWithinPartitions(*chunk, "t_us", "seq")
-            .mapInPandas(_walk_chosen(interval_us), HEARTBEAT_SCHEMA))
+
+    def by(df: DataFrame, keys: list[str]) -> DataFrame:
+        return df.repartition(*keys).sortWithinPartitions(*CHUNK, "t_us", "seq")
+
+    candidates = by(rows, CHUNK).mapInArrow(_exits(interval_us, block_us), CANDIDATE_SCHEMA)
+    chosen = by(candidates, INCIDENT).mapInArrow(_entries(interval_us), CHOSEN_SCHEMA)
+    return by(rows.join(chosen, CHUNK), CHUNK).mapInArrow(_heartbeats(interval_us, block_us), HEARTBEAT_SCHEMA)

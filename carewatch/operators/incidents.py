@@ -6,11 +6,11 @@ escalate (severity rank rising above its highest so far) and send heartbeats;
 when it turns inactive, or the patient reports ``Recovered``, it resolves.
 Readings of a patient are ordered by ``(ingest_time, seq)``.
 
-The plan avoids a per-patient window: a time-blocked scan gives every reading
-the previous reading's state per rule and the number of inactive readings
-before it (which numbers the incident runs); incident identity and
-escalations are group aggregations per incident; only the greedy heartbeat
-chain needs an ordered fold (``heartbeats``).
+The plan avoids a per-patient window and joins on incidents: a time-blocked scan
+gives every reading the previous reading's state per rule and the number of
+inactive readings before it (which numbers the incident runs); a second one
+carries each incident's opening and highest rank along; the greedy heartbeat
+chain is followed in blocks of its own (``heartbeats``).
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from carewatch.session import materialize
 HEARTBEAT_SECONDS = 60
 BLOCK_SECONDS = 3600
 RULES = ((1, S.OXYGEN, "o"), (2, S.GEOFENCE, "g"), (3, S.FALL, "f"))
-_RANKS = (2, 3, 4)
 _READING_FIELDS = ["heart_rate", "oxygen_level", "location_zone", "movement_status", "dementia_flag",
                    "telemetry_timestamp"]
 
@@ -98,17 +97,6 @@ def _rule_rows(states: DataFrame) -> DataFrame:
             .withColumn("condition", condition))
 
 
-def _incident_summaries(rows: DataFrame) -> DataFrame:
-    """Per incident (patient, rule, run): opening reading and the first reading
-    at each severity rank (escalations are the record highs of that list)."""
-    order = F.struct("t_us", "seq")
-    active = rows.where("c")
-    aggs = [F.min_by(F.struct(F.col("seq").alias("opening_seq"), F.col("ingest_time").alias("started_at"),
-                              zone_key(F.col("location_zone")).alias("zone_key")), order).alias("opening")]
-    aggs += [F.min(F.when(F.col("rank") == v, order)).alias(f"first_{v}") for v in _RANKS]
-    return active.groupBy("patient_id", "rule_order", "run").agg(*aggs, F.max("t_us").alias("last_us"))
-
-
 def _rank_name(rule: Column, rank: Column) -> Column:
     return (F.when(rank == 4, F.lit("SEVERE_CRITICAL"))
             .when((rank == 3) & (rule == S.GEOFENCE), F.lit("HIGH_RISK"))
@@ -116,16 +104,6 @@ def _rank_name(rule: Column, rank: Column) -> Column:
             .when(rank == 2, F.lit("ELEVATED_RISK")))
 
 
-def _highest(upto: Column, inclusive: bool) -> Column:
-    """Highest rank whose first occurrence lies before (or at) position ``upto``."""
-    expr = F.lit(None).cast("int")
-    for v in _RANKS:  # ascending, so later matches overwrite
-        first = F.col(f"first_{v}")
-        hit = (first <= upto) if inclusive else (first < upto)
-        expr = F.when(first.isNotNull() & hit, F.lit(v)).otherwise(expr)
-    return expr
-
-
 def incident_events_detailed(readings: DataFrame, heartbeat_seconds: int | None = HEARTBEAT_SECONDS,
                              block_seconds: int = BLOCK_SECONDS, readings_stored: bool = False) -> DataFrame:
     """``incident_events`` plus the reading's vitals, zone, movement, dementia
@@ -134,40 +112,35 @@ def incident_events_detailed(readings: DataFrame, heartbeat_seconds: int | None
     Pass ``readings_stored`` when ``readings`` already reads a written table
     (parsing happens once either way), and None for ``heartbeat_seconds`` to
     leave heartbeats out."""
-    incident = ["patient_id", "rule_order", "run"]
-    # The rule rows (readings inside or just after an incident) feed the
-    # summary aggregation, the join back and the heartbeat fold: write them
-    # once so the readings are parsed and scanned once.
+    # The rule rows (readings inside or just after an incident) feed the scan
+    # and the heartbeats: write them once so the readings are parsed and scanned once.
     rows = materialize(_rule_rows(rule_states(readings, block_seconds, readings_stored)), "incident_rows")
-    summaries = _incident_summaries(rows)
-    rows = rows.join(summaries, incident, "left")
+    is_open, active = F.col("c") & ~F.col("p"), F.col("c") & F.col("p")
+    opening = F.when(is_open, F.struct("run", F.col("seq").alias("opening_seq"), F.col("ingest_time").alias("started_at"),
+                                       zone_key(F.col("location_zone")).alias("zone_key")))
+    # Runs are numbered in order, so the greatest opening so far is that of the
+    # current incident, and the greatest rank so far is of it or of an earlier one.
+    block = F.floor(F.col("t_us") / F.lit(block_seconds * 1_000_000))
+    rows = ordered_scan(rows, ["patient_id", "rule_order"], ["t_us", "seq"], block, [
+        Carry("earlier_opening", "max_before", opening), Carry("highest", "max_before", F.when(F.col("c"), F.struct("run", "rank")))],
+        input_is_stored=True)
+    rows = rows.withColumn("opening", F.coalesce(opening, "earlier_opening")).withColumn(
+        "rank_before", F.when(F.col("highest.run") == F.col("run"), F.col("highest.rank")))
 
     if heartbeat_seconds is None:
         rows = rows.withColumn("heartbeat", F.lit(False))
     else:
-        # An incident shorter than the interval has no heartbeat.
-        long_enough = F.col("last_us") - F.unix_micros("opening.started_at") >= heartbeat_seconds * 1_000_000
-        hb = heartbeat_rows(rows.where(F.col("c") & long_enough), heartbeat_seconds, block_seconds)
-        rows = rows.join(hb.withColumn("heartbeat", F.lit(True)), [*incident, "seq"], "left")
-
-    # An escalation is a reading whose rank occurs for the first time in the
-    # incident while no higher rank came before it (a new running maximum);
-    # the first occurrence of each rank comes from the per-incident summary.
-    pos = F.struct("t_us", "seq")
-    is_open = F.col("c") & ~F.col("p")
-    higher_seen = F.lit(False)
-    for v in _RANKS:
-        higher_seen = higher_seen | (F.col(f"first_{v}").isNotNull() & (F.col(f"first_{v}") < pos)
-                                     & (F.lit(v) > F.col("rank")))
-    first_of_rank = F.lit(False)
-    for v in _RANKS:
-        first_of_rank = first_of_rank | ((F.col("rank") == v) & (F.col(f"first_{v}") == pos))
-    escalated = F.col("c") & F.col("p") & first_of_rank & ~higher_seen
-    beat = F.col("c") & F.col("p") & F.coalesce(F.col("heartbeat"), F.lit(False))
+        # No reading within the first interval fires, so incidents shorter than that come down to their opening.
+        later = F.col("t_us") - F.unix_micros("opening.started_at") >= max(heartbeat_seconds, 1) * 1_000_000
+        hb = heartbeat_rows(rows.where(is_open | (active & later)), heartbeat_seconds, block_seconds)
+        rows = rows.join(hb.select("seq", "rule_order", F.lit(True).alias("heartbeat")), ["seq", "rule_order"], "left")
+
+    escalated = active & (F.col("rank") > F.col("rank_before"))
+    beat = active & F.coalesce(F.col("heartbeat"), F.lit(False))
     resolved = ~F.col("c") & F.col("p")
 
-    before = _rank_name(F.col("rule"), _highest(pos, inclusive=False))
-    after = _rank_name(F.col("rule"), _highest(pos, inclusive=True))
+    before = _rank_name(F.col("rule"), F.col("rank_before"))
+    after = _rank_name(F.col("rule"), F.greatest("rank_before", "rank"))
     events = F.array(
         F.struct(F.lit(0).alias("event_order"), F.lit(S.OPEN).alias("type"), is_open.alias("hit"),
                  F.col("severity").alias("sev")),

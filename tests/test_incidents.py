@@ -122,3 +122,11 @@ def test_ward_shift_report(spark):
     assert rows[("Unregistered", at(0))].opened == 1
     assert [rows[("Unregistered", at(h))].open_at_start for h in (8, 16, 24)] == [1, 1, 1]
     assert len(rows) == 6
+
+
+def test_no_join_gathers_an_incident(spark, small):
+    events = I.incident_events(parse_telemetry(tables.load(spark, small, "telemetry_raw")), heartbeat_seconds=None)
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    keys = [line for line in plan.splitlines() if "Join" in line]
+    # Rows of one long incident share its run; the scan joins on blocks of time.
+    assert keys and all("_blk" in line and "run#" not in line for line in keys)
