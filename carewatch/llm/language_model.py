@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from carewatch import session
@@ -29,8 +29,8 @@ from carewatch.llm import textblocks
 ORDER = 2
 # Counts above this are taken as they are, smaller ones are discounted.
 MOST_DISCOUNTED = 5
-BLOCK_BYTES = 6 << 20
-PARTITION_KEYS = 1 << 20
+BLOCK_BYTES = 8 << 20
+PARTITION_KEYS = 1 << 21
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 7, 2
 
 _NOT_SPACE = textblocks.byte_set(textblocks.WHITE_SPACE, inverted=True)
@@ -67,7 +67,7 @@ def packed_blocks(docs: DataFrame, most: int = BLOCK_BYTES) -> DataFrame:
 def _packed(batches: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
     body = pa.BufferOutputStream()
     texts = pa.Table.from_batches(batches).combine_chunks()
-    with pa.ipc.new_stream(body, _TEXTS, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))) as stream:
+    with pa.ipc.new_stream(body, _TEXTS, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))) as stream:
         stream.write_table(texts)
     learned = pc.sum(texts.column("learned")).cast(pa.int64()).as_py()
     return pa.record_batch([pa.array([body.getvalue().to_pybytes()], pa.binary()), pa.array([size]), pa.array([learned])], ["body", "size", "learned"])
@@ -112,44 +112,56 @@ class Sequences:
         return np.add.reduceat(values, self.offsets[:-1]) if len(self.offsets) > 1 else np.zeros(0)
 
 
-def _requests(block: int, k: int, keys: np.ndarray, values: list[np.ndarray], bits: int) -> Iterator[tuple]:
-    """Keys and what the block adds to each, split by the first ``bits`` bits of the key."""
+def _pack(values: np.ndarray) -> bytes:
+    return pa.Codec("zstd").compress(values.tobytes(), asbytes=True)
+
+
+def _unpack(column: pa.ChunkedArray, counts: np.ndarray, dtype: type) -> np.ndarray:
+    """The packed values of all rows, end to end; ``counts`` is their number in each row."""
+    codec, size = pa.Codec("zstd"), np.dtype(dtype).itemsize
+    parts = [np.frombuffer(codec.decompress(v.as_buffer(), n * size), dtype) for v, n in zip(column, counts.tolist(), strict=True)]
+    return np.concatenate(parts) if parts else np.zeros(0, dtype)
+
+
+def _requests(block: int, k: int, keys: np.ndarray, values: list[np.ndarray], bits: int) -> list[tuple]:
+    """Keys and what the block adds to each, packed by the first ``bits`` bits of the key."""
     ends = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(1, (1 << bits) + 1, dtype=np.uint64))
     starts = np.append(0, ends[:-1])
+    rows = []
     for part in np.flatnonzero(ends > starts).tolist():
         own = slice(starts[part], ends[part])
-        # 48 bits below those of the partition tell the keys apart.
+        # 48 bits below those of the partition tell the keys apart. The upper ones ascend, so their steps pack well.
         rest = keys[own] << np.uint64(bits)
-        yield (block, k, part, (rest >> np.uint64(32)).astype(np.uint32).view(np.int32),
-               ((rest >> np.uint64(16)) & np.uint64(0xFFFF)).astype(np.uint16).view(np.int16), *(v[own] for v in values))
+        steps = np.diff((rest >> np.uint64(32)).astype(np.uint32), prepend=np.uint32(0))
+        low = (rest >> np.uint64(16)).astype(np.uint16)
+        rows.append((block, k, part, len(rest), _pack(steps), _pack(low), *(_pack(v[own]) for v in values)))
+    return rows
 
 
-def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    columns = []
-    for values in zip(*rows, strict=True):
-        if isinstance(values[0], np.ndarray):
-            offsets = np.append(0, np.cumsum([len(v) for v in values])).astype(np.int32)
-            columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values))))
-        else:
-            columns.append(pa.array(values, pa.int64()))
-    return pa.record_batch(columns, names)
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    fields = [f.split(" ") for f in schema.split(", ")]
+    types = {"long": pa.int64(), "binary": pa.binary()}
+    return pa.record_batch([pa.array(c, types[t]) for c, (_, t) in zip(zip(*rows, strict=True), fields, strict=True)], [n for n, _ in fields])
 
 
-def _flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The values of a list column end to end, and their row's offsets."""
-    values = column.combine_chunks()
-    values = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
-    lengths = values.value_lengths().to_numpy(zero_copy_only=False)
-    return values.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(lengths))
+def _totals(table: pa.Table, values: dict[str, type]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Sums of values by key over all requests of a partition: each request's place among the distinct keys, and the sums."""
+    counts = table.column("n").to_numpy()
+    steps, low = _unpack(table.column("steps"), counts, np.uint32), _unpack(table.column("low"), counts, np.uint16)
+    # Steps add up within each request, whose first one starts from 0.
+    high = np.cumsum(steps, dtype=np.uint64)
+    starts = np.cumsum(counts) - counts
+    high -= np.repeat(high[starts] - steps[starts], counts)
+    distinct, at = np.unique(high << np.uint64(16) | low, return_inverse=True)
+    return at, [np.bincount(at, _unpack(table.column(name), counts, dtype), len(distinct)) for name, dtype in values.items()]
 
 
-def _totals(table: pa.Table, names: list[str]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """Sums by key over all requests of a partition: each request's place among the distinct keys, sums, offsets."""
-    high, offsets = _flat(table.column("high"))
-    low, _ = _flat(table.column("low"))
-    keys = high.view(np.uint32).astype(np.uint64) << np.uint64(16) | low.view(np.uint16).astype(np.uint64)
-    distinct, at = np.unique(keys, return_inverse=True)
-    return at, [np.bincount(at, _flat(table.column(n))[0], len(distinct)) for n in names], offsets
+def _answers(table: pa.Table, values: np.ndarray) -> pa.Table:
+    """One value for each key of each request, in the same order."""
+    counts = table.column("n").to_numpy()
+    ends = np.cumsum(counts)
+    packed = [_pack(values[a:b]) for a, b in zip((ends - counts).tolist(), ends.tolist(), strict=True)]
+    return table.select(["block", "length", "part", "n"]).append_column("found", pa.array(packed, pa.binary()))
 
 
 @dataclass
@@ -181,17 +193,18 @@ def good_turing(with_count: list[int]) -> Discounts:
     return Discounts(kept, sum((1 - kept[r]) * r * n[r] for r in range(1, most + 1)))
 
 
-COUNT_REQUESTS = "block long, length long, part long, high array<int>, low array<short>, own array<long>"
-ANSWERS = "block long, length long, part long, total array<long>"
-WEIGHT_REQUESTS = "block long, length long, part long, high array<int>, low array<short>, seen array<double>, shorter array<double>"
-WEIGHTS = "block long, length long, part long, weight array<double>"
+_REQUEST = "block long, length long, part long, n long, steps binary, low binary"
+COUNT_REQUESTS = f"{_REQUEST}, own binary"
+WEIGHT_REQUESTS = f"{_REQUEST}, seen binary, shorter binary"
+WEIGHTS = "block long, length long, part long, n long, found binary"
+COUNTS = f"{WEIGHTS}, summary array<long>"
 
 
 def _counts(blocks: DataFrame, order: int, bits: int) -> DataFrame:
-    """Counts in the learned texts of every sequence of every block (ANSWERS).
+    """Counts in the learned texts of every sequence of every block (COUNTS).
 
-    Rows with block -1 sum up a partition: learned tokens, distinct sequences,
-    and how many sequences were seen once, twice and so on.
+    The first row of a partition has its ``summary``: learned tokens, distinct
+    sequences, and how many sequences were seen once, twice and so on.
     """
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,37 +213,32 @@ def _counts(blocks: DataFrame, order: int, bits: int) -> DataFrame:
                 for k in range(order):
                     counted = own.learned & own.has(k)
                     n = np.bincount(own.at[k][counted], minlength=len(own.keys[k])).astype(np.int64)
-                    yield _batch(list(_requests(block, k, own.keys[k], [n], bits)), ["block", "length", "part", "high", "low", "own"])
+                    yield _batch(_requests(block, k, own.keys[k], [n], bits), COUNT_REQUESTS)
 
     def answer(table: pa.Table) -> pa.Table:
-        at, (totals,), offsets = _totals(table, ["own"])
+        at, (totals,) = _totals(table, {"own": np.int64})
         totals = totals.astype(np.int64)
         seen = np.bincount(np.minimum(totals, MOST_DISCOUNTED + 2), minlength=MOST_DISCOUNTED + 3)
-        summary = np.concatenate([[totals.sum(), np.count_nonzero(totals)], seen[1:MOST_DISCOUNTED + 2]]).astype(np.int64)
-        found = pa.ListArray.from_arrays(pa.array(np.append(offsets, offsets[-1] + len(summary)).astype(np.int32)),
-                                         pa.array(np.append(totals[at], summary)))
-        length, part = table.column("length")[0].as_py(), table.column("part")[0].as_py()
-        return pa.table({"block": pa.array([*table.column("block").to_pylist(), -1], pa.int64()),
-                         "length": pa.array([length] * len(found), pa.int64()), "part": pa.array([part] * len(found), pa.int64()),
-                         "total": found})
+        summary = [int(totals.sum()), int(np.count_nonzero(totals)), *seen[1:MOST_DISCOUNTED + 2].tolist()]
+        return _answers(table, totals[at]).append_column("summary", pa.array([summary] + [None] * (table.num_rows - 1), pa.list_(pa.int64())))
 
-    return blocks.select("block", "body").mapInArrow(ask, COUNT_REQUESTS).groupBy("length", "part").applyInArrow(answer, ANSWERS)
+    return blocks.select("block", "body").mapInArrow(ask, COUNT_REQUESTS).groupBy("length", "part").applyInArrow(answer, COUNTS)
 
 
 def _summaries(counts: DataFrame, order: int) -> list[list[int]]:
     """For each length: learned tokens, distinct sequences, and how many were seen once, twice and so on."""
     width = MOST_DISCOUNTED + 3
-    sums = (counts.where(F.col("block") == -1).groupBy("length")
-            .agg(*(F.sum(F.col("total")[i]).alias(f"s{i}") for i in range(width))))
+    sums = (counts.where(F.col("summary").isNotNull()).groupBy("length")
+            .agg(*(F.sum(F.col("summary")[i]).alias(f"s{i}") for i in range(width))))
     by_length = {r["length"]: [r[f"s{i}"] for i in range(width)] for r in sums.collect()}
     return [by_length.get(k, [0] * width) for k in range(order)]
 
 
-def _joined(table: pa.Table, column: str, length: int) -> np.ndarray:
-    """A block's answers for one length, in the order of its keys."""
-    lengths, parts = table.column("length").to_numpy(), table.column("part").to_numpy()
-    rows = np.flatnonzero((lengths == length) & table.column(column).is_valid().to_numpy())
-    return _flat(table.take(rows[np.argsort(parts[rows])]).column(column))[0]
+def _joined(answers: pa.Table, length: int, weights: bool = False) -> np.ndarray:
+    """A block's counts or weights for one length, in the order of its keys."""
+    rows = np.flatnonzero((answers.column("length").to_numpy() == length) & (answers.column("is_weight").to_numpy() == weights))
+    own = answers.take(rows[np.argsort(answers.column("part").to_numpy()[rows])])
+    return _unpack(own.column("found"), own.column("n").to_numpy(), np.float64 if weights else np.int64)
 
 
 @dataclass
@@ -248,7 +256,7 @@ class Shares:
 
     def __init__(self, own: Sequences, model: Model, counts: pa.Table):
         self.own, self.model = own, model
-        self.counts = [_joined(counts, "total", k)[own.at[k]] for k in range(len(own.keys))]
+        self.counts = [_joined(counts, k)[own.at[k]] for k in range(len(own.keys))]
 
     def seen(self, k: int) -> np.ndarray:
         """Discounted shares of sequences of k + 1 tokens among those with the same history; 0 if never seen."""
@@ -263,7 +271,7 @@ class Shares:
             first = self.model.discounts[0]
             return np.where(self.counts[0] > 0, first.of(self.counts[0]), first.lost + 1) / (self.model.tokens + 1)
         shorter = self.probabilities(longest - 1, weights)
-        weight = np.append(1.0, _joined(weights, "weight", longest)[self.own.at[longest - 1]][:-1])
+        weight = np.append(1.0, _joined(weights, longest, weights=True)[self.own.at[longest - 1]][:-1])
         seen = self.seen(longest)
         return np.where(self.own.has(longest), np.where(seen > 0, seen, weight * shorter), shorter)
 
@@ -282,20 +290,21 @@ def _weights(blocks: DataFrame, counts: DataFrame, known: DataFrame, model: Mode
         history = own.at[k - 1][ends - 1]
         sums = [np.bincount(history, values[ends] * once, len(own.keys[k - 1])).astype(float)
                 for values in (shares.seen(k), shares.probabilities(k - 1, answers))]
-        rows = list(_requests(key[0].as_py(), k, own.keys[k - 1], sums, bits))
-        return pa.Table.from_batches([_batch(rows, ["block", "length", "part", "high", "low", "seen", "shorter"])])
+        return pa.Table.from_batches([_batch(_requests(key[0].as_py(), k, own.keys[k - 1], sums, bits), WEIGHT_REQUESTS)])
 
     def answer(table: pa.Table) -> pa.Table:
-        at, (seen, shorter), offsets = _totals(table, ["seen", "shorter"])
-        weights = (1 - seen) / np.maximum(1 - shorter, 1e-12)
-        return pa.table({"block": table.column("block"), "length": table.column("length"), "part": table.column("part"),
-                         "weight": pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(weights[at]))})
+        at, (seen, shorter) = _totals(table, {"seen": np.float64, "shorter": np.float64})
+        return _answers(table, ((1 - seen) / np.maximum(1 - shorter, 1e-12))[at])
 
-    answers = counts.withColumn("weight", F.lit(None).cast("array<double>")).unionByName(known, allowMissingColumns=True)
-    return (blocks.groupBy("block").cogroup(answers.where(F.col("block") >= 0).groupBy("block")).applyInArrow(ask, WEIGHT_REQUESTS)
+    return (blocks.groupBy("block").cogroup(_by_block(counts, known)).applyInArrow(ask, WEIGHT_REQUESTS)
             .groupBy("part").applyInArrow(answer, WEIGHTS))
 
 
+def _by_block(counts: DataFrame, weights: DataFrame) -> GroupedData:
+    """What is known about the sequences of each block."""
+    return counts.drop("summary").withColumn("is_weight", F.lit(False)).unionByName(weights.withColumn("is_weight", F.lit(True))).groupBy("block")
+
+
 SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -342,8 +351,7 @@ def score(docs: DataFrame, learned: Column, order: int = ORDER, block_bytes: int
             "train_tokens": np.full(own.rows.num_rows, model.tokens, np.int64),
             "base_score": own.text_sums(np.where(real, base, 0.0)), "score": own.text_sums(np.where(real, found, 0.0))})
 
-    answers = counts.unionByName(weights, allowMissingColumns=True).where(F.col("block") >= 0)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scored, SCORES)
+    return blocks.groupBy("block").cogroup(_by_block(counts, weights)).applyInArrow(scored, SCORES)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
