@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carewatch.llm import textblocks
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 
 # The pre-tokenizer's pattern and normalizer steps that this encoder carries out.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
