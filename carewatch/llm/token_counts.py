@@ -26,6 +26,9 @@ from carewatch.llm import bpe
 TOKEN_LIMIT = 2048
 COUNTS = "digest binary, n_tokens long"
 
+# Up to this many new texts are looked up by a broadcast of their ids, if they are also this small a part of all.
+FEW_TEXTS = 1_000_000
+FEW_OF_ALL = 0.1
 
 _SAME = bytes.maketrans(bytes(range(ord("A"), ord("Z") + 1)), bytes(range(ord("a"), ord("z") + 1)))
 
@@ -100,15 +103,27 @@ def count_texts(docs: DataFrame, definition: bytes) -> DataFrame:
 
 
 def read_cache(spark: SparkSession, path: str) -> DataFrame:
-    """Stored counts, one row per digest; none if nothing was stored yet."""
+    """Stored counts, none if nothing was stored yet. Runs at the same time may both have stored a digest."""
     try:
-        stored = spark.read.schema(COUNTS).parquet(path)
+        return spark.read.schema(COUNTS).parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], COUNTS)
-    # A run that was repeated may have appended the same count again.
-    return stored.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+
+
+def texts_of(texts: DataFrame, ids: DataFrame, of_all: int) -> DataFrame:
+    """The texts with one of these ids (doc_id, distinct), which were taken from ``of_all`` different texts.
+
+    A few ids are broadcast, so that no text moves. If many texts are new, they
+    are shuffled, which also spreads their encoding evenly.
+    """
+    count, without = ids.agg(F.count("*"), F.count_if(F.col("doc_id").isNull())).first()
+    few = count <= min(FEW_TEXTS, FEW_OF_ALL * of_all)
+    # Only ids are hashed on the right, so the texts need no sorting.
+    found = texts.join(F.broadcast(ids) if few else ids.hint("shuffle_hash"), "doc_id", "left_semi")
+    # Texts without an id match no other; they stay where they are, however many there are.
+    return found.union(texts.where(F.col("doc_id").isNull()).select(*found.columns)) if without else found
 
 
 def token_counts(docs: DataFrame, tokenizer: str, cache: str, limit: int = TOKEN_LIMIT,
@@ -128,16 +143,15 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str, limit: int = TOKEN
     keyed = session.materialize(digests(texts, _encoded_by_pair_index(definition)), "digests")
 
     # One row stands for all copies of a text, so a text copied very often never gathers in one task.
-    missing = (keyed.groupBy("digest").agg(F.min("doc_id").alias("one"))
-               .join(read_cache(spark, folder), "digest", "left_anti").select("one").distinct())
-    missing = session.materialize(missing, "missing")
+    needed = session.materialize(keyed.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "needed")
+    missing = session.materialize(needed.join(read_cache(spark, folder), "digest", "left_anti").select("doc_id").distinct(), "missing")
     if not missing.isEmpty():
-        # Only ids are hashed on the right, so the texts need no sorting.
-        found = texts.join(missing.hint("shuffle_hash"), texts["doc_id"].eqNullSafe(missing["one"]), "left_semi")
-        count_texts(found, definition).write.mode("append").parquet(folder)
+        count_texts(texts_of(texts, missing, needed.count()), definition).write.mode("append").parquet(folder)
 
+    # Of the cache, only what these texts need is grouped.
+    counts = read_cache(spark, folder).join(needed, "digest", "left_semi").groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
     # Stored before the join: only then can Spark split the rows of a digest that very many documents share.
-    counts = session.materialize(read_cache(spark, folder), "counts")
+    counts = session.materialize(counts, "counts")
     return keyed.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 

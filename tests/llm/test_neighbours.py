@@ -129,7 +129,26 @@ def test_small_tables_are_searched_in_many_tasks(spark):
     assert code_search.block_counts(100 << 20, 2 << 20, 1 << 20, 1 << 14) == (100, 128)
 
 
-def test_longer_vectors_are_refused(spark):
+def test_nearest_codes_of_many_components(spark):
+    draw = random.Random(12)
+    centers = [[draw.choice([-1.0, 1.0]) for _ in range(150)] for _ in range(5)]
+    vectors = {k: [-x if draw.random() < 0.05 else x for x in draw.choice(centers)] for k in range(300)}
+    vectors |= {500: [], 501: centers[0][:70], 502: centers[0], 503: centers[0]}
+    codes = code_search.sign_codes(spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>"), components=150)
+    codes = session.materialize(codes, "codes")
+    bits = {k: sum(1 << i for i, x in enumerate(v) if x > 0) for k, v in vectors.items()}
+    assert {r.vec_id: [w % (1 << 64) for w in r.code] for r in codes.collect()} == {
+        k: [b >> 64 * w & ((1 << 64) - 1) for w in range(3)] for k, b in bits.items()}
+    for sizes in ({}, {"block_codes": 200, "block_queries": 5}):
+        found = defaultdict(list)
+        for r in sorted(code_search.nearest(codes, codes.where("vec_id % 50 = 0 or vec_id > 500"), 6, **sizes).collect()):
+            found[r.query_id].append((r.distance, r.vec_id))
+        assert found == {q: sorted(((bits[q] ^ b).bit_count(), k) for k, b in bits.items() if k != q)[:6]
+                         for q in bits if q % 50 == 0 or q > 500}
+    assert code_search.nearest(codes.limit(0), codes.limit(0)).count() == 0
+
+
+def test_vectors_longer_than_stated_are_refused(spark):
     vectors = spark.createDataFrame([(1, [1.0] * 65)], "vec_id long, embedding array<float>")
     with pytest.raises(Exception, match="more than 64 components"):
         code_search.sign_codes(vectors).collect()

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 import pyarrow as pa
 from corpus import ENGLISH, GERMAN, by_id, frame, odd_texts, words
 from pyspark.sql import functions as F
@@ -220,7 +221,9 @@ def test_recall_of_whole_values_in_written_texts(spark):
     assert all(hits) and sum(hits) >= 0.9 * sum(map(len, texts.values()))
 
 
-def test_url_rules_equal_a_plain_loop(spark):
+@pytest.mark.parametrize("most_rules", [url_filters.MOST_RULES, 1])
+def test_url_rules_equal_a_plain_loop(spark, monkeypatch, most_rules):
+    monkeypatch.setattr(url_filters, "MOST_RULES", most_rules)
     draw = random.Random(4)
     hosts = ["org", "example.org", "a.example.org", "net", "b.net"]
     rules = sorted({(draw.choice(hosts), draw.choice(["/", "/a", "/a/", "/a/b", "/ab", "/b/1"]), draw.choice(["allow", "block"])) for _ in range(14)})
@@ -234,7 +237,9 @@ def test_url_rules_equal_a_plain_loop(spark):
     assert url_filters.judge(pages.limit(0), rules).count() == 0
 
 
-def test_url_rules(spark):
+@pytest.mark.parametrize("most_rules", [url_filters.MOST_RULES, 1])
+def test_url_rules(spark, monkeypatch, most_rules):
+    monkeypatch.setattr(url_filters, "MOST_RULES", most_rules)
     urls = ["http://WWW.Example.org/es/1?x", "http://example.org/en/12", "https://a.b.com/fr/", "http://com/de/x", "http://x.net/", None, "no url", "http://org",
             "http://notexample.org/es/", "http://example.org/en/2#a/b"]
     pages = spark.createDataFrame([(k, u, "x") for k, u in enumerate(urls)], "page_id long, url string, host string")
@@ -245,6 +250,21 @@ def test_url_rules(spark):
         ("", "", None, "allow"), ("org", "", None, "allow"), ("notexample.org", "/es/", "org/", "allow"), ("example.org", "/en/2", "org/", "allow")]
 
 
+def test_tables_of_url_rules(spark):
+    # Equal rules, one without a verdict, one in capitals, and one host with many path starts.
+    rules = [("Example.org", "/", "allow"), ("example.org", "/", "block"), ("net", "/", None), (None, "/", "block"), ("", "/x", "block")]
+    rules += [("com", f"/{k}/", "block" if k % 2 else "allow") for k in range(3000)]
+    urls = ["http://example.org/", "http://a.net/", "http://a.com/2999/x", "http://a.com/2998/x", "http://a.com/3000/", "http:///x1", None, None,
+            "http://example.org./", "\nhttp://EXAMPLE.org/\n://"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = [(r.host, r.rule, r.verdict) for r in sorted(url_filters.judge_by_join(pages, spark.createDataFrame(rules, url_filters.RULES)).collect())]
+    assert found == [
+        ("example.org", "example.org/", "block"), ("a.net", None, "allow"), ("a.com", "com/2999/", "block"), ("a.com", "com/2998/", "allow"),
+        ("a.com", None, "allow"), ("", "/x", "block"), ("", None, "allow"), ("", None, "allow"), ("example.org.", None, "allow"),
+        ("example.org", "example.org/", "block")]
+    assert {r.verdict for r in url_filters.judge_by_join(pages, spark.createDataFrame([], url_filters.RULES), "block").collect()} == {"block"}
+
+
 def test_odd_and_empty_tables(spark):
     for docs in (frame(spark), frame(spark, [])):
         rows = docs.count()

@@ -60,6 +60,17 @@ def test_counts_and_cache(spark, library, tokenizer_file, tmp_path):
     assert spark.read.parquet(str(folder)).select("digest").distinct().count() == stored + 1
 
 
+def test_few_new_texts_move_no_text(spark, tmp_path):
+    path = str(tmp_path / "texts")
+    frame(spark).select("doc_id", "text").write.parquet(path)
+    texts, ids = spark.read.parquet(path), spark.createDataFrame([(4,), (None,)], "doc_id long")
+    few, many = (token_counts.texts_of(texts, ids, of_all) for of_all in (20, 10))
+    expected = by_id([(i, t) for i, t in odd_texts() if i in (4, None)])
+    assert by_id(map(tuple, few.collect())) == by_id(map(tuple, many.collect())) == expected
+    plan = lambda found: found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan(few) and "hashpartitioning" in plan(many)
+
+
 @pytest.mark.parametrize("file", ["piece_bpe_32k.model", "byte_bpe_50k.json"])
 def test_counts_of_other_tokenizers(spark, tokenizer_file, tmp_path, file):
     path = os.path.join(os.path.dirname(tokenizer_file), file)
