@@ -97,7 +97,7 @@ def _rule_rows(states: DataFrame) -> DataFrame:
             .withColumn("condition", condition))
 
 
-def _rank_name(rule: Column, rank: Column) -> Column:
+def rank_name(rule: Column, rank: Column) -> Column:
     return (F.when(rank == 4, F.lit("SEVERE_CRITICAL"))
             .when((rank == 3) & (rule == S.GEOFENCE), F.lit("HIGH_RISK"))
             .when(rank == 3, F.lit("CRITICAL"))
@@ -139,8 +139,8 @@ def incident_events_detailed(readings: DataFrame, heartbeat_seconds: int | None
     beat = active & F.coalesce(F.col("heartbeat"), F.lit(False))
     resolved = ~F.col("c") & F.col("p")
 
-    before = _rank_name(F.col("rule"), F.col("rank_before"))
-    after = _rank_name(F.col("rule"), F.greatest("rank_before", "rank"))
+    before = rank_name(F.col("rule"), F.col("rank_before"))
+    after = rank_name(F.col("rule"), F.greatest("rank_before", "rank"))
     events = F.array(
         F.struct(F.lit(0).alias("event_order"), F.lit(S.OPEN).alias("type"), is_open.alias("hit"),
                  F.col("severity").alias("sev")),

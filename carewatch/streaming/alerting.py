@@ -1,7 +1,7 @@
 """All alerts of a live log from one pass: incidents as they happen, trends as their windows close.
 
-Each message is parsed once and goes to the state of its patient, which holds the
-patient's open incidents and heart-rate windows. Rejected messages pass through
+Each message is parsed once and goes to the state of its group of patients, which
+holds their open incidents and heart-rate windows. Rejected messages pass through
 beside them, so that one query feeds every output.
 """
 
@@ -17,18 +17,16 @@ from carewatch.operators import alerts as A
 from carewatch.operators import incidents as I
 from carewatch.operators import trends
 from carewatch.operators.parse import REJECT_COLUMNS
+from carewatch.streaming import groups
 from carewatch.streaming import incidents as lifecycle
 from carewatch.streaming import trends as windows
 
 INCIDENT, TREND, REJECT = "incident", "trend", "reject"
 LATE = "late_for_trend"
-# Rejected messages have no patient; they are spread over this many groups.
-REJECT_GROUPS = 64
 
-_STATE = T.StructType([*lifecycle.STATE_SCHEMA.fields, T.StructField("windows", T.StringType())])
 _REJECT = T.StructType([T.StructField("value", T.StringType()), T.StructField("reason", T.StringType())])
 _FOUND = T.StructType([T.StructField("found", T.StringType()), *lifecycle.TRANSITION_SCHEMA.fields,
-                       *(f for f in windows.CLOSED_SCHEMA.fields if f.name != "patient_id"), *_REJECT.fields])
+                       *(f for f in windows.CLOSED_SCHEMA.fields if f.name not in lifecycle.TRANSITION_SCHEMA.names), *_REJECT.fields])
 
 
 def patient_findings(raw: DataFrame | list[DataFrame], heartbeat_seconds: int = I.HEARTBEAT_SECONDS) -> DataFrame:
@@ -40,48 +38,46 @@ def patient_findings(raw: DataFrame | list[DataFrame], heartbeat_seconds: int =
     ``late_for_trend``.
     """
     advance_incidents, advance_windows = lifecycle.lifecycle_steps(heartbeat_seconds), windows.window_steps()
-    columns, slots = [f.name for f in _FOUND.fields], len(lifecycle.STATE_SCHEMA)
-    kinds, late_reason = (INCIDENT, TREND, REJECT), LATE
+    names = _FOUND.fieldNames()
+    columns = ["patient_id", "t_us", "seq", "heart_rate", "last", *lifecycle.RANKS, "value", "reason"]
+
+    def as_found(kind: str, rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.assign(found=kind).astype(object).reindex(columns=names, fill_value=None)
 
     def step(key, batches, state):
-        incident, trend, reject = kinds
-        stored = tuple(state.get) if state.exists else (None,) * (slots + 1)
-        # Slots are stored together; the first field of each says whether it is open.
-        held, open_windows = stored[:slots] if any(stored[:slots]) else None, stored[slots]
-        found, readings = [], []
-        if not state.hasTimedOut:
-            rows = pd.concat(list(batches), ignore_index=True)
-            if key[1]:
-                found = [{"found": reject, **r} for r in rows[["seq", "t_us", "value", "reason"]].to_dict("records")]
-            else:
-                events, held = advance_incidents(rows, held)
-                found = [{"found": incident, **e} for e in events]
-                readings = list(zip(*(rows[f].tolist() for f in ("t_us", "seq", "heart_rate", "last"))))
-        open_windows, abnormal, late, closes = advance_windows(open_windows, readings, state.getCurrentWatermarkMs() * 1000)
-        names = ("start_us", "readings", "avg_heart_rate", "last_seq", "last")
-        found += [{"found": trend, "patient_id": key[0], **dict(zip(names, w))} for w in abnormal]
-        times = {r[1]: r[0] for r in readings} if late else {}
-        found += [{"found": reject, "seq": s, "t_us": times[s], "reason": late_reason} for s in late]
-        if held or open_windows:
-            state.update((*(held or (None,) * slots), open_windows))
+        incidents, open_windows = state.get if state.exists else (None, None)
+        rows = groups.rows_of(state, batches, columns)
+        rejected = rows["reason"].notna()
+        readings = rows[~rejected]
+        if len(readings):
+            incidents, events = advance_incidents(incidents, readings)
+            yield as_found(INCIDENT, events)
+        open_windows, abnormal, late, closes = advance_windows(
+            open_windows, readings.rename(columns={"t_us": "at"}), state.getCurrentWatermarkMs() * 1000)
+        yield as_found(TREND, abnormal)
+        yield as_found(REJECT, pd.concat([rows[rejected], readings[late].assign(reason=LATE)])[["seq", "t_us", "value", "reason"]])
+        if incidents or open_windows:
+            state.update((incidents, open_windows))
             if open_windows:
                 state.setTimeoutTimestamp(closes // 1000)
         elif state.exists:
             state.remove()
-        yield pd.DataFrame([[r.get(c) for c in columns] for r in found], columns=columns, dtype=object)
 
+    # Rejected messages have no patient; they are spread over the groups.
     rejected = F.col("reason").isNotNull()
-    keyed = lifecycle.with_rules(windows.clocked_messages(raw, with_rejects=True), keep=["value", "reason", windows.CLOCK]).withColumns({
-        "last": windows.last_fields(), "value": F.when(rejected, F.col("value")),
-        "patient_id": F.when(rejected, 0).otherwise(F.col("patient_id")),
-        "reject_group": F.when(rejected, F.pmod("seq", F.lit(REJECT_GROUPS)) + 1).otherwise(0)})
-    return keyed.groupBy("patient_id", "reject_group").applyInPandasWithState(step, _FOUND, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    keyed = windows.clocked_messages(raw, with_rejects=True).select(
+        F.when(rejected, groups.patient_group("seq")).otherwise(groups.patient_group()).alias("patient_group"),
+        "patient_id", F.unix_micros("ingest_time").alias("t_us"), "seq", "heart_rate", groups.last_fields().alias("last"),
+        *[rank.alias(name) for name, rank in lifecycle.rule_ranks().items()], F.when(rejected, F.col("value")).alias("value"), "reason",
+        windows.CLOCK)
+    return keyed.groupBy("patient_group").applyInPandasWithState(
+        step, _FOUND, "incidents binary, windows binary", "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def alerts_of(findings: DataFrame) -> DataFrame:
     """The incident and trend alerts among one batch of findings, with the fields of their readings."""
     events = lifecycle.as_events(findings.where(F.col("found") == INCIDENT).select(*lifecycle.TRANSITION_SCHEMA.fieldNames()))
-    closed = windows.as_windows(findings.where(F.col("found") == TREND).select(*windows.CLOSED_SCHEMA.fieldNames()), findings)
+    closed = windows.as_windows(findings.where(F.col("found") == TREND).select(*windows.CLOSED_SCHEMA.fieldNames()))
     return A.incident_alerts(events).unionByName(A.trend_alerts(trends.heart_rate_alerts(closed, keep_reading=True)))
 
 
