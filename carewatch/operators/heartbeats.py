@@ -20,9 +20,10 @@ the first reading after that. So:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -140,6 +141,14 @@ def _heartbeats(interval_us: int, block_us: int):
     return heartbeats
 
 
+def _on_frames(step: Callable) -> Callable:
+    """A step on Arrow batches as a function for ``mapInPandas``."""
+    def on_frames(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in step(pa.RecordBatch.from_pandas(f, preserve_index=False) for f in frames):
+            yield batch.to_pandas()
+    return on_frames
+
+
 def heartbeat_rows(active_rows: DataFrame, interval_seconds: int, block_seconds: int = 3600) -> DataFrame:
     """Incident key and ``seq`` of the active rows that fire a heartbeat.
 
@@ -155,6 +164,6 @@ def heartbeat_rows(active_rows: DataFrame, interval_seconds: int, block_seconds:
     def by(df: DataFrame, keys: list[str]) -> DataFrame:
         return df.repartition(*keys).sortWithinPartitions(*CHUNK, "t_us", "seq")
 
-    candidates = by(rows, CHUNK).mapInArrow(_exits(interval_us, block_us), CANDIDATE_SCHEMA)
-    chosen = by(candidates, INCIDENT).mapInArrow(_entries(interval_us), CHOSEN_SCHEMA)
-    return by(rows.join(chosen, CHUNK), CHUNK).mapInArrow(_heartbeats(interval_us, block_us), HEARTBEAT_SCHEMA)
+    candidates = by(rows, CHUNK).mapInPandas(_on_frames(_exits(interval_us, block_us)), CANDIDATE_SCHEMA)
+    chosen = by(candidates, INCIDENT).mapInPandas(_on_frames(_entries(interval_us)), CHOSEN_SCHEMA)
+    return by(rows.join(chosen, CHUNK), CHUNK).mapInPandas(_on_frames(_heartbeats(interval_us, block_us)), HEARTBEAT_SCHEMA)
