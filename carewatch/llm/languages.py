@@ -24,6 +24,7 @@ SWITCH_PENALTY = 12.0
 # A script counts as a language's own if at least this share of its words uses it.
 SCRIPT_SHARE = 0.01
 HELD_OUT_FOLDS = 5
+WORDS_AT_ONCE = 1 << 14
 
 # First code points of Unicode ranges and the script that their letters belong to.
 SCRIPTS = ["Latin", "Greek", "Cyrillic", "Armenian", "Hebrew", "Arabic", "Indic", "Thai and Lao", "Georgian", "Hangul", "Kana", "Han", "other"]
@@ -126,6 +127,20 @@ def train(labelled: DataFrame) -> Model:
                  scripts >= SCRIPT_SHARE * np.maximum(scripts.sum(axis=0), 1))
 
 
+def word_scores(words: Words, scores: np.ndarray) -> np.ndarray:
+    """The score of every word in each language, the sum over its triples.
+
+    Triples are looked up for some words at a time, as each takes a row of all languages.
+    """
+    ends = np.cumsum(words.lengths)
+    begins = ends - words.lengths
+    found = np.empty((len(ends), scores.shape[1]), scores.dtype)
+    for a in range(0, len(ends), WORDS_AT_ONCE):
+        b = min(a + WORDS_AT_ONCE, len(ends))
+        found[a:b] = np.add.reduceat(scores[words.triples[begins[a]:ends[b - 1]]], begins[a:b] - begins[a])
+    return found
+
+
 def best_path(scores: np.ndarray, rows: np.ndarray, penalty: float) -> np.ndarray:
     """The best language of every word, where each change within a row costs ``penalty``.
 
@@ -183,8 +198,7 @@ def label(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY) -> Dat
                     n = rows.num_rows
                     yield _result(rows, [UNDETERMINED] * n, np.zeros(n), np.zeros(n + 1, np.int32), [[], [], []])
                     continue
-                ends = np.cumsum(words.lengths)
-                by_word = np.add.reduceat(scores[words.triples], ends - words.lengths)
+                by_word = word_scores(words, scores)
                 candidates = uses[words.scripts] | ~uses[words.scripts].any(axis=1, keepdims=True)
                 path = best_path(np.where(candidates, by_word, by_word - 1000.0), words.rows, penalty)
 

@@ -41,7 +41,8 @@ def _without(numbered: DataFrame, row: str, rejected: DataFrame) -> DataFrame:
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     docs, row = _numbered(docs)
-    return _without(docs, row, quality.judge(_by_row(docs, row)).where(~F.col("kept"))).drop(row)
+    with session.text_batches(spark):
+        return _without(docs, row, quality.judge(_by_row(docs, row)).where(~F.col("kept"))).drop(row)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,11 +52,13 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) ->
     stay, however their letters are shared among them, and get the one with most
     letters. If no row has a language, only texts without letters leave.
     """
-    columns, model = docs.columns, languages.train(docs)
+    with session.text_batches(spark):
+        columns, model = docs.columns, languages.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     docs, row = _numbered(docs)
-    labels = session.materialize(languages.label(_by_row(docs, row), model).select("doc_id", "lang_pred"), "labels")
+    with session.text_batches(spark):
+        labels = session.materialize(languages.label(_by_row(docs, row), model).select("doc_id", "lang_pred"), "labels")
     kept = _without(docs, row, labels.where(F.col("lang_pred") == languages.UNDETERMINED))
     # Only rows without a label take part in the second join.
     missing = docs.where(F.col("lang").isNull()).select(F.col(row).alias("doc_id"))
@@ -66,7 +69,8 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each group: that with the smallest id, or any if none has an id."""
     docs, row = _numbered(docs)
-    groups = session.materialize(simhash.near_duplicates(_by_row(docs, row)).select("doc_id", "component_id"), "groups")
+    with session.text_batches(spark):
+        groups = session.materialize(simhash.near_duplicates(_by_row(docs, row)).select("doc_id", "component_id"), "groups")
     ids = docs.select(F.col(row).alias("doc_id"), F.col("doc_id").alias("own_id"))
     first = F.min(F.struct(F.col("own_id").isNull(), "own_id", "doc_id"))["doc_id"]
     kept = groups.join(ids, "doc_id").groupBy("component_id").agg(first.alias("doc_id")).select("doc_id")

@@ -1,6 +1,9 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
+
+from carewatch import session
 from carewatch.plans.inputs import PARSE_PARTITIONS, spread_scan
 from carewatch.session import intermediates, materialize
 
@@ -29,3 +32,13 @@ def test_materialize_reads_back_a_written_table(spark):
     stored = materialize(df, "session-test")
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, df.collect()))
     assert "FileScan parquet" in stored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_text_batches_are_smaller_only_inside_their_block(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    with session.text_batches(spark):
+        rows = spark.range(5000, numPartitions=1).mapInArrow(
+            lambda batches: (b.slice(0, 1).set_column(0, "id", pa.array([b.num_rows])) for b in batches), "id long").collect()
+    assert sum(r.id for r in rows) == 5000 and max(r.id for r in rows) <= session.TEXT_BATCH_ROWS
+    assert spark.conf.get(key) == before
