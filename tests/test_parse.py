@@ -1,6 +1,9 @@
 import json
 
+from pyspark.sql import functions as F
+
 from carewatch import tables
+from carewatch.functions.time import parse_iso
 from carewatch.operators.parse import parse_telemetry, telemetry_clock, telemetry_rejects
 from helpers import raw_rows
 
@@ -129,3 +132,13 @@ def test_matches_model_on_real_and_odd_tables(spark, sf001, data_root):
                 assert r.seq in rejected and r.seq not in got, r.value
             else:
                 assert got[r.seq] == expected, r.value
+
+
+def test_time_text_is_matched_once(spark):
+    texts = {"2026-03-02T01:02:03.1234567+05:30": "2026-03-01 19:32:03.123456", "2026-03-02 01:02:03-0130": "2026-03-02 02:32:03",
+             "2026-03-02T01:02:03+05": "2026-03-01 20:02:03", "2026-03-02T01:02:03": "2026-03-02 01:02:03", "2026-03-02": None,
+             "2026-02-30T00:00:00Z": None, "2026-03-02T24:00:00Z": None, "2026-03-02T00:00:00+19:00": None, " 2026-03-02T01:02:03": None}
+    parsed = spark.createDataFrame([(t,) for t in texts], "text string").select("text", parse_iso(F.col("text")).cast("string").alias("at"))
+    assert {r.text: r["at"] for r in parsed.collect()} == texts
+    # Every further pattern costs as much as the parsing of a message.
+    assert parsed._jdf.queryExecution().analyzed().toString().count("[0-9]{4}") == 1
