@@ -7,6 +7,7 @@ beside them, so that one query feeds every output.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +43,9 @@ def patient_findings(raw: DataFrame | list[DataFrame], heartbeat_seconds: int =
     columns = ["patient_id", "t_us", "seq", "heart_rate", "last", *lifecycle.RANKS, "value", "reason"]
 
     def as_found(kind: str, rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.assign(found=kind).astype(object).reindex(columns=names, fill_value=None)
+        nothing = np.full(len(rows), None, object)
+        filled = {name: rows[name].to_numpy(object) if name in rows else nothing for name in names}
+        return pd.DataFrame(filled | {"found": np.full(len(rows), kind, object)})
 
     def step(key, batches, state):
         incidents, open_windows = state.get if state.exists else (None, None)
@@ -51,11 +54,15 @@ def patient_findings(raw: DataFrame | list[DataFrame], heartbeat_seconds: int =
         readings = rows[~rejected]
         if len(readings):
             incidents, events = advance_incidents(incidents, readings)
-            yield as_found(INCIDENT, events)
+            if len(events):
+                yield as_found(INCIDENT, events)
         open_windows, abnormal, late, closes = advance_windows(
             open_windows, readings.rename(columns={"t_us": "at"}), state.getCurrentWatermarkMs() * 1000)
-        yield as_found(TREND, abnormal)
-        yield as_found(REJECT, pd.concat([rows[rejected], readings[late].assign(reason=LATE)])[["seq", "t_us", "value", "reason"]])
+        if len(abnormal):
+            yield as_found(TREND, abnormal)
+        for rejects in (rows[rejected], readings[late].assign(reason=LATE) if late.any() else readings[:0]):
+            if len(rejects):
+                yield as_found(REJECT, rejects[["seq", "t_us", "value", "reason"]])
         if incidents or open_windows:
             state.update((incidents, open_windows))
             if open_windows:
