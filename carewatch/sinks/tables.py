@@ -63,8 +63,9 @@ def id_bucket(alert_id: F.Column, buckets: int = ARCHIVE_BUCKETS) -> F.Column:
 
 
 def _write_archive_rows(rows: DataFrame, path: str, write_id: str) -> None:
+    # Dealt out by bucket, so that each bucket gets one file and not one from every task.
     (rows.select(*ARCHIVE_COLUMNS, id_bucket(F.col("alert_id")).alias(ID_BUCKET), F.lit(write_id).alias(storage.WRITE_ID))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .repartition(ID_BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(ID_BUCKET, storage.WRITE_ID).parquet(path))
 
 

@@ -67,3 +67,17 @@ def test_retried_write_replaces_its_own_folder(spark, tmp_path):
     sinks.insert_archive(recs, path, "b000000000001")
     retried = sinks.insert_archive(recs, path, "b000000000001")
     assert retried.count() == 1 and sinks.read_archive(spark, path).count() == 1
+
+
+def test_each_bucket_gets_one_file_from_a_write(spark, tmp_path):
+    records = archive_records(messages(spark, [(i, A, _payload(alert_id=f"a{i}")) for i in range(1000)]).repartition(8))
+    assert sinks.insert_archive(records, str(tmp_path), "w1").count() == 1000
+    folders = list(tmp_path.glob(f"{sinks.ID_BUCKET}=*"))
+    assert len(folders) == sinks.ARCHIVE_BUCKETS
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(folders)
+
+
+def test_initial_archive_rows_from_many_tasks_get_one_file_for_each_bucket(spark, tmp_path):
+    records = archive_records(messages(spark, [(i, A, _payload(alert_id=f"a{i}")) for i in range(1000)]))
+    sinks.ensure_archive(spark, str(tmp_path), records.repartition(8))
+    assert len(list(tmp_path.rglob("*.parquet"))) == sinks.ARCHIVE_BUCKETS
